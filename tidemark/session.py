@@ -65,3 +65,27 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``tidemark`` importable in Python workers that run its pandas functions.
+
+    When the package is installed on every executor this is not needed; when
+    it is only on the driver's path, a zip of it is added with ``addPyFile``
+    once per application, as ``spark-submit --py-files`` would.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    import tidemark
+    package_dir = os.path.dirname(os.path.abspath(tidemark.__file__))
+    staging = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "tidemark"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="tidemark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
