@@ -7,13 +7,15 @@ The series is cut into blocks of ``block_rows`` consecutive rows, so a hot key
 spreads over many tasks and no task holds more than one block plus the
 queries aimed at it:
 
-1. Inside each block a monotonic stack (``applyInPandas``) resolves every row
-   whose answer lies in the same block.
+1. Rows are hash-partitioned by (key, block) and sorted; one monotonic-stack
+   pass per partition (``mapInPandas``) resolves every row whose answer lies
+   in the same block.
 2. The rows left over are each block's descending staircase of suffix maxima.
    Each is joined to the maxima of the same key's later blocks; the first
    later block whose maximum is greater holds the answer.
-3. That block and the queries aimed at it are co-grouped; a prefix maximum
-   over the block and a binary search give the answer row.
+3. Only blocks that are such targets are co-grouped with the queries aimed
+   at them; a prefix maximum over the block and a binary search give the
+   answer row.
 """
 
 from __future__ import annotations
@@ -29,13 +31,25 @@ from tidemark.session import ship_package
 _FAR_SCHEMA = "_row long, _next_rn long"
 
 
-def _in_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("_rn", kind="mergesort")
+def _in_blocks(batches):
+    """Monotonic-stack pass over one partition sorted by (key, block, row number).
+
+    The stack is reset at every block boundary. Rows still on the stack when
+    their block ends have no greater value inside the block.
+    """
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    keys = pdf["_key"].tolist()
+    blocks = pdf["_key_block"].to_numpy()
     values = pdf["_v"].to_numpy()
     rns = pdf["_rn"].to_numpy()
     answer = np.full(len(values), -1, dtype=np.int64)
     stack: list[int] = []
     for i in range(len(values)):
+        if stack and (blocks[i] != blocks[stack[-1]] or keys[i] != keys[stack[-1]]):
+            stack = []
         v = values[i]
         while stack and values[stack[-1]] < v:
             answer[stack.pop()] = rns[i]
@@ -43,7 +57,7 @@ def _in_block(pdf: pd.DataFrame) -> pd.DataFrame:
     out = pdf[["_row", "_key_block", "_rn", "_v", "_key"]].copy()
     out["_next_rn"] = pd.array(answer, dtype="Int64")
     out.loc[answer < 0, "_next_rn"] = pd.NA
-    return out
+    yield out
 
 
 def _in_target(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
@@ -65,7 +79,9 @@ def next_greater_distance(df: DataFrame, key: str, value: str, seq: str, block_r
                            F.floor((F.col("_rn") - 1) / F.lit(block_rows)).cast("bigint").alias("_key_block"))
 
     local_schema = f"_row long, _key_block long, _rn long, _v long, _key {dict(df.dtypes)[key]}, _next_rn long"
-    local = rows.groupBy("_key", "_key_block").applyInPandas(_in_block, local_schema)
+    local = (rows.repartition("_key", "_key_block")
+             .sortWithinPartitions("_key", "_key_block", "_rn")
+             .mapInPandas(_in_blocks, local_schema))
 
     maxima = rows.groupBy("_key", "_key_block").agg(F.max("_v").alias("_block_max"))
     open_rows = local.filter(F.col("_next_rn").isNull())
@@ -75,8 +91,10 @@ def next_greater_distance(df: DataFrame, key: str, value: str, seq: str, block_r
                               & (later["_block_max"] > open_rows["_v"]), "inner")
                .groupBy("_row", "_key", "_v").agg(F.min("_mb").alias("_target")))
 
-    block_side = rows.select("_key", F.col("_key_block").alias("_target"), "_rn", "_v")
     query_side = targets.select("_key", "_target", "_row", "_v")
+    wanted = query_side.select("_key", "_target").distinct()
+    block_side = (rows.select("_key", F.col("_key_block").alias("_target"), "_rn", "_v")
+                  .join(wanted, ["_key", "_target"], "left_semi"))
     far = (block_side.groupBy("_key", "_target")
            .cogroup(query_side.groupBy("_key", "_target"))
            .applyInPandas(_in_target, _FAR_SCHEMA))

@@ -3,7 +3,7 @@
 Each parser is a pair of pure column transforms: ``classify_*`` adds the typed
 fields and an ``_ok`` flag, and the public functions keep the accepted rows
 (typed) or the rejected rows (raw, for quarantine). Parsing is a narrow
-transformation; nothing here shuffles except the de-duplication of replayed
+transformation; nothing here shuffles except the removal of landed copies of
 sub-order lines.
 """
 
@@ -74,21 +74,40 @@ def classify_sub_orders(feed: DataFrame, value: str = "value") -> DataFrame:
     return df.select("*", *cols, F.coalesce(ok, F.lit(False)).alias("_ok")).drop("_j")
 
 
-def dedupe_lines(feed: DataFrame, key: str = "line_id") -> DataFrame:
-    """Keeps one row per delivered line: landed copies share ``line_id`` and are identical."""
-    return feed.dropDuplicates([key])
+def _under_parallel(df: DataFrame) -> bool:
+    """True for a batch input read in fewer partitions than the session runs tasks at once."""
+    if df.isStreaming:
+        return False
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def _remove_copies(feed: DataFrame, to_typed, dedupe: bool) -> DataFrame:
+    """Applies ``to_typed`` once per delivered line.
+
+    Landed copies of a line share its ``line_id`` and are identical rows. On a
+    large input the lines are parsed where they are read and the copies are
+    dropped afterwards, so the shuffle carries only the typed columns a job
+    uses (Catalyst prunes the rest). An input read in fewer partitions than
+    the session's parallelism (one small file) is de-duplicated first, so the
+    same single shuffle also spreads the parsing over all tasks.
+    """
+    if not dedupe:
+        return to_typed(feed)
+    if _under_parallel(feed):
+        return to_typed(feed.dropDuplicates(["line_id"]))
+    return to_typed(feed).dropDuplicates(["line_id"])
 
 
 def parse_sub_orders(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed sub-orders, one per delivered line; producer retries stay separate rows."""
-    src = dedupe_lines(feed) if dedupe else feed
-    return classify_sub_orders(src).filter("_ok").select(*SUB_ORDER_COLUMNS)
+    return _remove_copies(
+        feed, lambda f: classify_sub_orders(f).filter("_ok").select(*SUB_ORDER_COLUMNS), dedupe)
 
 
 def sub_order_rejects(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Raw sub-order lines that do not parse, once per ``line_id``, for quarantine."""
-    src = dedupe_lines(feed) if dedupe else feed
-    return classify_sub_orders(src).filter(~F.col("_ok")).select("line_id", "arrival_ts", "value")
+    return _remove_copies(
+        feed, lambda f: classify_sub_orders(f).filter(~F.col("_ok")).select("line_id", "arrival_ts", "value"), dedupe)
 
 
 # User events.
