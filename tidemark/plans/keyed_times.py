@@ -61,7 +61,7 @@ def lateness_by_feed(spark: SparkSession, base: str) -> DataFrame:
                  n(lateness.TOO_LATE)))
 
 
-def _formatted_summary(rows: DataFrame) -> DataFrame:
+def formatted_window_summary(rows: DataFrame) -> DataFrame:
     s = window_summary(rows, "t_id", "t_time", WINDOW_MS)
     return s.select("t_id", "n", format_millis("earliest_ms").alias("earliest"),
                     format_millis("latest_ms").alias("latest"),
@@ -71,13 +71,13 @@ def _formatted_summary(rows: DataFrame) -> DataFrame:
 
 def keyed_window_summary(spark: SparkSession, base: str) -> DataFrame:
     """Count, earliest and latest per key and 3-second window over all parsed rows."""
-    return _formatted_summary(parsing.parse_keyed_times(read_table(spark, base, "keyed_time_feed")))
+    return formatted_window_summary(parsing.parse_keyed_times(read_table(spark, base, "keyed_time_feed")))
 
 
 def late_data_monitor_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Window summaries over on-time and late rows, as if every window finally closed."""
     rows = classified_keyed_times(spark, base).filter(F.col("status").isin(lateness.ON_TIME, lateness.LATE))
-    return _formatted_summary(rows)
+    return formatted_window_summary(rows)
 
 
 def keyed_window_revisions(spark: SparkSession, base: str) -> DataFrame:
