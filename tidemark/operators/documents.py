@@ -53,6 +53,12 @@ def json_fields(bodies: pd.Series) -> pd.Series:
     return bodies.map(fields)
 
 
+def json_to_map(body) -> Column:
+    """A document's top-level fields as ``map<field, value as JSON text>``; null for non-objects."""
+    c = F.col(body) if isinstance(body, str) else body
+    return F.map_from_entries(json_fields(c))
+
+
 def json_upsert_fields(body, **fields) -> Column:
     """The object with the given top-level fields set (replaced or added); null for non-objects.
 

@@ -94,6 +94,22 @@ def running_total(df: DataFrame, key: str, value: str, seq: str, out: str = "tot
     return keyed_scan(blocked, [key], [seq], F.col(value).cast("bigint"), "sum", out).drop(BLOCK)
 
 
+def count_window_average(df: DataFrame, key: str, value: str, seq: str, n: int = 2,
+                         rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Integer mean of each non-overlapping run of ``n`` rows per key in ``seq`` order.
+
+    Rows 1..n form chunk 1, rows n+1..2n chunk 2, and so on; a last chunk
+    with fewer than ``n`` rows emits nothing. ``average`` is the floor of the
+    mean, in integer arithmetic.
+    """
+    numbered = keyed_row_number(add_blocks(df, seq, rows_per_block), [key], [seq], "_rn").drop(BLOCK)
+    chunks = numbered.withColumn("chunk", F.floor((F.col("_rn") - 1) / F.lit(n)).cast("bigint") + 1)
+    return (chunks.groupBy(key, "chunk")
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+            .filter(F.col("_n") == n)
+            .select(key, "chunk", F.floor(F.col("_s").cast("decimal(38,0)") / F.lit(n)).cast("bigint").alias("average")))
+
+
 def pair_averages(df: DataFrame, key: str, ms: str, seq: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Integer mean of each non-overlapping pair of rows per key in ``seq`` order.
 
@@ -108,6 +124,19 @@ def pair_averages(df: DataFrame, key: str, ms: str, seq: str, rows_per_block: in
             .select(key, "pair_no", F.shiftright(F.col("_s"), 1).alias("average_ms")))
 
 
+def emit_on_change(df: DataFrame, keys: list[str], watch: str, seq: str) -> DataFrame:
+    """Keeps a key's first row, then only rows whose ``watch`` differs from the last row kept.
+
+    Once a row is dropped its value equals the last kept one, so comparing
+    with the previous row gives the same result; nulls compare as values.
+    The comparison is a ``lag`` over each key's rows in ``seq`` order.
+    """
+    w = Window.partitionBy(*keys).orderBy(seq)
+    prev = F.lag(F.col(watch)).over(w)
+    first = F.row_number().over(w) == 1
+    return df.filter(first | ~F.col(watch).eqNullSafe(prev))
+
+
 def global_prefix(df: DataFrame, order_col: str, value: Column | str, how: str, out: str,
                   inclusive: bool = True, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """A running aggregate over the whole table in ``order_col`` order, without one-partition windows."""

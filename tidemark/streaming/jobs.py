@@ -197,7 +197,7 @@ def user_activity_enrichment(spark: SparkSession, base: str) -> DataFrame:
 
 # Product table refresh (upsert-only).
 
-_PRODUCT_SCHEMA = T.StructType([
+PRODUCT_TABLE_SCHEMA = T.StructType([
     T.StructField("merchandise_id", T.LongType()), T.StructField("merchandise_name", T.StringType()),
     T.StructField("merchandise_type", T.StringType()), T.StructField("snapshot_ts", T.TimestampType()),
 ])
@@ -218,7 +218,7 @@ def start_product_refresh(polls: DataFrame, table: str, checkpoint: str, trigger
     spark = polls.sparkSession
 
     def merge(poll: DataFrame, batch_id: int) -> None:
-        stored = runner.previous_state(spark, table, batch_id, _PRODUCT_SCHEMA)
+        stored = runner.previous_state(spark, table, batch_id, PRODUCT_TABLE_SCHEMA)
         try:
             runner.write_batch(refresh_products(stored, poll), table, batch_id)
         except Exception:
