@@ -328,3 +328,43 @@ def test_count_rows_reports_in_same_pass(spark):
     df = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "value string")
     counted, observation = aggregates.count_rows(df)
     assert counted.collect() and observation.get["rows"] == 4
+
+
+def test_emit_on_change_passes_only_changes(spark):
+    from tidemark.operators.sequences import emit_on_change
+    df = spark.createDataFrame([(i, "s", c) for i, c in enumerate([1, 1, 2, 2, 3])] + [(9, "t", None), (10, "t", None)],
+                               "seq int, site string, n int")
+    got = [(r.site, r.n) for r in emit_on_change(df, ["site"], "n", "seq").orderBy("seq").collect()]
+    assert got == [("s", 1), ("s", 2), ("s", 3), ("t", None)]
+
+
+def test_count_window_average(spark):
+    rows = [(i, "k", v) for i, v in enumerate([10, 11, 20, 25, 7])] + [(10, "j", -3), (11, "j", 0)]
+    df = spark.createDataFrame(rows, "seq bigint, key string, v bigint")
+    got = sorted((r.key, r.chunk, r.average) for r in sequences.count_window_average(df, "key", "v", "seq", 2, 2).collect())
+    assert got == [("j", 1, -2), ("k", 1, 10), ("k", 2, 22)]
+    three = sorted((r.chunk, r.average) for r in sequences.count_window_average(df.filter("key = 'k'"), "key", "v", "seq", 3).collect())
+    assert three == [(1, 13)]
+
+
+def test_union_and_sql_over_tables(spark):
+    from tidemark.operators.combine import sql_over_streams, union_streams
+    a = spark.createDataFrame([("o1", 1)], "o_id string, t int")
+    b = spark.createDataFrame([("o1", 2), ("o2", 3)], "o_id string, t int")
+    merged = union_streams(a, b)
+    assert merged.count() == 3
+    got = sql_over_streams(spark, "SELECT o_id, count(*) AS n FROM merged GROUP BY o_id ORDER BY o_id", merged=merged)
+    assert [(r.o_id, r.n) for r in got.collect()] == [("o1", 2), ("o2", 1)]
+
+
+def test_json_to_map_and_upsert(spark):
+    from tidemark.operators.documents import json_to_map, json_upsert_fields
+    from tidemark.session import ship_package
+    ship_package(spark)
+    df = spark.createDataFrame([('{"id":1,"n":"old","z":[1,{"y":2}]}',), ("[1]",), ('{"a":1,"a":2}',)], "value string")
+    rows = df.select(json_to_map("value").alias("m"), json_upsert_fields("value", n="new").alias("u")).collect()
+    assert rows[0].m == {"id": "1", "n": '"old"', "z": '[1,{"y":2}]'}
+    import json
+    assert json.loads(rows[0].u) == {"id": 1, "z": [1, {"y": 2}], "n": "new"}
+    assert rows[1].m is None and rows[1].u is None
+    assert rows[2].m == {"a": "2"}

@@ -132,9 +132,8 @@ def emit_on_change(df: DataFrame, keys: list[str], watch: str, seq: str) -> Data
     The comparison is a ``lag`` over each key's rows in ``seq`` order.
     """
     w = Window.partitionBy(*keys).orderBy(seq)
-    prev = F.lag(F.col(watch)).over(w)
-    first = F.row_number().over(w) == 1
-    return df.filter(first | ~F.col(watch).eqNullSafe(prev))
+    marked = df.withColumn("_prev", F.lag(F.col(watch)).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    return marked.filter(F.col("_first") | ~F.col(watch).eqNullSafe(F.col("_prev"))).drop("_prev", "_first")
 
 
 def global_prefix(df: DataFrame, order_col: str, value: Column | str, how: str, out: str,
