@@ -216,11 +216,12 @@ def test_keyed_scan_matches_brute_force(spark, how):
             assert got[seq] == want
 
 
-def test_global_position_is_a_total_order(spark):
+@pytest.mark.parametrize("rows_per_block", [3, 1000])
+def test_position_by_is_a_total_order(spark, rows_per_block):
     rnd = random.Random(3)
-    rows = [(i, rnd.randint(0, 20)) for i in range(500)]
+    rows = [(i * 5 + rnd.randint(0, 4), rnd.choice([0, 0, 0, 1, 2, 7, 20])) for i in range(500)]
     df = spark.createDataFrame(rows, "line_id bigint, price bigint").repartition(7)
-    got = sequences.global_position(df, ["price", "line_id"]).collect()
+    got = sequences.position_by(df, "price", "line_id", rows_per_block=rows_per_block).collect()
     want = sorted(rows, key=lambda r: (r[1], r[0]))
     assert sorted((r.pos, r.line_id) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
 

@@ -1,10 +1,12 @@
 """Joins: interval join, dimension lookups and as-of enrichment from polled snapshots.
 
-None of these hints a broadcast. Spark broadcasts a side only when its
+Dimension joins hint no broadcast: Spark broadcasts a side only when its
 estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
 execution switches a sort-merge join to a broadcast join at run time once the
 real size is known; beyond that bound the join stays a shuffle join, with
-skewed keys split by the adaptive skew-join rule.
+skewed keys split by the adaptive skew-join rule. A broadcast is forced only
+for tables whose size is bounded by construction (the one-row newest poll
+time) or checked first (the poll ranges, by counting the polls).
 """
 
 from __future__ import annotations
@@ -99,19 +101,55 @@ def enrich_last_known(facts: DataFrame, snapshots: DataFrame, key: str, fact_ts:
     return joined.drop("_k", "valid_from", "valid_to", "_hit", *[f"_v_{c}" for c in value_cols])
 
 
+BROADCAST_POLLS_UP_TO = 1_000_000
+
+
+def tag_latest_poll(events: DataFrame, poll_times: DataFrame, event_ts: str, poll_ts: str = "snapshot_ts",
+                    broadcast_polls_up_to: int = BROADCAST_POLLS_UP_TO) -> DataFrame:
+    """Adds ``_poll``: the latest poll time at or before each event's time; drops events before any poll.
+
+    Polls are few next to events, so the poll ranges [poll, next poll) are cut
+    into time buckets holding about one poll each, and each event is
+    equi-joined on its bucket and checked against the one or two ranges there.
+    The range table has about twice as many rows as there are polls; it is
+    broadcast when a count shows at most ``broadcast_polls_up_to`` polls, so
+    the events are not shuffled, and joined by a shuffle on the bucket beyond
+    that.
+    """
+    polls = poll_times.select(F.col(poll_ts).alias("_poll")).distinct()
+    stats = polls.agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("_poll")).alias("lo"),
+                      F.max(F.unix_micros("_poll")).alias("hi")).first()
+    if not stats["n"]:
+        return events.withColumn("_poll", F.lit(None).cast("timestamp")).filter(F.lit(False))
+    n, lo, hi = int(stats["n"]), int(stats["lo"]), int(stats["hi"])
+    width = max(1, (hi - lo) // n + 1)
+
+    def bucket(us):
+        return F.floor(us / F.lit(width)).cast("bigint")
+
+    # One row per poll, so this ordered window stays small.
+    ranges = polls.select("_poll", F.lead("_poll").over(Window.orderBy("_poll")).alias("_next"))
+    last_us = F.coalesce(F.unix_micros("_next") - F.lit(1), F.unix_micros("_poll"))
+    expanded = ranges.select("_poll", "_next",
+                             F.explode(F.sequence(bucket(F.unix_micros("_poll")), bucket(last_us))).alias("_bucket"))
+    if n <= broadcast_polls_up_to:
+        expanded = F.broadcast(expanded)
+    ts = F.col(event_ts)
+    tagged = events.withColumn("_bucket", F.least(bucket(F.unix_micros(ts)), F.lit(hi // width)))
+    cond = ((tagged["_bucket"] == expanded["_bucket"]) & (ts >= expanded["_poll"])
+            & (expanded["_next"].isNull() | (ts < expanded["_next"])))
+    return tagged.join(expanded, cond, "inner").drop("_bucket", "_next")
+
+
 def enrich_latest_snapshot(events: DataFrame, snapshots: DataFrame, key: str, event_ts: str,
                            snapshot_ts: str = "snapshot_ts") -> DataFrame:
     """Inner lookup against the poll current at each event's time; each poll replaces the last.
 
-    Each event is first tagged with the latest poll time at or before it, found
-    by a range join against the distinct poll times (one row per poll); then it
-    is equi-joined on (poll, key). Events before the first poll match nothing.
+    Each event is tagged with the latest poll at or before it
+    (``tag_latest_poll``) and then equi-joined on (poll, key). Events before
+    the first poll match nothing; users missing from the current poll stop
+    matching.
     """
-    polls = snapshots.select(snapshot_ts).distinct()
-    poll_ranges = polls.select(F.col(snapshot_ts).alias("_poll"),
-                               F.lead(snapshot_ts).over(Window.orderBy(snapshot_ts)).alias("_next"))
-    tagged = events.join(F.broadcast(poll_ranges),
-                         (events[event_ts] >= F.col("_poll"))
-                         & (F.col("_next").isNull() | (events[event_ts] < F.col("_next"))), "inner").drop("_next")
+    tagged = tag_latest_poll(events, snapshots, event_ts, snapshot_ts)
     snap = snapshots.withColumnRenamed(snapshot_ts, "_poll")
     return tagged.join(snap, ["_poll", key], "inner").drop("_poll")

@@ -17,27 +17,31 @@ ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
 
 def bounded_watermark(df: DataFrame, ms: str, seq: str, delay_ms: int = 10_000, out: str = "watermark_ms",
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, seed_max_ms: int | None = None) -> DataFrame:
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, seed_max_ms: int | None = None,
+                      width: int | None = None) -> DataFrame:
     """The watermark each row sees before it: max(0, largest earlier time) minus ``delay_ms``.
 
     The first row sees ``-delay_ms``. The maximum runs over all keys.
     ``seed_max_ms`` is the largest time of rows that came before ``df`` (the
     earlier micro-batches of a stream).
     """
-    scanned = global_prefix(df, seq, ms, "max", "_prev_max", inclusive=False, rows_per_block=rows_per_block)
+    scanned = global_prefix(df, seq, ms, "max", "_prev_max", inclusive=False, rows_per_block=rows_per_block,
+                            width=width)
     seed = F.lit(seed_max_ms if seed_max_ms is not None else 0).cast("bigint")
     return (scanned.withColumn(out, F.greatest(F.coalesce("_prev_max", F.lit(0)), seed, F.lit(0)) - F.lit(delay_ms))
             .drop("_prev_max"))
 
 
-def ascending_watermark(df: DataFrame, ms: str, seq: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def ascending_watermark(df: DataFrame, ms: str, seq: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                        width: int | None = None) -> DataFrame:
     """Ascending-timestamp watermark: each row moves it to its time minus 1 ms; it never moves back.
 
     Adds ``watermark_ms`` (after the row) and ``regressed`` (the row's time
     minus 1 ms is below the watermark before it; false for the first row).
     """
     shifted = F.col(ms) - F.lit(1)
-    scanned = global_prefix(df, seq, shifted, "max", "_before", inclusive=False, rows_per_block=rows_per_block)
+    scanned = global_prefix(df, seq, shifted, "max", "_before", inclusive=False, rows_per_block=rows_per_block,
+                            width=width)
     return (scanned
             .withColumn("watermark_ms", F.greatest(F.coalesce("_before", shifted), shifted))
             .withColumn("regressed", F.coalesce(shifted < F.col("_before"), F.lit(False)))
@@ -46,14 +50,16 @@ def ascending_watermark(df: DataFrame, ms: str, seq: str, rows_per_block: int =
 
 def classify_lateness(df: DataFrame, ms: str = "t_time", seq: str = "line_id", window_ms: int = 3000,
                       delay_ms: int = 10_000, lateness_ms: int = 3000,
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, seed_max_ms: int | None = None) -> DataFrame:
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, seed_max_ms: int | None = None,
+                      width: int | None = None) -> DataFrame:
     """Adds ``watermark_ms``, ``window_start_ms`` and ``status`` to each row.
 
     With ``last`` the window's final millisecond: ``on_time`` when the
     watermark is below ``last``, ``late`` when it is below ``last + lateness``,
     else ``too_late``. The three statuses partition the rows.
     """
-    marked = bounded_watermark(df, ms, seq, delay_ms, rows_per_block=rows_per_block, seed_max_ms=seed_max_ms)
+    marked = bounded_watermark(df, ms, seq, delay_ms, rows_per_block=rows_per_block, seed_max_ms=seed_max_ms,
+                               width=width)
     start = F.col(ms) - F.pmod(F.col(ms), F.lit(window_ms))
     last = start + F.lit(window_ms - 1)
     wm = F.col("watermark_ms")

@@ -3,9 +3,9 @@
 For row i of a key's series (numbered in order), the distance is j - i for the
 first later row j with a strictly greater value, or 0 when there is none.
 
-The series is cut into blocks of ``block_rows`` consecutive rows, so a hot key
-spreads over many tasks and no task holds more than one block plus the
-queries aimed at it:
+Each key's series is cut into blocks of consecutive rows, about sqrt(n) rows
+for a key with n rows, so a hot key spreads over many tasks and no task holds
+more than one block plus the queries aimed at it:
 
 1. Rows are hash-partitioned by (key, block) and sorted; one monotonic-stack
    pass per partition (``mapInPandas``) resolves every row whose answer lies
@@ -69,14 +69,21 @@ def _in_target(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"_row": queries["_row"].to_numpy(), "_next_rn": block["_rn"].to_numpy()[idx]})
 
 
-def next_greater_distance(df: DataFrame, key: str, value: str, seq: str, block_rows: int = 4096,
-                          rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Adds ``distance``: rows until the key's next strictly greater ``value`` in ``seq`` order, else 0."""
+def next_greater_distance(df: DataFrame, key: str, value: str, seq: str, block_rows: int = 1024,
+                          rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
+    """Adds ``distance``: rows until the key's next strictly greater ``value`` in ``seq`` order, else 0.
+
+    A key with n rows is cut into blocks of max(``block_rows``, sqrt(n))
+    rows, so it has at most sqrt(n) blocks and the search among later blocks
+    stays linear in n.
+    """
     ship_package(df.sparkSession)
-    numbered = keyed_row_number(add_blocks(df, seq, rows_per_block), [key], [seq], "_rn").drop(BLOCK)
-    rows = numbered.select(F.col(seq).alias("_row"), F.col(key).alias("_key"), "_rn",
-                           F.col(value).cast("bigint").alias("_v"),
-                           F.floor((F.col("_rn") - 1) / F.lit(block_rows)).cast("bigint").alias("_key_block"))
+    numbered = keyed_row_number(add_blocks(df, seq, rows_per_block, width=width), [key], [seq], "_rn").drop(BLOCK)
+    sizes = numbered.groupBy(key).agg(F.count(F.lit(1)).alias("_key_n"))
+    size = F.greatest(F.lit(block_rows), F.ceil(F.sqrt(F.col("_key_n")))).cast("bigint")
+    rows = numbered.join(sizes, key).select(
+        F.col(seq).alias("_row"), F.col(key).alias("_key"), "_rn", F.col(value).cast("bigint").alias("_v"),
+        F.floor((F.col("_rn") - 1) / size).cast("bigint").alias("_key_block"))
 
     local_schema = f"_row long, _key_block long, _rn long, _v long, _key {dict(df.dtypes)[key]}, _next_rn long"
     local = (rows.repartition("_key", "_key_block")

@@ -23,21 +23,31 @@ BLOCK = "_blk"
 DEFAULT_ROWS_PER_BLOCK = 1 << 18
 
 
-def add_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-               block_col: str = BLOCK) -> DataFrame:
-    """Adds ``block_col``, the order column's range cut into blocks of about ``rows_per_block`` rows.
+def block_width(source: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
+    """Width of order-column blocks holding about ``rows_per_block`` rows each.
 
-    The block width comes from one small aggregate (min, max, count) of the
-    order column, assuming roughly even spacing of its values.
+    Computed from one small aggregate (min, max, count) of ``order_col``.
+    Pass the raw table the order column comes from: Spark then reads that one
+    column, and the derived plan is not run twice. Any width gives the same
+    results; it only sets how the work is spread.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
+    stats = source.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                       F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if lo is None or n == 0:
-        return df.withColumn(block_col, F.lit(0).cast("bigint"))
+        return 1
     span = int(hi) - int(lo) + 1
-    width = max(1, math.ceil(span * rows_per_block / max(n, 1)))
-    return df.withColumn(block_col, F.floor((F.col(order_col) - F.lit(int(lo))) / F.lit(width)).cast("bigint"))
+    return max(1, math.ceil(span * rows_per_block / n))
+
+
+def add_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+               block_col: str = BLOCK, width: int | None = None) -> DataFrame:
+    """Adds ``block_col``: the order column cut into blocks of ``width`` consecutive values.
+
+    Without ``width`` it is derived from ``df`` itself (see ``block_width``).
+    """
+    width = width or block_width(df, order_col, rows_per_block)
+    return df.withColumn(block_col, F.floor(F.col(order_col) / F.lit(width)).cast("bigint"))
 
 
 _LOCAL = {
@@ -88,21 +98,21 @@ def keyed_row_number(df: DataFrame, keys: list[str], order_cols: list[str], out:
 
 
 def running_total(df: DataFrame, key: str, value: str, seq: str, out: str = "total",
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """One output per input with the key's cumulative sum in ``seq`` order; never resets."""
-    blocked = add_blocks(df, seq, rows_per_block)
+    blocked = add_blocks(df, seq, rows_per_block, width=width)
     return keyed_scan(blocked, [key], [seq], F.col(value).cast("bigint"), "sum", out).drop(BLOCK)
 
 
 def count_window_average(df: DataFrame, key: str, value: str, seq: str, n: int = 2,
-                         rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                         rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """Integer mean of each non-overlapping run of ``n`` rows per key in ``seq`` order.
 
     Rows 1..n form chunk 1, rows n+1..2n chunk 2, and so on; a last chunk
     with fewer than ``n`` rows emits nothing. ``average`` is the floor of the
     mean, in integer arithmetic.
     """
-    numbered = keyed_row_number(add_blocks(df, seq, rows_per_block), [key], [seq], "_rn").drop(BLOCK)
+    numbered = keyed_row_number(add_blocks(df, seq, rows_per_block, width=width), [key], [seq], "_rn").drop(BLOCK)
     chunks = numbered.withColumn("chunk", F.floor((F.col("_rn") - 1) / F.lit(n)).cast("bigint") + 1)
     return (chunks.groupBy(key, "chunk")
             .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
@@ -110,13 +120,14 @@ def count_window_average(df: DataFrame, key: str, value: str, seq: str, n: int =
             .select(key, "chunk", F.floor(F.col("_s").cast("decimal(38,0)") / F.lit(n)).cast("bigint").alias("average")))
 
 
-def pair_averages(df: DataFrame, key: str, ms: str, seq: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def pair_averages(df: DataFrame, key: str, ms: str, seq: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                  width: int | None = None) -> DataFrame:
     """Integer mean of each non-overlapping pair of rows per key in ``seq`` order.
 
     Rows 1 and 2 form pair 1, rows 3 and 4 pair 2, and so on; a leftover row
     emits nothing. ``average_ms`` is floor((a + b) / 2).
     """
-    numbered = keyed_row_number(add_blocks(df, seq, rows_per_block), [key], [seq], "_rn").drop(BLOCK)
+    numbered = keyed_row_number(add_blocks(df, seq, rows_per_block, width=width), [key], [seq], "_rn").drop(BLOCK)
     pairs = numbered.withColumn("pair_no", F.shiftright(F.col("_rn") + 1, 1))
     return (pairs.groupBy(key, "pair_no")
             .agg(F.count(F.lit(1)).alias("_n"), F.sum(ms).alias("_s"))
@@ -137,27 +148,32 @@ def emit_on_change(df: DataFrame, keys: list[str], watch: str, seq: str) -> Data
 
 
 def global_prefix(df: DataFrame, order_col: str, value: Column | str, how: str, out: str,
-                  inclusive: bool = True, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """A running aggregate over the whole table in ``order_col`` order, without one-partition windows."""
-    blocked = add_blocks(df, order_col, rows_per_block)
-    return keyed_scan(blocked, [], [order_col], value, how, out, inclusive).drop(BLOCK)
+                  inclusive: bool = True, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                  width: int | None = None, order_cols: list[str] | None = None) -> DataFrame:
+    """A running aggregate over the whole table in ``order_col`` order, without one-partition windows.
+
+    ``order_cols`` breaks ties within equal ``order_col`` values.
+    """
+    blocked = add_blocks(df, order_col, rows_per_block, width=width)
+    return keyed_scan(blocked, [], order_cols or [order_col], value, how, out, inclusive).drop(BLOCK)
 
 
-def global_position(df: DataFrame, order_cols: list[str], out: str = "pos") -> DataFrame:
-    """1-based position of each row in a total order over the whole table.
+def position_by(df: DataFrame, major: str, minor: str, out: str = "pos",
+                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
+    """1-based position of each row in (``major``, ``minor``) order over the whole table, without a sort.
 
-    The table is range-partitioned and sorted by Spark, tagged with a
-    partition-ordered id, and written as a reliable checkpoint so that the
-    order is fixed; per-partition counts (one row per partition) then give
-    each partition's offset.
+    A row's position is the number of rows with a smaller ``major`` plus its
+    rank among rows with the same ``major`` (by ``minor``, which must be unique
+    within a major value). The first part is a prefix over one row per
+    distinct ``major`` value; the second is a two-level keyed scan blocked by
+    ``minor``, so a major value holding a third of all rows still spreads over
+    many tasks. ``width`` sets the ``minor`` blocks (see ``block_width``).
     """
-    tagged = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), 33)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select("_part", F.coalesce(
-        F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
-    local_index = F.col("_mid") - F.shiftleft(F.shiftright(F.col("_mid"), 33), 33)
-    return (tagged.join(F.broadcast(offsets), part == offsets["_part"])
-            .withColumn(out, F.col("_off") + local_index + F.lit(1))
-            .drop("_mid", "_part", "_off"))
+    counts = df.groupBy(major).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per distinct major value, so this ordered window stays small.
+    offsets = counts.select(major, F.coalesce(
+        F.sum("_n").over(Window.orderBy(major).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    ranked = keyed_row_number(add_blocks(df, minor, rows_per_block, width=width), [major], [minor], "_rn").drop(BLOCK)
+    return (ranked.join(offsets, major)
+            .withColumn(out, F.col("_off") + F.col("_rn"))
+            .drop("_off", "_rn"))

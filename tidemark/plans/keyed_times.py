@@ -24,11 +24,11 @@ DELAY_MS = 10_000
 LATENESS_MS = 3000
 
 
-def classified_keyed_times(spark: SparkSession, base: str,
-                           rows_per_block: int = sequences.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def classified_keyed_times(spark: SparkSession, base: str) -> DataFrame:
     """Parsed keyed-time rows of both feeds with watermark, window and lateness status."""
-    parsed = parsing.parse_keyed_times(read_table(spark, base, "keyed_time_feed"))
-    return lateness.classify_lateness(parsed, "t_time", "line_id", WINDOW_MS, DELAY_MS, LATENESS_MS, rows_per_block)
+    feed = read_table(spark, base, "keyed_time_feed")
+    return lateness.classify_lateness(parsing.parse_keyed_times(feed), "t_time", "line_id", WINDOW_MS, DELAY_MS,
+                                      LATENESS_MS, width=sequences.block_width(feed, "line_id"))
 
 
 def keyed_times_lateness(spark: SparkSession, base: str) -> DataFrame:
@@ -99,20 +99,22 @@ def late_data_monitor_too_late_archive(spark: SparkSession, base: str) -> DataFr
     return too_late_rows(classified_keyed_times(spark, base))
 
 
-def late_averages(too_late: DataFrame) -> DataFrame:
+def late_averages(too_late: DataFrame, width: int | None = None) -> DataFrame:
     """Integer mean time of each successive pair of a key's too-late rows, with its message."""
-    pairs = sequences.pair_averages(too_late, "t_id", "t_time", "line_id")
+    pairs = sequences.pair_averages(too_late, "t_id", "t_time", "line_id", width=width)
     return pairs.withColumn("message", late_average_message("t_id", "average_ms"))
 
 
 def late_data_monitor_late_averages(spark: SparkSession, base: str) -> DataFrame:
-    return late_averages(too_late_rows(classified_keyed_times(spark, base)))
+    width = sequences.block_width(read_table(spark, base, "keyed_time_feed"), "line_id")
+    return late_averages(too_late_rows(classified_keyed_times(spark, base)), width)
 
 
 def keyed_pair_averages(spark: SparkSession, base: str) -> DataFrame:
     """Integer mean time of each successive pair of rows per key over all parsed rows."""
-    parsed = parsing.parse_keyed_times(read_table(spark, base, "keyed_time_feed"))
-    return sequences.pair_averages(parsed, "t_id", "t_time", "line_id")
+    feed = read_table(spark, base, "keyed_time_feed")
+    return sequences.pair_averages(parsing.parse_keyed_times(feed), "t_id", "t_time", "line_id",
+                                   width=sequences.block_width(feed, "line_id"))
 
 
 # DuckDB statements of the same results.

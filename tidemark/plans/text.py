@@ -76,7 +76,8 @@ def word_count_milestones_global(spark: SparkSession, base: str, every: int = MI
     own window and word with that word's running count there; each window and
     word also gets a final total. Both running counts are two-level scans.
     """
-    tokens = sequences.add_blocks(_timed_tokens(spark, base), "line_id", rows_per_block)
+    width = sequences.block_width(read_table(spark, base, "text_lines"), "line_id", rows_per_block)
+    tokens = sequences.add_blocks(_timed_tokens(spark, base), "line_id", width=width)
     order = ["line_id", "pos"]
     counted = sequences.keyed_scan(tokens, [], order, F.lit(1), "count", "_global")
     counted = sequences.keyed_scan(counted, ["window_start", "word"], order, F.lit(1), "count", "_own")

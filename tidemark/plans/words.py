@@ -14,16 +14,17 @@ from tidemark.plans.feeds import DECODE_WORD_EVENTS_SQL
 from tidemark.sources.tables import read_table
 
 
-def word_running_totals_of(events: DataFrame, rows_per_block: int = sequences.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def word_running_totals_of(events: DataFrame, width: int | None = None) -> DataFrame:
     """Each decoded event with its word's running frequency total, re-encoded as wire text."""
-    totals = sequences.running_total(events, "word", "frequency", "line_id", "total", rows_per_block)
+    totals = sequences.running_total(events, "word", "frequency", "line_id", "total", width=width)
     return totals.select("line_id", "word", "total", "timestamp",
                          parsing.word_event_text("word", "total", "timestamp").alias("value"))
 
 
 def word_running_totals(spark: SparkSession, base: str) -> DataFrame:
     """Running frequency total per word in arrival order, encoded as ``word##total##timestamp``."""
-    return word_running_totals_of(parsing.decode_word_events(read_table(spark, base, "word_feed")))
+    feed = read_table(spark, base, "word_feed")
+    return word_running_totals_of(parsing.decode_word_events(feed), width=sequences.block_width(feed, "line_id"))
 
 
 def word_final_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -37,15 +38,18 @@ def word_final_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def word_feed_ascending_watermark(spark: SparkSession, base: str) -> DataFrame:
     """Ascending-timestamp watermark after each decoded row, and whether the row went back in time."""
-    events = parsing.decode_word_events(read_table(spark, base, "word_feed"))
-    marked = lateness.ascending_watermark(events, "timestamp", "line_id")
+    feed = read_table(spark, base, "word_feed")
+    events = parsing.decode_word_events(feed)
+    marked = lateness.ascending_watermark(events, "timestamp", "line_id", width=sequences.block_width(feed, "line_id"))
     return marked.select("line_id", "timestamp", "watermark_ms", "regressed")
 
 
 def next_greater_distance(spark: SparkSession, base: str) -> DataFrame:
     """For each word event, rows of the same word until its frequency is first exceeded (0 if never)."""
-    events = parsing.decode_word_events(read_table(spark, base, "word_feed")).select("line_id", "word", "frequency")
-    return next_greater.next_greater_distance(events, "word", "frequency", "line_id").select(
+    feed = read_table(spark, base, "word_feed")
+    events = parsing.decode_word_events(feed).select("line_id", "word", "frequency")
+    width = sequences.block_width(feed, "line_id")
+    return next_greater.next_greater_distance(events, "word", "frequency", "line_id", width=width).select(
         "line_id", "word", "frequency", "distance")
 
 
