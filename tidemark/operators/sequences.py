@@ -74,6 +74,10 @@ def keyed_scan(df: DataFrame, keys: list[str], order_cols: list[str], value: Col
     hold ``block_col`` (see ``add_blocks``) derived from the first order column,
     so blocks follow the order. Keys must not be null: the block offsets are
     joined back on them with an equi-join that reuses the scan's partitioning.
+
+    Like any parallel prefix this reads its input twice: once for the
+    pre-aggregated block totals (a small shuffle) and once for the local scans
+    (one shuffle of the rows by key and block).
     """
     v = F.col(value) if isinstance(value, str) else value
     df = df.withColumn("_scan_v", v)
