@@ -40,26 +40,31 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     return spark
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and landed tables.
 
     Reads ``spark.checkpoint.dir`` from the session. A local session without
-    it gets one private temporary folder; a cluster session without it is an
-    error, since executors cannot share a machine-local folder.
+    it gets one private temporary folder for the application; a cluster
+    session without it is an error, since executors cannot share a
+    machine-local folder.
     """
     sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _ROOTS:
+        return _ROOTS[app]
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
-        elif sc.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="tidemark-")
-        else:
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tidemark jobs")
+        root = tempfile.mkdtemp(prefix="tidemark-")
+    root = root.rstrip("/")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root.rstrip("/") + "/rdd")
-    return root.rstrip("/")
+        sc.setCheckpointDir(f"{root}/rdd")
+    _ROOTS[app] = root
+    return root
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

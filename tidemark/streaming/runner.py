@@ -68,11 +68,20 @@ def start_batches(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
                   trigger: dict | None = None, output_mode: str = "append", name: str | None = None) -> StreamingQuery:
     """Starts a query whose sink is ``on_batch(batch_df, batch_id)``, checkpointed at ``checkpoint``.
 
-    ``trigger`` is passed to ``DataStreamWriter.trigger``; the default
+    The micro-batch is persisted while ``on_batch`` runs, so a sink that reads
+    it more than once does not run the batch (and its stateful operators)
+    again. ``trigger`` is passed to ``DataStreamWriter.trigger``; the default
     processes everything available and stops.
     """
+    def persisted(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(on_batch))
+              .foreachBatch(persisted))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
