@@ -19,12 +19,13 @@ def _gmv(price: str = "price", quantity: str = "quantity") -> Column:
     return F.col(price) * F.col(quantity)
 
 
-def site_kpi_aggs(exact: bool = True, rsd: float = 0.02) -> list[Column]:
+def site_kpi_aggs(exact: bool = True, rsd: float = 0.01) -> list[Column]:
     """KPI aggregates for one site and period.
 
     ``order_count`` is exact by default; ``exact=False`` estimates it with
     HyperLogLog++ at relative standard deviation ``rsd`` so that state stays
-    small for very large sites. ``site_name`` is the name on the row with the
+    small for very large sites (about 12 KB per group at 1%, which keeps
+    every estimate well within 10% of the exact count). ``site_name`` is the name on the row with the
     smallest ``line_id``, null included.
     """
     orders = F.count_distinct("order_id") if exact else F.approx_count_distinct("order_id", rsd)
@@ -41,7 +42,7 @@ KPI_COLUMNS = ["day_start", "site_id", "site_name", "order_count", "sub_order_co
 
 
 def site_daily_kpis(sub_orders: DataFrame, ts: str = "order_ts", exact: bool = True,
-                    rsd: float = 0.02) -> DataFrame:
+                    rsd: float = 0.01) -> DataFrame:
     """Per site and UTC+8 day of ``ts``: distinct orders, sub-orders, units and GMV.
 
     Repeated sub-order ids and producer retries all count; no status filter.
