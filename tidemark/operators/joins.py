@@ -101,7 +101,7 @@ def enrich_last_known(facts: DataFrame, snapshots: DataFrame, key: str, fact_ts:
     return joined.drop("_k", "valid_from", "valid_to", "_hit", *[f"_v_{c}" for c in value_cols])
 
 
-BROADCAST_POLLS_UP_TO = 1_000_000
+BROADCAST_POLLS_UP_TO = 200_000
 
 
 def tag_latest_poll(events: DataFrame, poll_times: DataFrame, event_ts: str, poll_ts: str = "snapshot_ts",
