@@ -24,7 +24,7 @@ def _pairs():
     return out
 
 
-FOLDERS = [f for f in ["sf0.001", "odd"] if os.path.isdir(os.path.join(os.environ.get("TEST_DATA_DIR", ""), f))]
+FOLDERS = [f for f in ["sf0.001", "odd"] if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], f))]
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
