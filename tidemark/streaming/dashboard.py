@@ -4,7 +4,9 @@ Two streaming queries read the sub-order feed. Each removes landed copies of
 a line (watermarked de-duplication on ``line_id`` and its arrival time),
 parses the lines, and keeps running aggregates in Spark's state store:
 
-* Site KPIs. Sums are kept per (arrival day, site). Distinct orders are
+* Site KPIs. Sums are kept per (arrival day, site); the day is an event-time
+  window on the watermarked arrival time, so a finished day's state is
+  dropped. Distinct orders are
   counted exactly, so their state is a set of order ids; it is split into
   ``order_buckets`` buckets by a hash of the id, so no single state value
   holds a busy site's whole day. Each micro-batch publishes, for every (day,
@@ -26,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.json import site_kpis_json
-from tidemark.functions.time import utc8_day_start
 from tidemark.operators import aggregates, parsing, ranking
 from tidemark.plans.feeds import parse_sub_orders
 from tidemark.session import run_folder
@@ -51,16 +52,26 @@ _BUCKET_SCHEMA = T.StructType([
 _BUCKET_KEYS = ["day_start", "site_id", "order_bucket"]
 
 
+def arrival_day(ts: str = "arrival_ts"):
+    """The UTC+8 day of a watermarked time column as an event-time window.
+
+    Grouping by the window (rather than a derived day column) lets Spark drop
+    a day's aggregation state once the watermark has passed the day's end.
+    """
+    return F.window(ts, "1 day", "1 day", "16 hours")
+
+
 def site_kpi_buckets(sub_orders: DataFrame, order_buckets: int) -> DataFrame:
     """Running KPIs per (arrival day, site, order bucket), as a streaming aggregation."""
     bucket = F.pmod(F.xxhash64("order_id"), F.lit(order_buckets)).alias("order_bucket")
-    return (sub_orders.groupBy(utc8_day_start("arrival_ts").alias("day_start"), "site_id", bucket)
+    return (sub_orders.groupBy(arrival_day().alias("_day"), "site_id", bucket)
             .agg(F.size(F.collect_set("order_id")).cast("bigint").alias("order_count"),
                  F.count(F.lit(1)).alias("sub_order_count"),
                  F.sum("quantity").cast("bigint").alias("quantity"),
                  F.sum(F.col("price") * F.col("quantity")).cast("bigint").alias("gmv"),
                  F.min(F.struct("line_id", "site_name")).alias("_first"))
-            .select(*_BUCKET_KEYS, "order_count", "sub_order_count", "quantity", "gmv",
+            .select(F.col("_day.start").alias("day_start"), "site_id", "order_bucket", "order_count",
+                    "sub_order_count", "quantity", "gmv",
                     F.col("_first.line_id").alias("first_line_id"), F.col("_first.site_name").alias("site_name")))
 
 
@@ -121,8 +132,9 @@ _PRODUCT_SCHEMA = T.StructType([
 def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, trigger: dict | None = None):
     """Starts the top-N products query; writes ``<out>/reports`` and the versioned ``<out>/totals``."""
     good = parsing.classify_sub_orders(unique_lines(feed)).filter("_ok")
-    totals = (good.groupBy(utc8_day_start("arrival_ts").alias("day_start"), "merchandise_id")
-              .agg(F.sum("quantity").cast("bigint").alias("quantity")))
+    totals = (good.groupBy(arrival_day().alias("_day"), "merchandise_id")
+              .agg(F.sum("quantity").cast("bigint").alias("quantity"))
+              .select(F.col("_day.start").alias("day_start"), "merchandise_id", "quantity"))
     spark = feed.sparkSession
 
     def publish(updated: DataFrame, batch_id: int) -> None:
