@@ -8,7 +8,7 @@ event's time (a poll replaces the one before), or each key's last listing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import utc8_day_start
@@ -95,6 +95,45 @@ def daily_top_products_named(spark: SparkSession, base: str, n: int = 10) -> Dat
             .select("day_start", "rank", "merchandise_id", "quantity", *PRODUCT_VALUES))
 
 
+def product_listing_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each product's listings as they changed: the values and the polls between which they held.
+
+    A listing holds from the poll that first shows it until the next poll
+    that lists the product with other values (``valid_to`` null while
+    current). Polls that repeat the same values or omit the product do not
+    start a new entry, as the product table is refreshed by upsert.
+    """
+    snaps = read_table(spark, base, "merchandise_snapshots")
+    history = joins.validity_intervals(snaps.select("merchandise_id", "snapshot_ts", *PRODUCT_VALUES),
+                                       "merchandise_id", "snapshot_ts", PRODUCT_VALUES)
+    return history.select("merchandise_id", "valid_from", "valid_to", *PRODUCT_VALUES)
+
+
+def user_poll_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per poll of the user table: users listed, added, dropped and changed since the previous poll.
+
+    Polls are numbered in time order (one row per poll); each poll's users are
+    joined with the previous poll's on (poll number, user id), so the work is
+    an equi-join of the snapshot table with itself.
+    """
+    polls = user_polls(read_table(spark, base, "user_snapshots"))
+    # One row per poll, so this ordered window stays small.
+    numbered = polls.select("snapshot_ts").distinct().withColumn("_seq", F.row_number().over(Window.orderBy("snapshot_ts")))
+    cur = polls.join(numbered, "snapshot_ts").select("_seq", "snapshot_ts", "user_id",
+                                                     F.struct(*USER_VALUES).alias("_now"))
+    prev = polls.join(numbered, "snapshot_ts").select((F.col("_seq") + 1).alias("_seq"), "user_id",
+                                                      F.struct(*USER_VALUES).alias("_before"))
+    first_seq = F.lit(1)
+    paired = (cur.join(prev, ["_seq", "user_id"], "full_outer")
+              .join(numbered.withColumnRenamed("snapshot_ts", "_poll_ts"), "_seq"))
+    return (paired.groupBy(F.col("_poll_ts").alias("snapshot_ts"))
+            .agg(F.count("_now").alias("users"),
+                 F.count(F.when(F.col("_before").isNull() & F.col("_now").isNotNull() & (F.col("_seq") > first_seq), 1)).alias("added"),
+                 F.count(F.when(F.col("_now").isNull(), 1)).alias("dropped"),
+                 F.count(F.when(F.col("_now").isNotNull() & F.col("_before").isNotNull()
+                                & ~F.col("_now").eqNullSafe(F.col("_before")), 1)).alias("changed")))
+
+
 def product_type_daily_quantity(spark: SparkSession, base: str) -> DataFrame:
     """Units, GMV and rows per last-known product type and UTC+8 order day."""
     rows = suborders_with_last_known_product(spark, base)
@@ -163,3 +202,28 @@ SELECT make_timestamp(epoch_us(order_ts) - (((epoch_us(order_ts) + 28800000000)
   CAST(count(*) AS BIGINT) AS sub_order_count
 FROM r GROUP BY 1, 2
 """
+
+PRODUCT_LISTING_HISTORY_SQL = """
+WITH m AS (SELECT DISTINCT merchandise_id, snapshot_ts, merchandise_name, merchandise_type FROM merchandise_snapshots),
+c AS (SELECT *, lag(struct_pack(n := merchandise_name, t := merchandise_type)) OVER (PARTITION BY merchandise_id ORDER BY snapshot_ts) AS prev,
+        row_number() OVER (PARTITION BY merchandise_id ORDER BY snapshot_ts) AS rn FROM m),
+k AS (SELECT * FROM c WHERE rn = 1 OR prev IS DISTINCT FROM struct_pack(n := merchandise_name, t := merchandise_type))
+SELECT merchandise_id, snapshot_ts AS valid_from, lead(snapshot_ts) OVER (PARTITION BY merchandise_id ORDER BY snapshot_ts) AS valid_to,
+  merchandise_name, merchandise_type FROM k
+"""
+
+USER_POLL_CHANGES_SQL = """
+WITH p AS (SELECT snapshot_ts, user_id, arg_max_null(user_name, row_pos) AS user_name, arg_max_null(user_age, row_pos) AS user_age
+           FROM user_snapshots GROUP BY 1, 2),
+n AS (SELECT snapshot_ts, row_number() OVER (ORDER BY snapshot_ts) AS seq FROM (SELECT DISTINCT snapshot_ts FROM p)),
+cur AS (SELECT n.seq, p.user_id, p.user_name, p.user_age FROM p JOIN n USING (snapshot_ts)),
+prev AS (SELECT n.seq + 1 AS seq, p.user_id, p.user_name, p.user_age FROM p JOIN n USING (snapshot_ts)),
+j AS (SELECT coalesce(cur.seq, prev.seq) AS seq, cur.user_id IS NOT NULL AS now, prev.user_id IS NOT NULL AS before,
+        cur.user_name IS DISTINCT FROM prev.user_name OR cur.user_age IS DISTINCT FROM prev.user_age AS differs
+      FROM cur FULL OUTER JOIN prev ON cur.seq = prev.seq AND cur.user_id = prev.user_id)
+SELECT n.snapshot_ts, CAST(count(*) FILTER (WHERE now) AS BIGINT) AS users,
+  CAST(count(*) FILTER (WHERE now AND NOT before AND j.seq > 1) AS BIGINT) AS added,
+  CAST(count(*) FILTER (WHERE NOT now) AS BIGINT) AS dropped,
+  CAST(count(*) FILTER (WHERE now AND before AND differs) AS BIGINT) AS changed
+FROM j JOIN n ON j.seq = n.seq GROUP BY n.snapshot_ts
+"""
