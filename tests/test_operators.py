@@ -369,3 +369,16 @@ def test_json_to_map_and_upsert(spark):
     assert json.loads(rows[0].u) == {"id": 1, "z": [1, {"y": 2}], "n": "new"}
     assert rows[1].m is None and rows[1].u is None
     assert rows[2].m == {"a": "2"}
+
+
+def test_delimited_and_text_sinks_round_trip(spark, tmp_path):
+    from tidemark.sources import files
+    rows = spark.createDataFrame([("000001", 1704067201000), ("000042", 1740931470389)], "t_id string, t_time bigint")
+    files.write_delimited(rows, str(tmp_path / "late"), sep="|")
+    back = spark.read.text(str(tmp_path / "late")).collect()
+    assert sorted(r.value for r in back) == ["000001|1704067201000", "000042|1740931470389"]
+    lines = spark.createDataFrame([("a",), ("",), ("c d",), ("été",)], "value string")
+    written = files.write_text(lines, str(tmp_path / "text"), files_out=1)
+    assert written == 4
+    again = files.read_lines(spark, str(tmp_path / "text")).collect()
+    assert sorted(r.value for r in again) == sorted(["a", "", "c d", "été"])
