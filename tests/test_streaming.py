@@ -146,3 +146,30 @@ def test_identical_topics_are_refused():
     with pytest.raises(ValueError):
         check_topics("words", "words")
     check_topics("words", "word-totals")
+
+
+def test_order_payment_stream_join_matches_batch_across_batches(spark, scratch):
+    from tidemark.plans.orders import match_orders_payments
+    orders, payments = sample(spark, "order_feed"), sample(spark, "payment_feed")
+    stage(orders, f"{scratch}/o", 4)
+    stage(payments, f"{scratch}/p", 4)
+    runner.run_available(jobs.start_order_payment_match(chunk_stream(spark, orders, f"{scratch}/o"),
+                                                        chunk_stream(spark, payments, f"{scratch}/p"),
+                                                        f"{scratch}/m", f"{scratch}/cp"))
+    got = runner.read_batches(spark, f"{scratch}/m").select("o_id", "order_time", "payment_time")
+    want = match_orders_payments(parsing.parse_id_time_lines(orders), parsing.parse_id_time_lines(payments))
+    assert sorted_rows(got.collect()) == sorted_rows(want.collect())
+
+
+def test_user_enrichment_stream_matches_batch_across_batches(spark, scratch):
+    from tidemark.operators import joins
+    from tidemark.plans.dimensions import user_polls
+    events, users = sample(spark, "user_event_feed"), sample(spark, "user_snapshots")
+    stage(events, f"{scratch}/e", 3)
+    runner.run_available(jobs.start_user_activity_enrichment(chunk_stream(spark, events, f"{scratch}/e"),
+                                                             lambda: users, f"{scratch}/out", f"{scratch}/cp"))
+    got = runner.read_batches(spark, f"{scratch}/out").drop(runner.BATCH)
+    want = (joins.enrich_latest_snapshot(parsing.parse_user_events(events), user_polls(users), "user_id", "arrival_ts")
+            .select("line_id", "user_id", "event_time", "event_type", "product_id", "user_name",
+                    F.coalesce("user_age", F.lit(0)).alias("user_age")))
+    assert sorted_rows(got.collect()) == sorted_rows(want.collect())
