@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, streaming: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Newline-delimited text as one ``value`` row per line, as a table or a file stream.
+def read_lines(spark: SparkSession, path: str | None = None, streaming: bool = False, fmt: str = "text",
+               options: dict[str, str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newline-delimited text as one ``value`` row per line, as a table or a stream.
 
-    Text files split across tasks, unlike the single socket a demo reads.
+    ``fmt="text"`` reads files, which split across tasks; other line formats
+    (``"socket"`` with ``host`` and ``port`` options, for a demo feed) are
+    passed through to the stream reader as they are.
     """
     if not streaming:
-        return spark.read.text(path)
-    reader = spark.readStream.format("text")
+        return spark.read.format(fmt).options(**(options or {})).load(path)
+    reader = spark.readStream.format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(path) if path else reader.load()
 
 
 def write_text(df: DataFrame, path: str, files_out: int | None = 1, mode: str = "errorifexists") -> int:
