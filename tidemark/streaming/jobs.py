@@ -241,9 +241,13 @@ def _alerts(every: int):
             yield pd.DataFrame({"window_start": [window_start], "word": [word], "n": [total], "is_final": [True]})
             return
         before = state.get[0] if state.exists else 0
-        count = before + sum(len(b) for b in batches)
+        count, end_ms = before, None
+        for b in batches:
+            count += len(b)
+            end_ms = int(b["_end_ms"].iloc[0]) if len(b) else end_ms
         state.update((count,))
-        state.setTimeoutTimestamp(int(pd.Timestamp(window_start).timestamp() * 1000) + 120_000)
+        if end_ms is not None:
+            state.setTimeoutTimestamp(end_ms)
         early = list(range((before // every + 1) * every, count + 1, every))
         if early:
             yield pd.DataFrame({"window_start": [window_start] * len(early), "word": [word] * len(early),
@@ -259,8 +263,10 @@ def word_count_alert_stream(tokens: DataFrame, every: int = 10, delay: str = "0
     total is reported when the watermark passes the window's end.
     """
     ship_package(tokens.sparkSession)
-    keyed = tokens.withWatermark("arrival_ts", delay).withColumn(
-        "window_start", F.window("arrival_ts", "2 minutes")["start"])
+    window = F.window("arrival_ts", "2 minutes")
+    keyed = (tokens.withWatermark("arrival_ts", delay)
+             .withColumn("window_start", window["start"])
+             .withColumn("_end_ms", F.unix_millis(window["end"])))
     return keyed.groupBy("window_start", "word").applyInPandasWithState(
         _alerts(every), _ALERT_SCHEMA, "n long", "append", GroupStateTimeout.EventTimeTimeout)
 
