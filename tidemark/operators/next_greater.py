@@ -11,8 +11,10 @@ more than one block plus the queries aimed at it:
    pass per partition (``mapInPandas``) resolves every row whose answer lies
    in the same block.
 2. The rows left over are each block's descending staircase of suffix maxima.
-   Each is joined to the maxima of the same key's later blocks; the first
-   later block whose maximum is greater holds the answer.
+   For every key with several blocks, a sweep over its block maxima from the
+   last block to the first (a monotonic stack and a binary search per row)
+   finds the first later block whose maximum is greater; it holds the answer.
+   A key's block maxima number about sqrt(n), so this stays small.
 3. Only blocks that are such targets are co-grouped with the queries aimed
    at them; a prefix maximum over the block and a binary search give the
    answer row.
@@ -20,6 +22,8 @@ more than one block plus the queries aimed at it:
 
 from __future__ import annotations
 
+import bisect
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -60,6 +64,45 @@ def _in_blocks(batches):
     yield out
 
 
+def _find_targets(maxima: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+    """First later block whose maximum exceeds each query's value, for one key.
+
+    Blocks are swept from the last to the first. The stack holds the blocks
+    that can still be an answer, nearest on top, with maxima rising from top
+    to bottom; the nearest block above a value is found by binary search.
+    """
+    empty = pd.DataFrame({"_row": pd.Series([], dtype="int64"), "_target": pd.Series([], dtype="int64")})
+    if queries.empty or maxima.empty:
+        return empty
+    maxima = maxima.sort_values("_key_block")
+    blocks = maxima["_key_block"].to_numpy()
+    tops = maxima["_block_max"].to_numpy()
+    queries = queries.sort_values("_key_block", kind="mergesort")
+    q_block = queries["_key_block"].to_numpy()
+    q_value = queries["_v"].to_numpy()
+    q_row = queries["_row"].to_numpy()
+    stack_blocks: list[int] = []
+    stack_neg: list[int] = []  # negated maxima, rising from the bottom (index 0) to the top
+    rows, targets = [], []
+    qi = len(q_block) - 1
+    for i in range(len(blocks) - 1, -1, -1):
+        while qi >= 0 and q_block[qi] >= blocks[i]:
+            if q_block[qi] == blocks[i]:
+                above = bisect.bisect_left(stack_neg, -int(q_value[qi]))
+                if above > 0:
+                    rows.append(int(q_row[qi]))
+                    targets.append(stack_blocks[above - 1])
+            qi -= 1
+        while stack_neg and -stack_neg[-1] <= tops[i]:
+            stack_neg.pop()
+            stack_blocks.pop()
+        stack_neg.append(-int(tops[i]))
+        stack_blocks.append(int(blocks[i]))
+    if not rows:
+        return empty
+    return pd.DataFrame({"_row": np.array(rows, dtype="int64"), "_target": np.array(targets, dtype="int64")})
+
+
 def _in_target(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
     if queries.empty or block.empty:
         return pd.DataFrame({"_row": pd.Series([], dtype="int64"), "_next_rn": pd.Series([], dtype="int64")})
@@ -74,8 +117,8 @@ def next_greater_distance(df: DataFrame, key: str, value: str, seq: str, block_r
     """Adds ``distance``: rows until the key's next strictly greater ``value`` in ``seq`` order, else 0.
 
     A key with n rows is cut into blocks of max(``block_rows``, sqrt(n))
-    rows, so it has at most sqrt(n) blocks and the search among later blocks
-    stays linear in n.
+    rows, so it has at most sqrt(n) blocks, and the search among later blocks
+    costs O((blocks + unresolved rows) log blocks) per key.
     """
     ship_package(df.sparkSession)
     numbered = keyed_row_number(add_blocks(df, seq, rows_per_block, width=width), [key], [seq], "_rn").drop(BLOCK)
@@ -92,11 +135,12 @@ def next_greater_distance(df: DataFrame, key: str, value: str, seq: str, block_r
 
     maxima = rows.groupBy("_key", "_key_block").agg(F.max("_v").alias("_block_max"))
     open_rows = local.filter(F.col("_next_rn").isNull())
-    later = maxima.select(F.col("_key").alias("_mk"), F.col("_key_block").alias("_mb"), "_block_max")
-    targets = (open_rows.join(later, (open_rows["_key"] == later["_mk"])
-                              & (later["_mb"] > open_rows["_key_block"])
-                              & (later["_block_max"] > open_rows["_v"]), "inner")
-               .groupBy("_row", "_key", "_v").agg(F.min("_mb").alias("_target")))
+    # Only keys with several blocks can find an answer in a later block.
+    multi = maxima.groupBy("_key").agg(F.count(F.lit(1)).alias("_blocks")).filter("_blocks > 1").select("_key")
+    found = (maxima.join(multi, "_key", "left_semi").groupBy("_key")
+             .cogroup(open_rows.join(multi, "_key", "left_semi").select("_key", "_key_block", "_row", "_v").groupBy("_key"))
+             .applyInPandas(_find_targets, "_row long, _target long"))
+    targets = open_rows.select("_key", "_row", "_v").join(found, "_row")
 
     query_side = targets.select("_key", "_target", "_row", "_v")
     wanted = query_side.select("_key", "_target").distinct()
