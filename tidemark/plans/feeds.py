@@ -31,26 +31,32 @@ def parse_user_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_event_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """User event lines the parser rejects, with their raw text."""
     return parsing.user_event_rejects(read_table(spark, base, "user_event_feed"))
 
 
 def decode_word_events(spark: SparkSession, base: str) -> DataFrame:
+    """Word events decoded from ``word##frequency##timestamp`` lines."""
     return parsing.decode_word_events(read_table(spark, base, "word_feed"))
 
 
 def word_event_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Word feed lines that do not decode, as they were landed."""
     return parsing.word_event_rejects(read_table(spark, base, "word_feed"))
 
 
 def encode_word_events(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded word events encoded back to wire text."""
     return parsing.encode_word_events(decode_word_events(spark, base))
 
 
 def filter_keyed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed-time lines of the exact form six digits, comma, thirteen digits."""
     return parsing.filter_keyed_lines(read_table(spark, base, "keyed_time_feed"))
 
 
 def parse_keyed_times(spark: SparkSession, base: str) -> DataFrame:
+    """Valid keyed-time lines as a text key, epoch milliseconds and a timestamp."""
     return parsing.parse_keyed_times(read_table(spark, base, "keyed_time_feed"))
 
 
@@ -68,6 +74,7 @@ def parse_order_payment_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, base: str) -> DataFrame:
+    """One row per word token of each text line, with its position."""
     return parsing.tokenize(read_table(spark, base, "text_lines"))
 
 

@@ -106,6 +106,7 @@ def late_averages(too_late: DataFrame, width: int | None = None) -> DataFrame:
 
 
 def late_data_monitor_late_averages(spark: SparkSession, base: str) -> DataFrame:
+    """Integer mean time of each successive pair of a key's too-late rows, as a message."""
     width = sequences.block_width(read_table(spark, base, "keyed_time_feed"), "line_id")
     return late_averages(too_late_rows(classified_keyed_times(spark, base)), width)
 

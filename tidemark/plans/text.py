@@ -29,6 +29,7 @@ def _timed_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def windowed_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of each word per 2-minute arrival window."""
     tokens = parsing.tokenize(read_table(spark, base, "text_lines"), keep=["line_id", "arrival_ts"])
     return aggregates.windowed_word_count(tokens, "arrival_ts", WINDOW_SECONDS)
 
