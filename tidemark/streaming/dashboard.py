@@ -18,7 +18,7 @@ parses the lines, and keeps running aggregates in Spark's state store:
 
 Published tables are written per batch id, so a replayed batch rewrites its
 own output only; the stored sink state (a small table of per-bucket or
-per-product totals) is versioned the same way.
+per-product totals of the days still open) is versioned the same way.
 """
 
 from __future__ import annotations
@@ -35,6 +35,26 @@ from tidemark.sources.tables import stream_table
 from tidemark.streaming import runner
 
 DEDUPE_DELAY = "1 hour"
+# Days older than this before the newest stored day are closed: the watermark
+# (DEDUPE_DELAY) has passed them, so the sinks stop carrying them.
+OPEN_DAYS = 2
+
+
+def open_days_only(state: DataFrame, updated: DataFrame) -> DataFrame:
+    """The sink state of days that can still change.
+
+    Keeps the days touched by this batch and every day less than
+    ``OPEN_DAYS`` days before the newest one; older untouched days are closed,
+    since rows behind the watermark are dropped before they reach the sink.
+    """
+    newest = state.agg(F.max("day_start").alias("d")).first()["d"]
+    oldest_touched = updated.agg(F.min("day_start").alias("d")).first()["d"]
+    if newest is None:
+        return state
+    cutoff = F.lit(newest) - F.expr(f"INTERVAL {OPEN_DAYS} DAYS")
+    if oldest_touched is not None:
+        cutoff = F.least(cutoff, F.lit(oldest_touched))
+    return state.filter(F.col("day_start") >= cutoff)
 
 
 def unique_lines(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
@@ -102,7 +122,7 @@ def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, order_buckets: i
 
     def publish(updated: DataFrame, batch_id: int) -> None:
         previous = runner.previous_state(spark, f"{out}/buckets", batch_id, _BUCKET_SCHEMA)
-        state = runner.upsert(previous, updated, _BUCKET_KEYS)
+        state = open_days_only(runner.upsert(previous, updated, _BUCKET_KEYS), updated)
         runner.write_batch(state, f"{out}/buckets", batch_id)
         stored = spark.read.parquet(runner.batch_path(f"{out}/buckets", batch_id))
         touched = updated.select("day_start", "site_id").distinct()
@@ -139,7 +159,7 @@ def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, tr
 
     def publish(updated: DataFrame, batch_id: int) -> None:
         previous = runner.previous_state(spark, f"{out}/totals", batch_id, _PRODUCT_SCHEMA)
-        state = runner.upsert(previous, updated, ["day_start", "merchandise_id"])
+        state = open_days_only(runner.upsert(previous, updated, ["day_start", "merchandise_id"]), updated)
         runner.write_batch(state, f"{out}/totals", batch_id)
         stored = spark.read.parquet(runner.batch_path(f"{out}/totals", batch_id))
         touched = updated.select("day_start").distinct()
