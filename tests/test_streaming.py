@@ -118,19 +118,17 @@ def test_word_running_totals_continue_across_batches(spark, scratch):
     assert sorted_rows(got.collect()) == sorted_rows(want.collect())
 
 
-def test_word_count_alerts_stream_reports_closed_windows(spark, scratch):
+def test_word_count_alerts_stream_equals_batch_reports(spark, scratch):
     lines = sample(spark, "text_lines")
     stage(lines, f"{scratch}/src", 3)
     runner.run_available(jobs.start_word_count_alerts(chunk_stream(spark, lines, f"{scratch}/src"),
                                                       f"{scratch}/out", f"{scratch}/cp"))
-    got = runner.read_batches(spark, f"{scratch}/out").drop(runner.BATCH)
+    streamed = runner.read_batches(spark, f"{scratch}/out/reports").select("window_start", "word", "n", "is_final")
+    closed_at_end = jobs.close_open_windows(spark, f"{scratch}/out")
     tokens = parsing.tokenize(lines, keep=["line_id", "arrival_ts"])
     want = milestone_reports(aggregates.windowed_word_count(tokens, "arrival_ts", 120))
-    early_want = want.filter("not is_final")
-    assert sorted_rows(got.filter("not is_final").collect()) == sorted_rows(early_want.collect())
-    finals = got.filter("is_final")
-    assert finals.count() > 0
-    assert finals.join(want.filter("is_final"), ["window_start", "word", "n", "is_final"], "left_anti").count() == 0
+    assert streamed.filter("is_final").count() > 0
+    assert sorted_rows(streamed.unionByName(closed_at_end).collect()) == sorted_rows(want.collect())
 
 
 def test_product_refresh_only_adds_or_updates(spark):

@@ -229,50 +229,78 @@ def start_product_refresh(polls: DataFrame, table: str, checkpoint: str, trigger
 
 # Word-count alerts.
 
-_ALERT_SCHEMA = "window_start timestamp, word string, n long, is_final boolean"
-
-
-def _alerts(every: int):
-    def step(key, batches, state):
-        window_start, word = key
-        if state.hasTimedOut:
-            total = state.get[0]
-            state.remove()
-            yield pd.DataFrame({"window_start": [window_start], "word": [word], "n": [total], "is_final": [True]})
-            return
-        before = state.get[0] if state.exists else 0
-        count, end_ms = before, None
-        for b in batches:
-            count += len(b)
-            end_ms = int(b["_end_ms"].iloc[0]) if len(b) else end_ms
-        state.update((count,))
-        if end_ms is not None:
-            state.setTimeoutTimestamp(end_ms)
-        early = list(range((before // every + 1) * every, count + 1, every))
-        if early:
-            yield pd.DataFrame({"window_start": [window_start] * len(early), "word": [word] * len(early),
-                                "n": early, "is_final": [False] * len(early)})
-    return step
-
-
-def word_count_alert_stream(tokens: DataFrame, every: int = 10, delay: str = "0 seconds") -> DataFrame:
-    """Word counts per 2-minute arrival window as a stateful stream of reports.
-
-    Each (window, word) keeps its count in state; a micro-batch that carries
-    the count past multiples of ``every`` reports each of them, and the final
-    total is reported when the watermark passes the window's end.
-    """
-    ship_package(tokens.sparkSession)
-    window = F.window("arrival_ts", "2 minutes")
-    keyed = (tokens.withWatermark("arrival_ts", delay)
-             .withColumn("window_start", window["start"])
-             .withColumn("_end_ms", F.unix_millis(window["end"])))
-    return keyed.groupBy("window_start", "word").applyInPandasWithState(
-        _alerts(every), _ALERT_SCHEMA, "n long", "append", GroupStateTimeout.EventTimeTimeout)
+_OPEN_COUNTS = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("word", T.StringType()),
+    T.StructField("n", T.LongType()),
+])
+_CLOCK = T.StructType([T.StructField("newest", T.TimestampType())])
+WINDOW_SECONDS = 120
 
 
 def start_word_count_alerts(lines: DataFrame, table: str, checkpoint: str, every: int = 10,
-                            trigger: dict | None = None):
+                            delay_seconds: int = 5, trigger: dict | None = None):
+    """Word counts per 2-minute arrival window, reported at every ``every``-th occurrence and at the end.
+
+    A streaming aggregation keeps each (window, word) count and emits the
+    counts a micro-batch changed. The sink keeps the counts of open windows
+    (``<table>/_open``): a changed count reports every multiple of ``every``
+    it passed since the stored count, and a window reports its final counts
+    once the newest arrival is ``delay_seconds`` past its end. Reports go to
+    ``<table>/reports``; ``close_open_windows`` reports the windows still open
+    when the input ends.
+    """
+    spark = lines.sparkSession
     tokens = parsing.tokenize(lines, keep=["line_id", "arrival_ts"])
-    return runner.start_batches(word_count_alert_stream(tokens, every),
-                                lambda df, bid: runner.write_batch(df, table, bid), checkpoint, trigger)
+    counts = (tokens.withWatermark("arrival_ts", f"{delay_seconds} seconds")
+              .groupBy(F.window("arrival_ts", f"{WINDOW_SECONDS} seconds").alias("_w"), "word")
+              .agg(F.count(F.lit(1)).alias("n"), F.max("arrival_ts").alias("_newest"))
+              .select(F.col("_w.start").alias("window_start"), "word", "n", "_newest"))
+
+    def publish(updated: DataFrame, batch_id: int) -> None:
+        stored = runner.previous_state(spark, f"{table}/_open", batch_id, _OPEN_COUNTS)
+        clock = runner.previous_state(spark, f"{table}/_clock", batch_id, _CLOCK).first()
+        seen = [t for t in ((clock["newest"] if clock else None),
+                            updated.agg(F.max("_newest").alias("t")).first()["t"]) if t is not None]
+        newest = max(seen) if seen else None
+        before = F.coalesce(F.col("_before"), F.lit(0)).cast("bigint")
+        first_mark = (F.floor(before / F.lit(every)).cast("bigint") + 1) * F.lit(every)
+        early = (updated.join(stored.withColumnRenamed("n", "_before"), ["window_start", "word"], "left")
+                 .filter(first_mark <= F.col("n"))
+                 .select("window_start", "word",
+                         F.explode(F.sequence(first_mark, F.col("n"), F.lit(every).cast("bigint"))).alias("n"))
+                 .withColumn("is_final", F.lit(False)))
+        current = runner.upsert(stored, updated.select("window_start", "word", "n"), ["window_start", "word"])
+        if newest is not None:
+            cut = F.lit(newest) - F.expr(f"INTERVAL {delay_seconds + WINDOW_SECONDS} SECONDS")
+            closed = F.col("window_start") <= cut
+        else:
+            closed = F.lit(False)
+        finals = current.filter(closed).withColumn("is_final", F.lit(True))
+        runner.write_batch(early.unionByName(finals), f"{table}/reports", batch_id)
+        runner.write_batch(current.filter(~closed), f"{table}/_open", batch_id)
+        runner.write_batch(spark.createDataFrame([(newest,)], _CLOCK), f"{table}/_clock", batch_id)
+
+    return runner.start_batches(counts, publish, checkpoint, trigger, output_mode="update")
+
+
+def close_open_windows(spark: SparkSession, table: str) -> DataFrame:
+    """At the end of the input, the final reports of the windows still open in the sink's last state."""
+    open_counts = runner.read_batches(spark, f"{table}/_open")
+    last = open_counts.agg(F.max(runner.BATCH).alias("b")).first()["b"]
+    if last is None:
+        return spark.createDataFrame([], "window_start timestamp, word string, n bigint, is_final boolean")
+    return (open_counts.filter(F.col(runner.BATCH) == last)
+            .select("window_start", "word", "n", F.lit(True).alias("is_final")))
+
+
+def word_count_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the landed text lines until caught up, then closes the windows still open.
+
+    Early reports and the finals of windows that closed come from the stream;
+    the finals of the last windows come from the sink's stored counts.
+    """
+    run = run_folder(spark, "word_count_alerts")
+    runner.run_available(start_word_count_alerts(stream_table(spark, base, "text_lines"), f"{run}/alerts",
+                                                 f"{run}/checkpoint"))
+    reports = runner.read_batches(spark, f"{run}/alerts/reports").select("window_start", "word", "n", "is_final")
+    return reports.unionByName(close_open_windows(spark, f"{run}/alerts"))
