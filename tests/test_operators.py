@@ -331,12 +331,13 @@ def test_count_rows_reports_in_same_pass(spark):
     assert counted.collect() and observation.get["rows"] == 4
 
 
-def test_emit_on_change_passes_only_changes(spark):
+@pytest.mark.parametrize("rows_per_block", [1, 2, 1000])
+def test_emit_on_change_passes_only_changes(spark, rows_per_block):
     from tidemark.operators.sequences import emit_on_change
-    df = spark.createDataFrame([(i, "s", c) for i, c in enumerate([1, 1, 2, 2, 3])] + [(9, "t", None), (10, "t", None)],
-                               "seq int, site string, n int")
-    got = [(r.site, r.n) for r in emit_on_change(df, ["site"], "n", "seq").orderBy("seq").collect()]
-    assert got == [("s", 1), ("s", 2), ("s", 3), ("t", None)]
+    df = spark.createDataFrame([(i, "s", c) for i, c in enumerate([1, 1, 2, 2, 3])] + [(9, "t", None), (10, "t", None),
+                               (11, "t", 4), (12, "s", 3), (13, "s", None)], "seq bigint, site string, n int")
+    got = [(r.seq, r.site, r.n) for r in emit_on_change(df, ["site"], "n", "seq", rows_per_block).orderBy("seq").collect()]
+    assert got == [(0, "s", 1), (2, "s", 2), (4, "s", 3), (9, "t", None), (11, "t", 4), (13, "s", None)]
 
 
 def test_count_window_average(spark):

@@ -139,16 +139,29 @@ def pair_averages(df: DataFrame, key: str, ms: str, seq: str, rows_per_block: in
             .select(key, "pair_no", F.shiftright(F.col("_s"), 1).alias("average_ms")))
 
 
-def emit_on_change(df: DataFrame, keys: list[str], watch: str, seq: str) -> DataFrame:
+def emit_on_change(df: DataFrame, keys: list[str], watch: str, seq: str,
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """Keeps a key's first row, then only rows whose ``watch`` differs from the last row kept.
 
     Once a row is dropped its value equals the last kept one, so comparing
     with the previous row gives the same result; nulls compare as values.
-    The comparison is a ``lag`` over each key's rows in ``seq`` order.
+    The previous row comes from a ``lag`` inside each (key, block) of ``seq``
+    and, for a block's first row, from the last value of the key's previous
+    block (a small table of blocks), so a hot key is spread over its blocks.
     """
-    w = Window.partitionBy(*keys).orderBy(seq)
-    marked = df.withColumn("_prev", F.lag(F.col(watch)).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    return marked.filter(F.col("_first") | ~F.col(watch).eqNullSafe(F.col("_prev"))).drop("_prev", "_first")
+    blocked = add_blocks(df, seq, rows_per_block, width=width)
+    local_w = Window.partitionBy(*keys, BLOCK).orderBy(seq)
+    local = blocked.withColumn("_prev", F.lag(F.col(watch)).over(local_w)).withColumn(
+        "_first_in_block", F.row_number().over(local_w) == 1)
+    lasts = blocked.groupBy(*keys, BLOCK).agg(F.max_by(F.col(watch), seq).alias("_last"))
+    block_w = Window.partitionBy(*keys).orderBy(BLOCK)
+    carried = lasts.select(*keys, BLOCK, F.lag("_last").over(block_w).alias("_prev_block_last"),
+                           F.lag(BLOCK).over(block_w).isNotNull().alias("_has_prev_block"))
+    joined = local.join(carried, [*keys, BLOCK])
+    previous = F.when(F.col("_first_in_block"), F.col("_prev_block_last")).otherwise(F.col("_prev"))
+    first_of_key = F.col("_first_in_block") & ~F.col("_has_prev_block")
+    return (joined.filter(first_of_key | ~F.col(watch).eqNullSafe(previous))
+            .drop("_prev", "_first_in_block", "_prev_block_last", "_has_prev_block", BLOCK))
 
 
 def global_prefix(df: DataFrame, order_col: str, value: Column | str, how: str, out: str,
