@@ -383,3 +383,47 @@ def test_delimited_and_text_sinks_round_trip(spark, tmp_path):
     assert written == 4
     again = files.read_lines(spark, str(tmp_path / "text")).collect()
     assert sorted(r.value for r in again) == sorted(["a", "", "c d", "été"])
+
+
+def test_sort_rows_and_top_k_samples(spark):
+    values = [10, 4, 2, 6, 3, 2, 7, 2, 9]
+    df = spark.createDataFrame([(v,) for v in values], "value int")
+    assert [r.value for r in ranking.sort_rows(df, "value").collect()] == [2, 2, 2, 3, 4, 6, 7, 9, 10]
+    top = ranking.top_k_frequent(df, "value", 2).orderBy("rank").collect()
+    assert [(r.value, r.n) for r in top] == [(2, 3), (3, 1)]
+    assert ranking.top_k_frequent(df, "value", 50).count() == 7
+
+
+def test_user_event_parser_fixture(spark):
+    # Made-up user event lines, two of them taken from a sample and the rest deliberately broken.
+    lines = ['{"userID":"user_3","eventTime":"2019-08-17 12:19:47","eventType":"browse","productID":1}',
+             '{"userID":"user_2","eventTime":"2019-08-17 12:19:48","eventType":"click","productID":1}',
+             'junk', '{"userID":"user_1"}', '{"userID":"user_1","productID":"x"}',
+             '{"userID":"user_1","productID":"1"}', '{"userID":"user_1","productID":null}', '[1]', 'null']
+    feed = spark.createDataFrame([(i, None, v) for i, v in enumerate(lines)], "line_id bigint, arrival_ts timestamp, value string")
+    good = {r.line_id: r for r in parsing.parse_user_events(feed).collect()}
+    assert set(good) == {0, 1, 5} and good[5].product_id == 1
+    assert {r.line_id for r in parsing.user_event_rejects(feed).collect()} == {2, 3, 4, 6, 7, 8}
+
+
+def test_order_payment_sample(spark):
+    from tidemark.plans.orders import match_orders_payments
+    orders = spark.createDataFrame([(1, "001 1545800002000"), (2, "002 1545800004000"), (3, "004 1545800018000")],
+                                   "line_id bigint, value string")
+    payments = spark.createDataFrame([(1, "001 1545803501000"), (2, "002 1545803610000"), (3, "004 1545803611000")],
+                                     "line_id bigint, value string")
+    got = match_orders_payments(parsing.parse_id_time_lines(orders), parsing.parse_id_time_lines(payments))
+    assert sorted(r.o_id for r in got.collect()) == ["001", "004"]
+
+
+def test_milestones_per_key_and_shared_counter(spark, tmp_path):
+    from tidemark.plans import text
+    words = ["a"] * 9 + ["b"] + ["a"] * 3
+    lines = spark.createDataFrame([(i, "2025-03-03 00:00:01", w) for i, w in enumerate(words)],
+                                  "line_id bigint, arrival_ts string, value string") \
+        .withColumn("arrival_ts", F.to_timestamp("arrival_ts"))
+    lines.write.parquet(str(tmp_path / "text_lines.parquet"))
+    per_key = sorted((r.word, r.n, r.is_final) for r in text.word_count_alerts(spark, str(tmp_path)).collect())
+    assert per_key == [("a", 10, False), ("a", 12, True), ("b", 1, True)]
+    shared = sorted((r.word, r.n, r.is_final) for r in text.word_count_milestones_global(spark, str(tmp_path)).collect())
+    assert shared == [("a", 12, True), ("b", 1, False), ("b", 1, True)]
