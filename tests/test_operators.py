@@ -427,3 +427,18 @@ def test_milestones_per_key_and_shared_counter(spark, tmp_path):
     assert per_key == [("a", 10, False), ("a", 12, True), ("b", 1, True)]
     shared = sorted((r.word, r.n, r.is_final) for r in text.word_count_milestones_global(spark, str(tmp_path)).collect())
     assert shared == [("a", 12, True), ("b", 1, False), ("b", 1, True)]
+
+
+def test_parsers_can_fail_on_bad_lines(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+    # Made-up word feed lines; the second one is deliberately broken.
+    feed = spark.createDataFrame([(1, 0, None, "a##2##1000"), (2, 0, None, "a##x##1")],
+                                 "line_id bigint, feed_partition int, arrival_ts timestamp, value string")
+    assert parsing.decode_word_events(feed).count() == 1
+    assert parsing.decode_word_events(feed.filter("line_id = 1"), on_error="fail").count() == 1
+    with pytest.raises((PySparkException, Py4JJavaError)) as err:
+        parsing.decode_word_events(feed, on_error="fail").collect()
+    assert "unparsable word event line 2" in str(err.value)
+    with pytest.raises(ValueError):
+        parsing.decode_word_events(feed, on_error="ignore")

@@ -98,10 +98,28 @@ def _remove_copies(feed: DataFrame, to_typed, dedupe: bool) -> DataFrame:
     return to_typed(feed).dropDuplicates(["line_id"])
 
 
-def parse_sub_orders(feed: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Typed sub-orders, one per delivered line; producer retries stay separate rows."""
+def _accepted(classified: DataFrame, on_error: str, what: str) -> DataFrame:
+    """Accepted rows; with ``on_error="fail"`` the first rejected line fails the job instead.
+
+    The check is a column expression evaluated in the same pass, so failing
+    costs no second scan.
+    """
+    if on_error == "drop":
+        return classified.filter("_ok")
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    message = F.concat(F.lit(f"unparsable {what} line "), F.col("line_id").cast("string"))
+    return classified.filter(F.when(F.col("_ok"), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+
+
+def parse_sub_orders(feed: DataFrame, dedupe: bool = True, on_error: str = "drop") -> DataFrame:
+    """Typed sub-orders, one per delivered line; producer retries stay separate rows.
+
+    Rejected lines are dropped (see ``sub_order_rejects`` for the quarantine),
+    or with ``on_error="fail"`` fail the job.
+    """
     return _remove_copies(
-        feed, lambda f: classify_sub_orders(f).filter("_ok").select(*SUB_ORDER_COLUMNS), dedupe)
+        feed, lambda f: _accepted(classify_sub_orders(f), on_error, "sub-order").select(*SUB_ORDER_COLUMNS), dedupe)
 
 
 def sub_order_rejects(feed: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -130,8 +148,9 @@ def classify_user_events(feed: DataFrame, value: str = "value") -> DataFrame:
     return df.select("*", *cols, F.coalesce(ok, F.lit(False)).alias("_ok")).drop("_j")
 
 
-def parse_user_events(feed: DataFrame) -> DataFrame:
-    return (classify_user_events(feed).filter("_ok")
+def parse_user_events(feed: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Accepted user events; rejected lines are dropped or, with ``on_error="fail"``, fail the job."""
+    return (_accepted(classify_user_events(feed), on_error, "user event")
             .select("line_id", "arrival_ts", "user_id", "event_time", "event_type", "product_id"))
 
 
@@ -156,8 +175,9 @@ def classify_word_events(feed: DataFrame, value: str = "value", sep: str = WORD_
                        ts.alias("timestamp"), F.coalesce(ok, F.lit(False)).alias("_ok"))
 
 
-def decode_word_events(feed: DataFrame) -> DataFrame:
-    return classify_word_events(feed).filter("_ok").select("line_id", "word", "frequency", "timestamp")
+def decode_word_events(feed: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Decoded word events; bad lines are dropped or, with ``on_error="fail"``, fail the job."""
+    return _accepted(classify_word_events(feed), on_error, "word event").select("line_id", "word", "frequency", "timestamp")
 
 
 def word_event_rejects(feed: DataFrame) -> DataFrame:
