@@ -171,3 +171,28 @@ def test_user_enrichment_stream_matches_batch_across_batches(spark, scratch):
             .select("line_id", "user_id", "event_time", "event_type", "product_id", "user_name",
                     F.coalesce("user_age", F.lit(0)).alias("user_age")))
     assert sorted_rows(got.collect()) == sorted_rows(want.collect())
+
+
+def test_word_running_totals_resume_without_double_counting(spark, scratch):
+    feed = sample(spark, "word_feed")
+    stage(feed, f"{scratch}/src", 4, 0, 2)
+    stream = chunk_stream(spark, feed, f"{scratch}/src")
+    runner.run_available(jobs.start_word_running_totals(stream, f"{scratch}/out", f"{scratch}/cp"))
+    stage(feed, f"{scratch}/src", 4, 2, 4)
+    runner.run_available(jobs.start_word_running_totals(stream, f"{scratch}/out", f"{scratch}/cp"))
+    got = runner.read_batches(spark, f"{scratch}/out").select("line_id", "total")
+    want = sequences.running_total(parsing.decode_word_events(feed), "word", "frequency", "line_id", "total")
+    assert sorted_rows(got.collect()) == sorted_rows(want.select("line_id", "total").collect())
+
+
+def test_late_data_monitor_resumes_with_its_watermark(spark, scratch):
+    feed = sample(spark, "keyed_time_feed")
+    stage(feed, f"{scratch}/src", 4, 0, 2)
+    stream = chunk_stream(spark, feed, f"{scratch}/src")
+    a, b = stream.filter("feed = 'a'"), stream.filter("feed = 'b'")
+    runner.run_available(jobs.start_late_data_monitor(a, b, f"{scratch}/out", f"{scratch}/cp"))
+    stage(feed, f"{scratch}/src", 4, 2, 4)
+    runner.run_available(jobs.start_late_data_monitor(a, b, f"{scratch}/out", f"{scratch}/cp"))
+    got = runner.read_batches(spark, f"{scratch}/out/classified").select("line_id", "watermark_ms", "status")
+    want = lateness.classify_lateness(parsing.parse_keyed_times(feed)).select("line_id", "watermark_ms", "status")
+    assert sorted_rows(got.collect()) == sorted_rows(want.collect())
