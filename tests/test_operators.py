@@ -442,3 +442,18 @@ def test_parsers_can_fail_on_bad_lines(spark):
     assert "unparsable word event line 2" in str(err.value)
     with pytest.raises(ValueError):
         parsing.decode_word_events(feed, on_error="ignore")
+
+
+def test_periodic_snapshots_cumulate_per_day(spark):
+    rows = [(1741000000000 + s * 1000, p, q) for s, p, q in
+            [(0, 1, 2), (3, 1, 1), (12, 2, 5), (12, 1, 1), (25, 2, 0), (90000, 1, 7)]]
+    df = (spark.createDataFrame(rows, "ms bigint, merchandise_id bigint, quantity bigint")
+          .withColumn("ts", F.timestamp_millis("ms")).withColumn("day_start", utc8_day_start("ts")))
+    got = aggregates.periodic_snapshots(df, ["day_start", "merchandise_id"], "ts", 10,
+                                        {"quantity": F.col("quantity"), "rows": F.lit(1)})
+    got = sorted((r.merchandise_id, r.t, r.quantity, r.rows) for r in
+                 got.select("merchandise_id", F.unix_millis("tick_end").alias("t"), "quantity", "rows").collect())
+    base = 1741000000000
+    tick = lambda s: (base + s * 1000) - (base + s * 1000) % 10000 + 10000
+    assert got == sorted([(1, tick(0), 3, 2), (1, tick(12), 4, 3), (2, tick(12), 5, 1), (2, tick(25), 5, 2),
+                          (1, tick(90000), 7, 1)])

@@ -9,10 +9,10 @@ every task before it reaches one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import MICROS_PER_HOUR, tumble_start, utc8_day_start
+from tidemark.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, tumble_end, tumble_start, utc8_day_start
 
 
 def _gmv(price: str = "price", quantity: str = "quantity") -> Column:
@@ -118,6 +118,21 @@ def windowed_word_count(tokens: DataFrame, ts: str = "arrival_ts", size_seconds:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def periodic_snapshots(df: DataFrame, keys: list[str], ts: str, every_seconds: int,
+                       values: dict[str, Column]) -> DataFrame:
+    """Cumulative sums per key reported at the end of every tick in which the key had rows.
+
+    ``values`` maps output names to the columns to sum. Rows are summed per
+    (key, tick) first (pre-aggregated before the shuffle), then cumulated over
+    each key's ticks. Include a day column in ``keys`` so the values restart
+    each day and a key's window holds at most one row per tick of the day.
+    """
+    tick = tumble_end(ts, every_seconds * MICROS_PER_SECOND).alias("tick_end")
+    per_tick = df.groupBy(*keys, tick).agg(*[F.sum(col).alias(name) for name, col in values.items()])
+    w = Window.partitionBy(*keys).orderBy("tick_end").rowsBetween(Window.unboundedPreceding, 0)
+    return per_tick.select(*keys, "tick_end", *[F.sum(name).over(w).cast("bigint").alias(name) for name in values])
+
+
 def count_rows(df: DataFrame, name: str = "num-lines") -> tuple[DataFrame, Observation]:
     """Passes ``df`` through and counts its rows in the same pass.
 
