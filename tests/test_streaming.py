@@ -196,3 +196,20 @@ def test_late_data_monitor_resumes_with_its_watermark(spark, scratch):
     got = runner.read_batches(spark, f"{scratch}/out/classified").select("line_id", "watermark_ms", "status")
     want = lateness.classify_lateness(parsing.parse_keyed_times(feed)).select("line_id", "watermark_ms", "status")
     assert sorted_rows(got.collect()) == sorted_rows(want.collect())
+
+
+def test_wall_clock_dashboard_counts_every_line_on_processing_days(spark, scratch):
+    feed = sample(spark, "suborder_feed")
+    stage(feed, f"{scratch}/src", 1)
+    queries = dashboard.start_wall_clock_dashboard(chunk_stream(spark, feed, f"{scratch}/src"),
+                                                   f"{scratch}/out", f"{scratch}/cp")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    kpis = dashboard.final_site_kpis(spark, f"{scratch}/out/kpis")
+    total = kpis.agg(F.sum("sub_order_count")).first()[0]
+    assert total == parsing.parse_sub_orders(feed).count()
+    assert dashboard.final_leaderboard(spark, f"{scratch}/out/leaderboard").count() >= 1

@@ -57,9 +57,9 @@ def open_days_only(state: DataFrame, updated: DataFrame) -> DataFrame:
     return state.filter(F.col("day_start") >= cutoff)
 
 
-def unique_lines(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drops landed copies of a line (same ``line_id`` and arrival time) from a stream."""
-    return feed.withWatermark("arrival_ts", delay).dropDuplicates(["line_id", "arrival_ts"])
+def unique_lines(feed: DataFrame, delay: str = DEDUPE_DELAY, ts: str = "arrival_ts") -> DataFrame:
+    """Drops landed copies of a line (same ``line_id`` and time) from a stream, watermarked on ``ts``."""
+    return feed.withWatermark(ts, delay).dropDuplicates(["line_id", ts])
 
 
 _BUCKET_SCHEMA = T.StructType([
@@ -81,10 +81,10 @@ def arrival_day(ts: str = "arrival_ts"):
     return F.window(ts, "1 day", "1 day", "16 hours")
 
 
-def site_kpi_buckets(sub_orders: DataFrame, order_buckets: int) -> DataFrame:
-    """Running KPIs per (arrival day, site, order bucket), as a streaming aggregation."""
+def site_kpi_buckets(sub_orders: DataFrame, order_buckets: int, ts: str = "arrival_ts") -> DataFrame:
+    """Running KPIs per (UTC+8 day of ``ts``, site, order bucket), as a streaming aggregation."""
     bucket = F.pmod(F.xxhash64("order_id"), F.lit(order_buckets)).alias("order_bucket")
-    return (sub_orders.groupBy(arrival_day().alias("_day"), "site_id", bucket)
+    return (sub_orders.groupBy(arrival_day(ts).alias("_day"), "site_id", bucket)
             .agg(F.size(F.collect_set("order_id")).cast("bigint").alias("order_count"),
                  F.count(F.lit(1)).alias("sub_order_count"),
                  F.sum("quantity").cast("bigint").alias("quantity"),
@@ -107,17 +107,17 @@ def merge_buckets(buckets: DataFrame) -> DataFrame:
 
 
 def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, order_buckets: int = 16,
-                    trigger: dict | None = None):
+                    trigger: dict | None = None, ts: str = "arrival_ts"):
     """Starts the site-KPI query and its quarantine query over a sub-order feed stream.
 
     Writes ``<out>/updates`` (one row per touched site-day and batch),
     ``<out>/buckets`` (the sink's versioned bucket state) and
     ``<out>/quarantine`` (rejected lines with their raw text).
     """
-    lines = unique_lines(feed)
+    lines = unique_lines(feed, ts=ts)
     classified = parsing.classify_sub_orders(lines)
     rejects = classified.filter(~F.col("_ok")).select("line_id", "arrival_ts", "value")
-    good = classified.filter("_ok").select(*parsing.SUB_ORDER_COLUMNS)
+    good = classified.filter("_ok").select(*parsing.SUB_ORDER_COLUMNS, *([ts] if ts not in parsing.SUB_ORDER_COLUMNS else []))
     spark = feed.sparkSession
 
     def publish(updated: DataFrame, batch_id: int) -> None:
@@ -132,7 +132,7 @@ def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, order_buckets: i
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         runner.write_batch(batch, f"{out}/quarantine", batch_id)
 
-    kpis = runner.start_batches(site_kpi_buckets(good, order_buckets), publish, f"{checkpoint}/kpis",
+    kpis = runner.start_batches(site_kpi_buckets(good, order_buckets, ts), publish, f"{checkpoint}/kpis",
                                 trigger, output_mode="update")
     rejected = runner.start_batches(rejects, quarantine, f"{checkpoint}/quarantine", trigger)
     return kpis, rejected
@@ -149,10 +149,11 @@ _PRODUCT_SCHEMA = T.StructType([
 ])
 
 
-def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, trigger: dict | None = None):
+def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, trigger: dict | None = None,
+                      ts: str = "arrival_ts"):
     """Starts the top-N products query; writes ``<out>/reports`` and the versioned ``<out>/totals``."""
-    good = parsing.classify_sub_orders(unique_lines(feed)).filter("_ok")
-    totals = (good.groupBy(arrival_day().alias("_day"), "merchandise_id")
+    good = parsing.classify_sub_orders(unique_lines(feed, ts=ts)).filter("_ok")
+    totals = (good.groupBy(arrival_day(ts).alias("_day"), "merchandise_id")
               .agg(F.sum("quantity").cast("bigint").alias("quantity"))
               .select(F.col("_day.start").alias("day_start"), "merchandise_id", "quantity"))
     spark = feed.sparkSession
@@ -199,6 +200,23 @@ def sales_dashboard_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     return final_leaderboard(spark, f"{run}/out")
 
 
+def start_wall_clock_dashboard(feed: DataFrame, out: str, checkpoint: str, kpi_every: str = "1 second",
+                               leaderboard_every: str = "10 seconds", n: int = 2):
+    """The dashboard on the machine clock: each line falls in the UTC+8 day of the time it is processed.
+
+    Every micro-batch stamps its rows with its own processing time
+    (``current_timestamp()`` in a stream), so days are processing-time
+    windows; site KPIs refresh every ``kpi_every`` and the top products every
+    ``leaderboard_every``. Returns the started queries; they run until stopped.
+    """
+    stamped = feed.withColumn("processed_ts", F.current_timestamp())
+    kpis = start_site_kpis(stamped, f"{out}/kpis", f"{checkpoint}/kpis", trigger={"processingTime": kpi_every},
+                           ts="processed_ts")
+    top = start_leaderboard(stamped, f"{out}/leaderboard", f"{checkpoint}/leaderboard", n,
+                            trigger={"processingTime": leaderboard_every}, ts="processed_ts")
+    return (*kpis, top)
+
+
 def sales_dashboard_wall_clock(spark: SparkSession, base: str) -> DataFrame:
     """The dashboard's KPIs windowed by the machine clock at processing time.
 
