@@ -457,3 +457,30 @@ def test_periodic_snapshots_cumulate_per_day(spark):
     tick = lambda s: (base + s * 1000) - (base + s * 1000) % 10000 + 10000
     assert got == sorted([(1, tick(0), 3, 2), (1, tick(12), 4, 3), (2, tick(12), 5, 1), (2, tick(25), 5, 2),
                           (1, tick(90000), 7, 1)])
+
+
+@pytest.mark.parametrize("broadcast_up_to", [0, 1000])
+def test_poll_tagging_with_and_without_broadcast(spark, broadcast_up_to):
+    import datetime
+    polls = spark.createDataFrame([(datetime.datetime(2025, 3, 3, h),) for h in (1, 2, 2, 7)], "snapshot_ts timestamp")
+    events = spark.createDataFrame([(i, datetime.datetime(2025, 3, 3, 0, 0) + datetime.timedelta(minutes=m))
+                                    for i, m in enumerate([30, 60, 61, 150, 419, 420, 1000])],
+                                   "line_id int, arrival_ts timestamp")
+    got = {r.line_id: r._poll.hour for r in
+           joins.tag_latest_poll(events, polls, "arrival_ts", broadcast_polls_up_to=broadcast_up_to).collect()}
+    assert got == {1: 1, 2: 1, 3: 2, 4: 2, 5: 7, 6: 7}
+
+
+def test_document_export_and_folder_tables(spark, tmp_path):
+    from tidemark.sources.documents import read_documents
+    from tidemark.sources.tables import read_table, stream_table
+    # Made-up documents for the test.
+    (tmp_path / "docs.jsonl").write_text('{"_id":1,"n":"a"}\n{"_id":2,"n":"b"}\n', encoding="utf-8")
+    assert sorted(r.body for r in read_documents(spark, str(tmp_path / "docs.jsonl")).collect()) == \
+        ['{"_id":1,"n":"a"}', '{"_id":2,"n":"b"}']
+    spark.range(5).withColumnRenamed("id", "line_id").write.parquet(str(tmp_path / "landed" / "feed.parquet"))
+    assert read_table(spark, str(tmp_path / "landed"), "feed").count() == 5
+    q = (stream_table(spark, str(tmp_path / "landed"), "feed").writeStream.format("memory").queryName("folder_feed")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.sql("SELECT count(*) AS n FROM folder_feed").first().n == 5
