@@ -213,3 +213,19 @@ def test_wall_clock_dashboard_counts_every_line_on_processing_days(spark, scratc
     total = kpis.agg(F.sum("sub_order_count")).first()[0]
     assert total == parsing.parse_sub_orders(feed).count()
     assert dashboard.final_leaderboard(spark, f"{scratch}/out/leaderboard").count() >= 1
+
+
+def test_product_refresh_stream_keeps_last_listing(spark, scratch):
+    from tidemark.operators import joins
+    snaps = sample(spark, "merchandise_snapshots")
+    polls = sorted(r.snapshot_ts for r in snaps.select("snapshot_ts").distinct().collect())
+    for i, t in enumerate(polls):
+        snaps.filter(F.col("snapshot_ts") == F.lit(t)).coalesce(1).write.parquet(f"{scratch}/polls/chunk={i:04d}")
+    stream = spark.readStream.schema(snaps.schema).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/polls/chunk=*")
+    runner.run_available(jobs.start_product_refresh(stream.select(*jobs.PRODUCT_TABLE_SCHEMA.fieldNames()),
+                                                    f"{scratch}/products", f"{scratch}/cp"))
+    stored = runner.latest_per_key(runner.read_batches(spark, f"{scratch}/products").filter(
+        F.col(runner.BATCH) == len(polls) - 1), ["merchandise_id"])
+    want = joins.last_row_per_key(snaps, "merchandise_id", "snapshot_ts",
+                                  ["merchandise_name", "merchandise_type", "snapshot_ts"])
+    assert sorted_rows(stored.select(*want.columns).collect()) == sorted_rows(want.collect())
