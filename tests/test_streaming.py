@@ -229,3 +229,15 @@ def test_product_refresh_stream_keeps_last_listing(spark, scratch):
     want = joins.last_row_per_key(snaps, "merchandise_id", "snapshot_ts",
                                   ["merchandise_name", "merchandise_type", "snapshot_ts"])
     assert sorted_rows(stored.select(*want.columns).collect()) == sorted_rows(want.collect())
+
+
+def test_failed_poll_keeps_the_stored_products(spark, scratch):
+    t1, t2 = datetime.datetime(2025, 3, 3, 0, 0), datetime.datetime(2025, 3, 3, 1, 0)
+    first = spark.createDataFrame([(1, "a", "x", t1), (2, "b", "y", t1)], jobs.PRODUCT_TABLE_SCHEMA)
+    assert jobs.refresh_or_keep(spark, f"{scratch}/products", 0, first)
+    # A poll whose reading fails, simulated for the test.
+    broken = spark.createDataFrame([(3, "c", "z", t2)], jobs.PRODUCT_TABLE_SCHEMA).withColumn(
+        "merchandise_name", F.raise_error(F.lit("poll could not be read")).cast("string"))
+    assert not jobs.refresh_or_keep(spark, f"{scratch}/products", 1, broken)
+    kept = spark.read.parquet(runner.batch_path(f"{scratch}/products", 1))
+    assert sorted((r.merchandise_id, r.merchandise_name) for r in kept.collect()) == [(1, "a"), (2, "b")]

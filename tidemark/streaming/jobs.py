@@ -209,22 +209,26 @@ def refresh_products(stored: DataFrame, poll: DataFrame) -> DataFrame:
     return runner.upsert(stored, latest.select(*stored.columns), ["merchandise_id"])
 
 
-def start_product_refresh(polls: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
-    """Keeps a stored product table refreshed from a stream of polls by upsert.
+def refresh_or_keep(spark: SparkSession, table: str, batch_id: int, poll: DataFrame) -> bool:
+    """Stores version ``batch_id`` of the product table: refreshed by ``poll``, or unchanged if it fails.
 
-    A batch whose poll cannot be read or merged keeps the stored table as it
-    was (the previous version is carried forward) and the job goes on.
+    Returns whether the poll was merged. A poll that cannot be read or merged
+    leaves the previous version in place as the new one, so the job goes on.
     """
-    spark = polls.sparkSession
+    stored = runner.previous_state(spark, table, batch_id, PRODUCT_TABLE_SCHEMA)
+    try:
+        runner.write_batch(refresh_products(stored, poll), table, batch_id)
+        return True
+    except Exception:
+        runner.write_batch(stored, table, batch_id)
+        return False
 
-    def merge(poll: DataFrame, batch_id: int) -> None:
-        stored = runner.previous_state(spark, table, batch_id, PRODUCT_TABLE_SCHEMA)
-        try:
-            runner.write_batch(refresh_products(stored, poll), table, batch_id)
-        except Exception:
-            runner.write_batch(stored, table, batch_id)
 
-    return runner.start_batches(polls, merge, checkpoint, trigger)
+def start_product_refresh(polls: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+    """Keeps a stored product table refreshed from a stream of polls by upsert (see ``refresh_or_keep``)."""
+    spark = polls.sparkSession
+    return runner.start_batches(polls, lambda poll, batch_id: refresh_or_keep(spark, table, batch_id, poll),
+                                checkpoint, trigger)
 
 
 # Word-count alerts.
