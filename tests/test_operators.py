@@ -484,3 +484,23 @@ def test_document_export_and_folder_tables(spark, tmp_path):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.sql("SELECT count(*) AS n FROM folder_feed").first().n == 5
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+def test_time_functions_ignore_the_session_zone(spark, zone):
+    from tidemark.functions.time import tumble_start, utc8_date
+    df = spark.createDataFrame([(1704067201999,), (1572969599999,), (1572969600000,)], "ms bigint")
+    cols = [format_millis("ms").alias("u"), format_millis("ms", 8).alias("c"),
+            F.unix_millis(utc8_day_start(F.timestamp_millis("ms"))).alias("d"),
+            utc8_date(F.timestamp_millis("ms")).cast("string").alias("day"),
+            F.unix_millis(tumble_start(F.timestamp_millis("ms"), 120_000_000)).alias("w")]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    baseline = [tuple(r) for r in df.select(*cols).collect()]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        shifted = [tuple(r) for r in df.select(*cols).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == baseline
+    assert baseline[0][:2] == ("2024-01-01 00:00:01", "2024-01-01 08:00:01")
+    assert [r[3] for r in baseline[1:]] == ["2019-11-05", "2019-11-06"]
