@@ -20,7 +20,7 @@ from tidemark.session import ship_package
 
 DIMENSIONS = 512
 #: Symbols: 0 for anything but a letter, 1 to 26 for a to z, the rest share the other letters.
-SYMBOLS = 40
+SYMBOLS = 32
 #: Labelled texts that the prototypes are fitted on, about; all of them if there are fewer.
 FIT_ROWS = 20_000
 UNKNOWN = "und"
@@ -39,7 +39,7 @@ def _symbol_table() -> np.ndarray:
 @lru_cache(maxsize=1)
 def _trigram_vectors() -> np.ndarray:
     """The bound vector of each trigram, by its code."""
-    letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
+    letters = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (SYMBOLS, DIMENSIONS))
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
     bound = first[:, None, None, :] * second[None, :, None, :] * letters[None, None, :, :]
     return bound.reshape(SYMBOLS ** 3, DIMENSIONS)
@@ -59,7 +59,7 @@ def profile(text: str | None) -> np.ndarray | None:
     s = np.concatenate(([0], symbols[keep], [0])).astype(np.int64)
     counts = np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=SYMBOLS ** 3)
     present = np.flatnonzero(counts)
-    bundle = counts[present].astype(np.float32) @ _trigram_vectors()[present].astype(np.float32)
+    bundle = counts[present].astype(np.float32) @ _trigram_vectors()[present]
     return bundle / max(float(np.linalg.norm(bundle)), 1e-9)
 
 

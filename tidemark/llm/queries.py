@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import html_text, language, repetition
+from tidemark.llm import html_text, language, mixing, repetition, ring_shards
 from tidemark.sources.tables import read_table
 
 
@@ -25,3 +25,15 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def document_repetition(spark: SparkSession, base: str) -> DataFrame:
     """Repetition figures of every document and whether it is kept."""
     return repetition.repetition_rules(read_table(spark, base, "documents"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Eight shards of all documents with row counts at most one apart."""
+    placed = ring_shards.shard_documents(read_table(spark, base, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document."""
+    return mixing.mix_sources(read_table(spark, base, "documents"))
