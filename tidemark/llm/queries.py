@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import html_text, language, mixing, repetition, ring_shards
+from tidemark.llm import html_text, language, mixing, repetition, ring_shards, simhash
 from tidemark.sources.tables import read_table
 
 
@@ -37,3 +37,9 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words a mix of all sources takes from every document."""
     return mixing.mix_sources(read_table(spark, base, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate groups of all documents: three-word shingles, two differing bits."""
+    found = simhash.near_duplicates(read_table(spark, base, "documents"), shingle=3, radius=2)
+    return found.select("doc_id", "fingerprint", "component_id")
