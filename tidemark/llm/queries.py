@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import html_text, language, mixing, repetition, ring_shards, simhash
+from tidemark.llm import html_text, language, mixing, repeated_text, repetition, ring_shards, simhash
 from tidemark.sources.tables import read_table
 
 
@@ -43,3 +43,10 @@ def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, two differing bits."""
     found = simhash.near_duplicates(read_table(spark, base, "documents"), shingle=3, radius=2)
     return found.select("doc_id", "fingerprint", "component_id")
+
+
+def document_repeated_text(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that came before."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    cut = repeated_text.remove_repeats(docs)
+    return cut.select("doc_id", *[f"repeats.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
