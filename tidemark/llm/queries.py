@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import html_text, language, mixing, repeated_text, repetition, ring_shards, simhash
+from tidemark.llm import (
+    html_text, language, likelihood, mixing, pieces, repeated_text, repetition, ring_shards, simhash)
 from tidemark.sources.tables import read_table
 
 
@@ -50,3 +53,18 @@ def document_repeated_text(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     cut = repeated_text.remove_repeats(docs)
     return cut.select("doc_id", *[f"repeats.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
+
+
+def document_pieces(spark: SparkSession, base: str, model_file: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document; the model file defaults to one in ``TOKENIZER_DIR``."""
+    return pieces.encode_documents(read_table(spark, base, "documents"), model_file or default_piece_model())
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """The pseudo-likelihood of every document under a model trained on all of them."""
+    docs = read_table(spark, base, "documents")
+    return likelihood.score_documents(docs, likelihood.train(docs))
+
+
+def default_piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -11,7 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tidemark.llm.text_bytes import as_bytes, code_points, covered, span_sums, word_hashes, word_spans
 from tidemark.session import ship_package
@@ -96,3 +98,12 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     schema = SCHEMA.format(id=f"`{id_col}`", id_type=docs.schema[id_col].dataType.simpleString())
     names = [id_col, *(part.split()[0] for part in schema.split(", ")[1:])]
     return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInPandas(run, schema)
+
+
+def keeps(text: Column) -> Column:
+    """Whether the rules keep a text, for use in a filter."""
+    @F.pandas_udf(BooleanType())
+    def verdict(texts: pd.Series) -> pd.Series:
+        return pd.Series([measure(t)[-1] for t in texts], dtype=bool)
+
+    return verdict(text)
