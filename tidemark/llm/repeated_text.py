@@ -260,17 +260,24 @@ def _with_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["digit", "doc", "tag", "start", "end", "bytes"])
 
 
-def repeated_spans(texts: DataFrame, max_runs: int = MAX_RUNS) -> DataFrame:
-    """(doc, tag, spans) of the repeated bytes for a table of (doc, tag, text)."""
-    runs = texts.mapInPandas(_first_digits, "digit long, run long, doc long, tag int, start long, end long, open boolean")
+def repeated_spans(keyed: DataFrame, text_col: str, max_runs: int = MAX_RUNS) -> DataFrame:
+    """(_of_doc, _of_tag, _spans) of the repeated bytes for rows keyed by (_doc, _tag)."""
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")
+    runs = keyed.select(F.col("_doc").alias("doc"), F.col("_tag").alias("tag"), text).mapInPandas(
+        _first_digits, "digit long, run long, doc long, tag int, start long, end long, open boolean")
     decided = runs.repartition("digit").sortWithinPartitions("digit", "run", "doc", "tag", "start").mapInPandas(
         partial(_second_digits, max_runs=max_runs), "digit long, doc long, tag int, start long, end long, kind int")
-    grouped = decided.groupBy("doc", "tag").agg(F.collect_list(F.struct("digit", "start", "end", "kind")).alias("runs"))
-    single = grouped.join(texts, ["doc", "tag"]).select("doc", "tag", "text", "runs").mapInPandas(
+    grouped = decided.groupBy(F.col("doc").alias("_of_doc"), F.col("tag").alias("_of_tag")).agg(
+        F.collect_list(F.struct("digit", "start", "end", "kind")).alias("_runs"))
+    # Reading every column here makes Spark reuse this shuffle of the texts for the join in remove_repeats.
+    nulls = sum((F.col(f"`{c}`").isNull().cast("int") for c in keyed.columns), F.lit(0)).alias("nulls")
+    joined = grouped.join(keyed, (F.col("_of_doc") == F.col("_doc")) & (F.col("_of_tag") == F.col("_tag")))
+    single = joined.select(F.col("_doc").alias("doc"), F.col("_tag").alias("tag"), text, F.col("_runs").alias("runs"), nulls).mapInPandas(
         _with_bytes, "digit long, doc long, tag int, start long, end long, bytes binary")
     spans = single.repartition("digit").sortWithinPartitions("digit", "doc", "tag", "start").mapInPandas(
         _last_digits, "doc long, tag int, start long, end long")
-    return spans.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return spans.groupBy(F.col("doc").alias("_of_doc"), F.col("tag").alias("_of_tag")).agg(
+        F.collect_list(F.struct("start", "end")).alias("_spans"))
 
 
 def cut_spans(text: str | None, spans: list | None) -> tuple[int, int, int, str, str]:
@@ -291,7 +298,7 @@ def cut_spans(text: str | None, spans: list | None) -> tuple[int, int, int, str,
 def _identity(id_col: Column, text: Column) -> tuple[Column, Column]:
     """A number that orders documents, and a tag that tells apart rows with the same id."""
     anonymous = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text), 2)
-    return F.coalesce(id_col.cast("long"), anonymous), F.pmod(F.hash(text), F.lit(1 << 15)).cast("int")
+    return F.coalesce(id_col.cast("long"), anonymous), F.hash(text).bitwiseAND(F.lit((1 << 15) - 1))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -306,16 +313,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     several times is no repeat of itself, so its copies are treated alike.
     """
     ship_package(docs.sparkSession)
-    text = F.coalesce(docs[text_col], F.lit(""))
-    doc, tag = _identity(docs[id_col], text)
-    texts = docs.select(doc.alias("doc"), tag.alias("tag"), text.alias("text"))
-    spans = repeated_spans(texts, max_runs).select(F.col("doc").alias("_doc"), F.col("tag").alias("_tag"), "spans")
+    doc, tag = _identity(docs[id_col], F.coalesce(docs[text_col], F.lit("")))
+    keyed = docs.select(doc.alias("_doc"), tag.alias("_tag"), *[docs[c] for c in docs.columns])
+    spans = repeated_spans(keyed, text_col, max_runs)
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([cut_spans(t, s) for t, s in zip(texts, spans)],
                             columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
-    keyed = docs.select(doc.alias("_d"), tag.alias("_t"), *[docs[c] for c in docs.columns])
-    joined = keyed.join(spans, (keyed["_d"] == spans["_doc"]) & (keyed["_t"] == spans["_tag"]), "left")
-    return joined.select(*[keyed[c] for c in docs.columns], cut(keyed[text_col], "spans").alias("repeats"))
+    joined = keyed.join(spans, (F.col("_doc") == F.col("_of_doc")) & (F.col("_tag") == F.col("_of_tag")), "left")
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], cut(F.col(f"`{text_col}`"), "_spans").alias("repeats"))
