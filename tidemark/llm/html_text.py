@@ -170,6 +170,16 @@ def _article(blocks: list[tuple[_Node, str]]) -> list[str]:
     return kept
 
 
+def _complete(html: str) -> str:
+    """The page without a comment or tag that breaks off at its end."""
+    comment = html.rfind("<!--")
+    if comment >= 0 and html.find("-->", comment) < 0:
+        html = html[:comment]
+    tag = html.rfind("<")
+    broken = tag >= 0 and html.find(">", tag) < 0 and (html[tag + 1:tag + 2].isalpha() or html[tag + 1:tag + 2] in ("/", "!"))
+    return html[:tag] if broken else html
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: blocks in page order, joined by an empty line.
 
@@ -179,6 +189,7 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
+    html = _complete(html)
     for by_name in (True, False):
         page = _Page(by_name)
         page.feed(html)

@@ -36,7 +36,7 @@ RATE = 0.003
 BLOCK = 1 << 20
 
 SHAPES = {"embed": (TOKENS, WIDTH), "inner": (2 * SIDE * WIDTH, HIDDEN), "bend": (HIDDEN,),
-          "group": (HIDDEN, GROUP), "place": (HIDDEN, GROUP), "group_bias": (GROUP,), "place_bias": (GROUP, GROUP)}
+          "out": (HIDDEN, 2 * GROUP), "group_bias": (GROUP,), "place_bias": (GROUP, GROUP)}
 
 
 def _blocks(texts: list[str | None]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
@@ -92,7 +92,7 @@ class Model:
         """Predicts every token by its frequency alone."""
         rng = np.random.default_rng(5)
         w = {k: (rng.standard_normal(s) / np.sqrt(s[0] if k != "embed" else 4)).astype(np.float32) for k, s in SHAPES.items()}
-        w["bend"][:] = w["group"][:] = w["place"][:] = 0
+        w["bend"][:] = w["out"][:] = 0
         n = np.full(TOKENS, 1.0)
         n[:len(counts)] += counts
         n[OWN_TOKENS:OUTSIDE] += others / BUCKETS
@@ -115,31 +115,31 @@ class Model:
         hidden = np.tanh(seen @ w["inner"] + w["bend"])
         group, place = token // GROUP, token % GROUP
         rows = np.arange(len(token))
-        logs = []
-        for logits in (hidden @ w["group"] + w["group_bias"], hidden @ w["place"] + w["place_bias"][group]):
-            logits -= logits.max(axis=1, keepdims=True)
-            logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-            logs.append(logits)
-        return logs[0][rows, group] + logs[1][rows, place], seen, hidden, *logs
+        # The first half of the outputs tells the token's group, the second half its place in that group.
+        logs = (hidden @ w["out"]).reshape(-1, 2, GROUP)
+        logs[:, 0] += w["group_bias"]
+        logs[:, 1] += w["place_bias"][group]
+        logs -= np.log(np.exp(logs).sum(axis=2, keepdims=True))
+        return logs[rows, 0, group] + logs[rows, 1, place], seen, hidden, logs
 
     def gradients(self, around: np.ndarray, token: np.ndarray) -> dict[str, np.ndarray]:
         w, rows = self.weights, np.arange(len(token))
-        _, seen, hidden, log_group, log_place = self.forward(around, token)
+        _, seen, hidden, logs = self.forward(around, token)
         group, place = token // GROUP, token % GROUP
-        d_group, d_place = np.exp(log_group), np.exp(log_place)
-        d_group[rows, group] -= 1
-        d_place[rows, place] -= 1
-        d_hidden = (d_group @ w["group"].T + d_place @ w["place"].T) * (1 - hidden ** 2)
+        wrong = np.exp(logs)
+        wrong[rows, 0, group] -= 1
+        wrong[rows, 1, place] -= 1
+        d_out = wrong.reshape(-1, 2 * GROUP)
+        d_hidden = (d_out @ w["out"].T) * (1 - hidden ** 2)
         d_seen = (d_hidden @ w["inner"].T).reshape(-1, WIDTH)
         flat = around.ravel()
         order = np.argsort(flat, kind="stable")
         heads = np.flatnonzero(np.diff(flat[order], prepend=-1))
         embed = np.zeros_like(w["embed"])
         embed[flat[order][heads]] = np.add.reduceat(d_seen[order], heads, axis=0)
-        place_bias = np.zeros_like(w["place_bias"])
-        np.add.at(place_bias, group, d_place)
-        return {"embed": embed, "inner": seen.T @ d_hidden, "bend": d_hidden.sum(0), "group": hidden.T @ d_group,
-                "place": hidden.T @ d_place, "group_bias": d_group.sum(0), "place_bias": place_bias}
+        place_bias = (group == np.arange(GROUP)[:, None]).astype(np.float32) @ wrong[:, 1]
+        return {"embed": embed, "inner": seen.T @ d_hidden, "bend": d_hidden.sum(0), "out": hidden.T @ d_out,
+                "group_bias": wrong[:, 0].sum(0), "place_bias": place_bias}
 
 
 def _windows(token: np.ndarray, owner: np.ndarray) -> np.ndarray:
