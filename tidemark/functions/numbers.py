@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+DIGITS_TEXT = r"\A[0-9]+\z"
 
 
 def strict_int(text, bits: int = 64, pattern: str = INTEGER_TEXT) -> Column:

@@ -56,7 +56,7 @@ def utc8_date(ts) -> Column:
 def millis_to_ts(ms) -> Column:
     """Epoch milliseconds to a timestamp; null when out of the timestamp range."""
     c = _col(ms)
-    return F.when(F.abs(c) <= F.lit(_MAX_MILLIS), F.timestamp_millis(c))
+    return F.when(c.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(c))
 
 
 def window_start_millis(ms, width_ms: int) -> Column:

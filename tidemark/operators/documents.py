@@ -10,6 +10,7 @@ stays a small helper, and Spark partitions the collection across tasks.
 from __future__ import annotations
 
 import json
+import math
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,18 +23,27 @@ SCORE_ENTRIES = T.ArrayType(T.StructType([
     T.StructField("key", T.StringType()), T.StructField("value", T.DoubleType())]))
 
 
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _as_object(body):
     if body is None:
         return None
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_constant=_not_json)
     except (ValueError, RecursionError):
         return None
     return doc if isinstance(doc, dict) else None
 
 
+def _text(value: str) -> str:
+    """The text with each half of a broken surrogate pair as a question mark."""
+    return value.encode("utf-8", "replace").decode("utf-8")
+
+
 def _dump(value) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return _text(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
 
 @F.pandas_udf(T.BooleanType())
@@ -49,7 +59,7 @@ def json_fields(bodies: pd.Series) -> pd.Series:
         doc = _as_object(body)
         if doc is None:
             return None
-        return [{"field": k, "value_json": _dump(v)} for k, v in doc.items()]
+        return [{"field": _text(k), "value_json": _dump(v)} for k, v in doc.items()]
     return bodies.map(fields)
 
 
@@ -82,7 +92,10 @@ def json_upsert_fields(body, **fields) -> Column:
 def _score(value):
     if isinstance(value, bool) or not isinstance(value, (int, float)):
         return None
-    return float(value)
+    try:
+        return float(value)
+    except OverflowError:
+        return math.inf if value > 0 else -math.inf
 
 
 @F.pandas_udf(SCORE_ENTRIES)
@@ -100,6 +113,6 @@ def sorted_scores(bodies: pd.Series) -> pd.Series:
         if not isinstance(scores, dict) or not scores:
             return None
         pairs = [(k, _score(v)) for k, v in scores.items()]
-        pairs.sort(key=lambda kv: (kv[1] is None, -(kv[1] or 0.0), kv[0].encode("utf-8")))
-        return [{"key": k, "value": v} for k, v in pairs]
+        pairs.sort(key=lambda kv: (kv[1] is None, -(kv[1] or 0.0), _text(kv[0]).encode("utf-8")))
+        return [{"key": _text(k), "value": v} for k, v in pairs]
     return bodies.map(entries)

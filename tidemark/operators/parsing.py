@@ -17,8 +17,8 @@ from tidemark.functions.json import looks_like_object
 from tidemark.functions.numbers import DIGITS_TEXT, strict_int
 from tidemark.functions.time import millis_to_ts
 
-_CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_END = "_end"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Sub-order wire keys and their column names. Long-valued keys first, then the
 # two int-valued status flags, then the two text keys.
@@ -38,11 +38,18 @@ SUB_ORDER_COLUMNS = [
 ]
 
 
-def _raw_schema(keys: list[str]) -> T.StructType:
-    # Every field is read as text: numbers keep their literal form, so integer
-    # text and integer numbers can both be accepted and everything else rejected.
-    fields = [T.StructField(k, T.StringType()) for k in keys]
-    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
+def _json_object(value: str, keys: list[str]) -> tuple[Column, Column]:
+    """The given keys of a JSON object as text, and whether the whole value is one object.
+
+    Every field is read as text: numbers keep their literal form, so integer text
+    and integer numbers can both be accepted and everything else rejected. Spark's
+    parser ignores what follows a complete value, so the line is read as the first
+    of two array elements, and the second must be the one added here.
+    """
+    fields = T.StructType([T.StructField(k, T.StringType()) for k in [*keys, _END]])
+    pair = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(f',{{"{_END}":"1"}}]')), T.ArrayType(fields), _JSON_OPTIONS)
+    ok = looks_like_object(value) & (F.size(pair) == 2) & (F.get(pair, 1)[_END] == "1")
+    return F.get(pair, 0), F.coalesce(ok, F.lit(False))
 
 
 def _numeric_ok(text, bits: int):
@@ -58,9 +65,9 @@ def classify_sub_orders(feed: DataFrame, value: str = "value") -> DataFrame:
     case-sensitive.
     """
     keys = [k for k, _ in SUB_ORDER_LONG_KEYS + SUB_ORDER_INT_KEYS + SUB_ORDER_TEXT_KEYS] + [SUB_ORDER_TIME_KEY]
-    j = F.from_json(F.col(value), _raw_schema(keys), _JSON_OPTIONS)
-    df = feed.withColumn("_j", j)
-    ok = looks_like_object(value) & F.col(f"_j.{_CORRUPT}").isNull()
+    j, whole = _json_object(value, keys)
+    df = feed.withColumn("_j", j).withColumn("_whole", whole)
+    ok = F.col("_whole")
     for k, _ in SUB_ORDER_LONG_KEYS:
         ok = ok & _numeric_ok(F.col(f"_j.{k}"), 64)
     for k, _ in SUB_ORDER_INT_KEYS:
@@ -71,31 +78,18 @@ def classify_sub_orders(feed: DataFrame, value: str = "value") -> DataFrame:
     cols += [F.col(f"_j.{k}").alias(c) for k, c in SUB_ORDER_TEXT_KEYS]
     order_ms = F.coalesce(strict_int(F.col(f"_j.{SUB_ORDER_TIME_KEY}"), 64), F.lit(0).cast("bigint"))
     cols += [order_ms.alias("order_ms"), millis_to_ts(order_ms).alias("order_ts")]
-    return df.select("*", *cols, F.coalesce(ok, F.lit(False)).alias("_ok")).drop("_j")
-
-
-def _under_parallel(df: DataFrame) -> bool:
-    """True for a batch input read in fewer partitions than the session runs tasks at once."""
-    if df.isStreaming:
-        return False
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    return df.select("*", *cols, F.coalesce(ok, F.lit(False)).alias("_ok")).drop("_j", "_whole")
 
 
 def _remove_copies(feed: DataFrame, to_typed, dedupe: bool) -> DataFrame:
     """Applies ``to_typed`` once per delivered line.
 
-    Landed copies of a line share its ``line_id`` and are identical rows. On a
-    large input the lines are parsed where they are read and the copies are
-    dropped afterwards, so the shuffle carries only the typed columns a job
-    uses (Catalyst prunes the rest). An input read in fewer partitions than
-    the session's parallelism (one small file) is de-duplicated first, so the
-    same single shuffle also spreads the parsing over all tasks.
+    Landed copies of a line share its ``line_id`` and are identical rows. Lines are
+    parsed where they are read and the copies dropped afterwards, so the shuffle
+    carries only the typed columns a job uses (Catalyst prunes the rest).
     """
-    if not dedupe:
-        return to_typed(feed)
-    if _under_parallel(feed):
-        return to_typed(feed.dropDuplicates(["line_id"]))
-    return to_typed(feed).dropDuplicates(["line_id"])
+    typed = to_typed(feed)
+    return typed.dropDuplicates(["line_id"]) if dedupe else typed
 
 
 def _accepted(classified: DataFrame, on_error: str, what: str) -> DataFrame:
@@ -141,11 +135,12 @@ def classify_user_events(feed: DataFrame, value: str = "value") -> DataFrame:
     fields are kept exactly, case included; ``eventTime`` is never parsed.
     """
     keys = [k for k, _ in USER_EVENT_TEXT_KEYS] + [USER_EVENT_PRODUCT_KEY]
-    df = feed.withColumn("_j", F.from_json(F.col(value), _raw_schema(keys), _JSON_OPTIONS))
+    j, whole = _json_object(value, keys)
+    df = feed.withColumn("_j", j).withColumn("_whole", whole)
     product = strict_int(F.col(f"_j.{USER_EVENT_PRODUCT_KEY}"), 32)
-    ok = looks_like_object(value) & F.col(f"_j.{_CORRUPT}").isNull() & product.isNotNull()
+    ok = F.col("_whole") & product.isNotNull()
     cols = [F.col(f"_j.{k}").alias(c) for k, c in USER_EVENT_TEXT_KEYS] + [product.alias("product_id")]
-    return df.select("*", *cols, F.coalesce(ok, F.lit(False)).alias("_ok")).drop("_j")
+    return df.select("*", *cols, F.coalesce(ok, F.lit(False)).alias("_ok")).drop("_j", "_whole")
 
 
 def parse_user_events(feed: DataFrame, on_error: str = "drop") -> DataFrame:
