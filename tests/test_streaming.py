@@ -34,6 +34,12 @@ def stage(df, folder, chunks, first=0, last=None):
         part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/chunk={c:04d}")
 
 
+def stage_out_of_order(df, folder, chunks=5):
+    """Every chunk holds lines of the whole week, so most lines come days late."""
+    for c in range(chunks):
+        df.filter(F.pmod(F.xxhash64("line_id"), F.lit(chunks)) == c).coalesce(1).write.parquet(f"{folder}/chunk={c:04d}")
+
+
 def chunk_stream(spark, df, folder):
     return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", "1").parquet(f"{folder}/chunk=*")
 
@@ -47,7 +53,7 @@ def test_dashboard_streams_match_batch_over_many_batches(spark, scratch):
     feed = sample(spark, "suborder_feed")
     stage(feed, f"{scratch}/src", 5)
     stream = chunk_stream(spark, feed, f"{scratch}/src")
-    for q in dashboard.start_site_kpis(stream, f"{scratch}/out", f"{scratch}/cp", order_buckets=4):
+    for q in dashboard.start_site_kpis(stream, f"{scratch}/out", f"{scratch}/cp"):
         runner.run_available(q)
     runner.run_available(dashboard.start_leaderboard(stream, f"{scratch}/lb", f"{scratch}/cp_lb"))
     subs = parsing.parse_sub_orders(feed)
@@ -56,7 +62,7 @@ def test_dashboard_streams_match_batch_over_many_batches(spark, scratch):
     assert sorted_rows(got.select(*want.columns).collect()) == sorted_rows(want.collect())
     want_top = ranking.top_n_items(aggregates.item_daily_quantity(subs, ts="arrival_ts"), 2)
     assert sorted_rows(dashboard.final_leaderboard(spark, f"{scratch}/lb").collect()) == sorted_rows(want_top.collect())
-    quarantined = runner.read_batches(spark, f"{scratch}/out/quarantine").drop(runner.BATCH)
+    quarantined = spark.read.parquet(f"{scratch}/out/quarantine").select("line_id", "arrival_ts", "value")
     assert sorted_rows(quarantined.collect()) == sorted_rows(parsing.sub_order_rejects(feed).collect())
 
 
@@ -83,7 +89,7 @@ def test_ingest_lands_each_line_once(spark, scratch):
     for _ in range(2):
         runner.run_available(ingest.start_suborder_ingest(stream, f"{scratch}/t", f"{scratch}/q", f"{scratch}/cp"))
     landed = ingest.read_ingested(spark, f"{scratch}/t")
-    quarantined = runner.read_batches(spark, f"{scratch}/q")
+    quarantined = spark.read.parquet(f"{scratch}/q")
     distinct_ids = feed.select("line_id").distinct().count()
     assert landed.count() + quarantined.count() == distinct_ids
     assert landed.select("line_id").distinct().count() == landed.count()
@@ -123,12 +129,10 @@ def test_word_count_alerts_stream_equals_batch_reports(spark, scratch):
     stage(lines, f"{scratch}/src", 3)
     runner.run_available(jobs.start_word_count_alerts(chunk_stream(spark, lines, f"{scratch}/src"),
                                                       f"{scratch}/out", f"{scratch}/cp"))
-    streamed = runner.read_batches(spark, f"{scratch}/out/reports").select("window_start", "word", "n", "is_final")
-    closed_at_end = jobs.close_open_windows(spark, f"{scratch}/out")
     tokens = parsing.tokenize(lines, keep=["line_id", "arrival_ts"])
     want = milestone_reports(aggregates.windowed_word_count(tokens, "arrival_ts", 120))
-    assert streamed.filter("is_final").count() > 0
-    assert sorted_rows(streamed.unionByName(closed_at_end).collect()) == sorted_rows(want.collect())
+    assert runner.read_batches(spark, f"{scratch}/out/finals").count() > 0
+    assert sorted_rows(jobs.read_word_count_alerts(spark, f"{scratch}/out").collect()) == sorted_rows(want.collect())
 
 
 def test_product_refresh_only_adds_or_updates(spark):
@@ -154,7 +158,7 @@ def test_order_payment_stream_join_matches_batch_across_batches(spark, scratch):
     runner.run_available(jobs.start_order_payment_match(chunk_stream(spark, orders, f"{scratch}/o"),
                                                         chunk_stream(spark, payments, f"{scratch}/p"),
                                                         f"{scratch}/m", f"{scratch}/cp"))
-    got = runner.read_batches(spark, f"{scratch}/m").select("o_id", "order_time", "payment_time")
+    got = runner.read_batches(spark, f"{scratch}/m/matches").select("o_id", "order_time", "payment_time")
     want = match_orders_payments(parsing.parse_id_time_lines(orders), parsing.parse_id_time_lines(payments))
     assert sorted_rows(got.collect()) == sorted_rows(want.collect())
 
@@ -212,7 +216,7 @@ def test_wall_clock_dashboard_counts_every_line_on_processing_days(spark, scratc
     kpis = dashboard.final_site_kpis(spark, f"{scratch}/out/kpis")
     total = kpis.agg(F.sum("sub_order_count")).first()[0]
     assert total == parsing.parse_sub_orders(feed).count()
-    assert dashboard.final_leaderboard(spark, f"{scratch}/out/leaderboard").count() >= 1
+    assert dashboard.final_leaderboard(spark, f"{scratch}/out/leaderboard", ts="processed_ts").count() >= 1
 
 
 def test_product_refresh_stream_keeps_last_listing(spark, scratch):
@@ -241,3 +245,38 @@ def test_failed_poll_keeps_the_stored_products(spark, scratch):
     assert not jobs.refresh_or_keep(spark, f"{scratch}/products", 1, broken)
     kept = spark.read.parquet(runner.batch_path(f"{scratch}/products", 1))
     assert sorted((r.merchandise_id, r.merchandise_name) for r in kept.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_lines_that_come_days_late_count_in_full(spark, scratch):
+    feed = sample(spark, "suborder_feed")
+    feed = feed.unionByName(feed.limit(40).withColumn("feed_partition", F.lit(9)))  # copies made up for the test
+    stage_out_of_order(feed, f"{scratch}/src")
+    stream = chunk_stream(spark, feed, f"{scratch}/src")
+    for q in dashboard.start_site_kpis(stream, f"{scratch}/out", f"{scratch}/cp"):
+        runner.run_available(q)
+    runner.run_available(dashboard.start_leaderboard(stream, f"{scratch}/lb", f"{scratch}/cp_lb"))
+    runner.run_available(ingest.start_suborder_ingest(stream, f"{scratch}/t", f"{scratch}/q", f"{scratch}/cp_t"))
+    subs = parsing.parse_sub_orders(feed)
+    want = aggregates.site_daily_kpis(subs, ts="arrival_ts")
+    assert sorted_rows(dashboard.final_site_kpis(spark, f"{scratch}/out").select(*want.columns).collect()) == sorted_rows(want.collect())
+    want_top = ranking.top_n_items(aggregates.item_daily_quantity(subs, ts="arrival_ts"), 2)
+    assert sorted_rows(dashboard.final_leaderboard(spark, f"{scratch}/lb").collect()) == sorted_rows(want_top.collect())
+    assert sorted_rows(ingest.read_ingested(spark, f"{scratch}/t").drop("order_day").collect()) == sorted_rows(subs.collect())
+    assert sorted_rows(spark.read.parquet(f"{scratch}/q").select("line_id").collect()) == \
+        sorted_rows(parsing.sub_order_rejects(feed).select("line_id").collect())
+
+
+def test_late_orders_and_words_are_not_lost(spark, scratch):
+    from tidemark.plans.orders import match_orders_payments
+    orders, payments, lines = (sample(spark, t) for t in ("order_feed", "payment_feed", "text_lines"))
+    for df, name in ((orders, "o"), (payments, "p"), (lines, "l")):
+        stage_out_of_order(df, f"{scratch}/{name}", 4)
+    runner.run_available(jobs.start_order_payment_match(chunk_stream(spark, orders, f"{scratch}/o"),
+                                                        chunk_stream(spark, payments, f"{scratch}/p"), f"{scratch}/m", f"{scratch}/cp"))
+    got = runner.read_batches(spark, f"{scratch}/m/matches").select("o_id", "order_time", "payment_time")
+    want = match_orders_payments(parsing.parse_id_time_lines(orders), parsing.parse_id_time_lines(payments))
+    assert sorted_rows(got.collect()) == sorted_rows(want.collect())
+    runner.run_available(jobs.start_word_count_alerts(chunk_stream(spark, lines, f"{scratch}/l"), f"{scratch}/w", f"{scratch}/cp_w"))
+    tokens = parsing.tokenize(lines, keep=["line_id", "arrival_ts"])
+    reports = milestone_reports(aggregates.windowed_word_count(tokens, "arrival_ts", 120))
+    assert sorted_rows(jobs.read_word_count_alerts(spark, f"{scratch}/w").collect()) == sorted_rows(reports.collect())

@@ -1,141 +1,58 @@
 """The live sales dashboard: per-site KPIs and the top products of each day.
 
-Two streaming queries read the sub-order feed. Each removes landed copies of
-a line (watermarked de-duplication on ``line_id`` and its arrival time),
-parses the lines, and keeps running aggregates in Spark's state store:
-
-* Site KPIs. Sums are kept per (arrival day, site); the day is an event-time
-  window on the watermarked arrival time, so a finished day's state is
-  dropped. Distinct orders are
-  counted exactly, so their state is a set of order ids; it is split into
-  ``order_buckets`` buckets by a hash of the id, so no single state value
-  holds a busy site's whole day. Each micro-batch publishes, for every (day,
-  site) it touched, the KPIs summed over that site-day's buckets, with their
-  JSON document. Unparsable lines go to a quarantine table.
-* Leaderboard. Units are kept per (arrival day, product); each micro-batch
-  ranks the products of the days it touched and publishes the top N when
-  the day's unit total changed or was still 0.
-
-Published tables are written per batch id, so a replayed batch rewrites its
-own output only; the stored sink state (a small table of per-bucket or
-per-product totals of the days still open) is versioned the same way.
+Two streaming queries read the sub-order feed. Each lands the lines it has not seen
+before, partitioned by day, and works out the days that a micro-batch touches anew from
+the landed lines. However late a line comes, it counts, and no state grows with the feed.
+
+* Site KPIs. Each micro-batch publishes the KPIs of every (day, site) it touches, with
+  their JSON document. Unparsable lines go to a quarantine table.
+* Leaderboard. Each micro-batch ranks the products of the days it touches and publishes
+  the top N when the day's unit total changed or was still 0.
+
+Published tables are written per batch id, so a replayed batch rewrites its own output only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.json import site_kpis_json
+from tidemark.functions.time import utc8_date
 from tidemark.operators import aggregates, parsing, ranking
-from tidemark.plans.feeds import parse_sub_orders
 from tidemark.session import run_folder
 from tidemark.sources.tables import stream_table
-from tidemark.streaming import runner
-
-DEDUPE_DELAY = "1 hour"
-# Days older than this before the newest stored day are closed: the watermark
-# (DEDUPE_DELAY) has passed them, so the sinks stop carrying them.
-OPEN_DAYS = 2
+from tidemark.streaming import landing, runner
 
 
-def open_days_only(state: DataFrame, updated: DataFrame) -> DataFrame:
-    """The sink state of days that can still change.
-
-    Keeps the days touched by this batch and every day less than
-    ``OPEN_DAYS`` days before the newest one; older untouched days are closed,
-    since rows behind the watermark are dropped before they reach the sink.
-    """
-    newest = state.agg(F.max("day_start").alias("d")).first()["d"]
-    oldest_touched = updated.agg(F.min("day_start").alias("d")).first()["d"]
-    if newest is None:
-        return state
-    cutoff = F.lit(newest) - F.expr(f"INTERVAL {OPEN_DAYS} DAYS")
-    if oldest_touched is not None:
-        cutoff = F.least(cutoff, F.lit(oldest_touched))
-    return state.filter(F.col("day_start") >= cutoff)
-
+def _typed(batch: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted lines with their days, and rejected ones."""
+    classified = parsing.classify_sub_orders(batch)
+    columns = list(dict.fromkeys([*parsing.SUB_ORDER_COLUMNS, ts]))
+    good = landing.with_days(classified.filter("_ok").select(*columns), ts)
+    return good, classified.filter(~F.col("_ok")).select("line_id", "arrival_ts", "value").withColumn(
+        "arrival_day", utc8_date("arrival_ts"))
 
-def unique_lines(feed: DataFrame, delay: str = DEDUPE_DELAY, ts: str = "arrival_ts") -> DataFrame:
-    """Drops landed copies of a line (same ``line_id`` and time) from a stream, watermarked on ``ts``."""
-    return feed.withWatermark(ts, delay).dropDuplicates(["line_id", ts])
 
+def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, ts: str = "arrival_ts"):
+    """Starts the site-KPI query over a sub-order feed stream; ``ts`` decides a line's day.
 
-_BUCKET_SCHEMA = T.StructType([
-    T.StructField("day_start", T.TimestampType()), T.StructField("site_id", T.LongType()),
-    T.StructField("order_bucket", T.LongType()), T.StructField("order_count", T.LongType()),
-    T.StructField("sub_order_count", T.LongType()), T.StructField("quantity", T.LongType()),
-    T.StructField("gmv", T.LongType()), T.StructField("first_line_id", T.LongType()),
-    T.StructField("site_name", T.StringType()),
-])
-_BUCKET_KEYS = ["day_start", "site_id", "order_bucket"]
-
-
-def arrival_day(ts: str = "arrival_ts"):
-    """The UTC+8 day of a watermarked time column as an event-time window.
-
-    Grouping by the window (rather than a derived day column) lets Spark drop
-    a day's aggregation state once the watermark has passed the day's end.
+    Writes ``<out>/updates`` (one row per touched site-day and batch), ``<out>/lines``
+    (typed lines, each once) and ``<out>/quarantine`` (rejected lines with their raw text).
     """
-    return F.window(ts, "1 day", "1 day", "16 hours")
-
-
-def site_kpi_buckets(sub_orders: DataFrame, order_buckets: int, ts: str = "arrival_ts") -> DataFrame:
-    """Running KPIs per (UTC+8 day of ``ts``, site, order bucket), as a streaming aggregation."""
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(order_buckets)).alias("order_bucket")
-    return (sub_orders.groupBy(arrival_day(ts).alias("_day"), "site_id", bucket)
-            .agg(F.size(F.collect_set("order_id")).cast("bigint").alias("order_count"),
-                 F.count(F.lit(1)).alias("sub_order_count"),
-                 F.sum("quantity").cast("bigint").alias("quantity"),
-                 F.sum(F.col("price") * F.col("quantity")).cast("bigint").alias("gmv"),
-                 F.min(F.struct("line_id", "site_name")).alias("_first"))
-            .select(F.col("_day.start").alias("day_start"), "site_id", "order_bucket", "order_count",
-                    "sub_order_count", "quantity", "gmv",
-                    F.col("_first.line_id").alias("first_line_id"), F.col("_first.site_name").alias("site_name")))
-
-
-def merge_buckets(buckets: DataFrame) -> DataFrame:
-    """Site KPIs from their buckets, with the dashboard's JSON document."""
-    return (buckets.groupBy("day_start", "site_id")
-            .agg(F.min(F.struct("first_line_id", "site_name"))["site_name"].alias("site_name"),
-                 F.sum("order_count").cast("bigint").alias("order_count"),
-                 F.sum("sub_order_count").cast("bigint").alias("sub_order_count"),
-                 F.sum("quantity").cast("bigint").alias("quantity"),
-                 F.sum("gmv").cast("bigint").alias("gmv"))
-            .withColumn("json", site_kpis_json()))
-
-
-def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, order_buckets: int = 16,
-                    trigger: dict | None = None, ts: str = "arrival_ts"):
-    """Starts the site-KPI query and its quarantine query over a sub-order feed stream.
-
-    Writes ``<out>/updates`` (one row per touched site-day and batch),
-    ``<out>/buckets`` (the sink's versioned bucket state) and
-    ``<out>/quarantine`` (rejected lines with their raw text).
-    """
-    lines = unique_lines(feed, ts=ts)
-    classified = parsing.classify_sub_orders(lines)
-    rejects = classified.filter(~F.col("_ok")).select("line_id", "arrival_ts", "value")
-    good = classified.filter("_ok").select(*parsing.SUB_ORDER_COLUMNS, *([ts] if ts not in parsing.SUB_ORDER_COLUMNS else []))
     spark = feed.sparkSession
 
-    def publish(updated: DataFrame, batch_id: int) -> None:
-        previous = runner.previous_state(spark, f"{out}/buckets", batch_id, _BUCKET_SCHEMA)
-        state = open_days_only(runner.upsert(previous, updated, _BUCKET_KEYS), updated)
-        runner.write_batch(state, f"{out}/buckets", batch_id)
-        stored = spark.read.parquet(runner.batch_path(f"{out}/buckets", batch_id))
-        touched = updated.select("day_start", "site_id").distinct()
-        runner.write_batch(merge_buckets(stored.join(touched, ["day_start", "site_id"], "left_semi")),
-                           f"{out}/updates", batch_id)
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        runner.write_batch(batch, f"{out}/quarantine", batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        good, rejected = _typed(batch, ts)
+        fresh = landing.land_once(good, f"{out}/lines", batch_id, ["arrival_day", "day"])
+        landing.land_once(rejected, f"{out}/quarantine", batch_id, ["arrival_day"])
+        lines = landing.landed(spark, f"{out}/lines", good.schema, F.col(runner.BATCH) <= batch_id)
+        touched = fresh.select("day", "site_id").distinct()
+        lines = lines.filter(landing.days_of(fresh, "day")).join(touched, ["day", "site_id"], "left_semi")
+        kpis = aggregates.site_daily_kpis(lines, ts=ts).withColumn("json", site_kpis_json())
+        runner.write_batch(kpis, f"{out}/updates", batch_id)
 
-    kpis = runner.start_batches(site_kpi_buckets(good, order_buckets, ts), publish, f"{checkpoint}/kpis",
-                                trigger, output_mode="update")
-    rejected = runner.start_batches(rejects, quarantine, f"{checkpoint}/quarantine", trigger)
-    return kpis, rejected
+    return (runner.start_batches(feed, publish, f"{checkpoint}/kpis", trigger),)
 
 
 def final_site_kpis(spark: SparkSession, out: str) -> DataFrame:
@@ -143,45 +60,31 @@ def final_site_kpis(spark: SparkSession, out: str) -> DataFrame:
     return runner.latest_per_key(runner.read_batches(spark, f"{out}/updates"), ["day_start", "site_id"])
 
 
-_PRODUCT_SCHEMA = T.StructType([
-    T.StructField("day_start", T.TimestampType()), T.StructField("merchandise_id", T.LongType()),
-    T.StructField("quantity", T.LongType()),
-])
+_TOTALS_OF = ["line_id", "merchandise_id", "quantity"]
 
 
 def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, trigger: dict | None = None,
                       ts: str = "arrival_ts"):
-    """Starts the top-N products query; writes ``<out>/reports`` and the versioned ``<out>/totals``."""
-    good = parsing.classify_sub_orders(unique_lines(feed, ts=ts)).filter("_ok")
-    totals = (good.groupBy(arrival_day(ts).alias("_day"), "merchandise_id")
-              .agg(F.sum("quantity").cast("bigint").alias("quantity"))
-              .select(F.col("_day.start").alias("day_start"), "merchandise_id", "quantity"))
+    """Starts the top-N products query; writes ``<out>/reports`` and ``<out>/lines``."""
     spark = feed.sparkSession
 
-    def publish(updated: DataFrame, batch_id: int) -> None:
-        previous = runner.previous_state(spark, f"{out}/totals", batch_id, _PRODUCT_SCHEMA)
-        state = open_days_only(runner.upsert(previous, updated, ["day_start", "merchandise_id"]), updated)
-        runner.write_batch(state, f"{out}/totals", batch_id)
-        stored = spark.read.parquet(runner.batch_path(f"{out}/totals", batch_id))
-        touched = updated.select("day_start").distinct()
-        before = (previous.join(touched, "day_start", "left_semi").groupBy("day_start")
-                  .agg(F.sum("quantity").alias("_before")))
-        after = stored.join(touched, "day_start", "left_semi").groupBy("day_start").agg(F.sum("quantity").alias("_after"))
-        prior = F.coalesce(F.col("_before"), F.lit(0))
-        changed = ~prior.eqNullSafe(F.col("_after"))
-        report_days = (after.join(before, "day_start", "left")
-                       .filter(changed | (prior == 0))
-                       .select("day_start"))
-        ranked = ranking.top_n_items(stored.join(report_days, "day_start", "left_semi"), n)
-        runner.write_batch(ranked, f"{out}/reports", batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        good = _typed(batch, ts)[0].select(*_TOTALS_OF, ts, "arrival_day", "day")
+        fresh = landing.land_once(good, f"{out}/lines", batch_id, ["arrival_day", "day"])
+        lines = landing.landed(spark, f"{out}/lines", good.schema, F.col(runner.BATCH) <= batch_id)
+        lines = lines.filter(landing.days_of(fresh, "day"))
+        added = fresh.groupBy("day").agg(F.sum("quantity").alias("_added"))
+        totals = lines.groupBy("day").agg(F.sum("quantity").alias("_total")).join(added, "day")
+        changed = totals.filter((F.col("_added") != 0) | (F.col("_total") == F.col("_added"))).select("day")
+        sold = aggregates.item_daily_quantity(lines.join(changed, "day", "left_semi"), ts=ts)
+        runner.write_batch(ranking.top_n_items(sold, n), f"{out}/reports", batch_id)
 
-    return runner.start_batches(totals, publish, f"{checkpoint}/leaderboard", trigger, output_mode="update")
+    return runner.start_batches(feed, publish, f"{checkpoint}/leaderboard", trigger)
 
 
-def final_leaderboard(spark: SparkSession, out: str, n: int = 2) -> DataFrame:
-    """The final top N of every day, from the stored product totals of the last batch."""
-    totals = runner.latest_per_key(runner.read_batches(spark, f"{out}/totals"), ["day_start", "merchandise_id"])
-    return ranking.top_n_items(totals, n)
+def final_leaderboard(spark: SparkSession, out: str, n: int = 2, ts: str = "arrival_ts") -> DataFrame:
+    """The final top N of every day, from the landed lines."""
+    return ranking.top_n_items(aggregates.item_daily_quantity(spark.read.parquet(f"{out}/lines"), ts=ts), n)
 
 
 def sales_dashboard_site_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -218,12 +121,19 @@ def start_wall_clock_dashboard(feed: DataFrame, out: str, checkpoint: str, kpi_e
 
 
 def sales_dashboard_wall_clock(spark: SparkSession, base: str) -> DataFrame:
-    """The dashboard's KPIs windowed by the machine clock at processing time.
+    """Runs the machine-clock dashboard over the landed feed until caught up.
 
-    Every sub-order is stamped with the current time when processed and falls
-    in that UTC+8 day, as a processing-time window does; the result depends
-    on when the job runs.
+    Returns the KPIs of every site with their JSON document and the top products of its
+    day; the result depends on when the job runs.
     """
-    stamped = parse_sub_orders(spark, base).withColumn("processed_ts", F.current_timestamp())
-    kpis = aggregates.site_daily_kpis(stamped, ts="processed_ts")
-    return kpis.withColumn("json", site_kpis_json())
+    run = run_folder(spark, "wall_clock_dashboard")
+    queries = start_wall_clock_dashboard(stream_table(spark, base, "suborder_feed"), f"{run}/out", f"{run}/checkpoints")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    top = final_leaderboard(spark, f"{run}/out/leaderboard", ts="processed_ts").groupBy("day_start").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "merchandise_id", "quantity"))).alias("top_products"))
+    return final_site_kpis(spark, f"{run}/out/kpis").join(top, "day_start", "left")

@@ -1,10 +1,9 @@
 """Landing the sub-order feed as a typed table, and resumable site KPIs.
 
-The ingest job reads the feed as a stream, drops landed copies of a line,
-and writes each micro-batch's parsed rows into a table partitioned by UTC+8
-order day (and batch id), with rejected lines in a quarantine table. Output
-partitions of a batch are overwritten dynamically, so a replayed batch
-replaces exactly what it wrote before and every line lands once.
+The ingest job reads the feed as a stream and writes each micro-batch's parsed rows
+into a table partitioned by UTC+8 order day (and batch id), with rejected lines in a
+quarantine table. Lines that an earlier batch has landed are left out, however old they
+are, and a replayed batch replaces what it wrote before, so every line lands once.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from tidemark.operators import parsing
 from tidemark.plans.feeds import PARSE_SUB_ORDERS_SQL
 from tidemark.session import run_folder
 from tidemark.sources.tables import stream_table
-from tidemark.streaming import runner
-from tidemark.streaming.dashboard import final_site_kpis, start_site_kpis, unique_lines
+from tidemark.streaming import landing, runner
+from tidemark.streaming.dashboard import final_site_kpis, start_site_kpis
 
 INGEST_COLUMNS = parsing.SUB_ORDER_COLUMNS + ["order_day"]
 
@@ -26,18 +25,14 @@ INGEST_COLUMNS = parsing.SUB_ORDER_COLUMNS + ["order_day"]
 def start_suborder_ingest(feed: DataFrame, table: str, quarantine: str, checkpoint: str,
                           trigger: dict | None = None):
     """Starts the ingest query: typed rows to ``table`` by order day, rejects to ``quarantine``."""
-    lines = unique_lines(feed)
-
     def land(batch: DataFrame, batch_id: int) -> None:
-        classified = parsing.classify_sub_orders(batch).withColumn(runner.BATCH, F.lit(batch_id))
-        good = (classified.filter("_ok").select(*parsing.SUB_ORDER_COLUMNS, runner.BATCH)
-                .withColumn("order_day", utc8_date("order_ts")))
-        (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_day", runner.BATCH).parquet(table))
+        classified = parsing.classify_sub_orders(batch)
+        good = classified.filter("_ok").select(*parsing.SUB_ORDER_COLUMNS).withColumn("order_day", utc8_date("order_ts"))
+        landing.land_once(good, table, batch_id, ["order_day"])
         rejected = classified.filter(~F.col("_ok")).select("line_id", "arrival_ts", "value")
-        runner.write_batch(rejected, quarantine, batch_id)
+        landing.land_once(rejected.withColumn("arrival_day", utc8_date("arrival_ts")), quarantine, batch_id, ["arrival_day"])
 
-    return runner.start_batches(lines, land, checkpoint, trigger)
+    return runner.start_batches(feed, land, checkpoint, trigger)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
@@ -58,8 +53,8 @@ def resumable_site_kpis(spark: SparkSession, source: DataFrame, out: str, checkp
     """Runs the site-KPI stream from its stored progress until caught up; returns the KPIs so far.
 
     Run it again with the same ``out`` and ``checkpoint`` after a stop, with
-    more input in the source, and it continues where it left off: the state
-    store and source offsets come from the checkpoint, and batch outputs are
+    more input in the source, and it continues where it left off: the source
+    offsets come from the checkpoint, and batch outputs are
     idempotent, so nothing is lost or counted twice.
     """
     for query in start_site_kpis(source, out, checkpoint, trigger=trigger):

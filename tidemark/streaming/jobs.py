@@ -10,12 +10,15 @@ until caught up and return its result.
 
 from __future__ import annotations
 
+import logging
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tidemark.functions.time import utc8_date
 from tidemark.operators import joins, lateness, parsing
 from tidemark.plans.dimensions import PRODUCT_VALUES, user_polls
 from tidemark.plans.keyed_times import DELAY_MS, LATENESS_MS, WINDOW_MS, formatted_window_summary, too_late_rows
@@ -23,24 +26,40 @@ from tidemark.plans.orders import match_orders_payments
 from tidemark.session import run_folder, ship_package
 from tidemark.sources.kafka import check_topics, read_topic, write_topic
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming import runner
+from tidemark.streaming import landing, runner
+
+_LOG = logging.getLogger(__name__)
 
 # Order and payment matching.
 
 
+_MATCH_LINES = T.StructType([T.StructField("id", T.StringType()), T.StructField("time", T.TimestampType()),
+                             T.StructField("is_order", T.BooleanType()), T.StructField("day", T.DateType())])
+
+
 def start_order_payment_match(orders: DataFrame, payments: DataFrame, table: str, checkpoint: str,
-                              delay: str = "1 day", trigger: dict | None = None):
-    """Stream-stream interval join of order and payment lines; matches are appended to ``table``.
+                              trigger: dict | None = None):
+    """Interval join of two line streams; matches go to ``<table>/matches``, lines to ``<table>/lines``.
 
-    Watermarks on both event times let Spark drop an order once no payment
-    can still match it. ``delay`` must exceed how far event times run out of
-    order in a feed, so that no line is dropped as late and the result equals
-    the batch join.
+    A micro-batch joins its orders and payments with each other and with the landed lines
+    of the days around theirs, so a pair is found however far apart its lines arrive, and
+    nothing is kept in memory between batches.
     """
-    o = parsing.parse_id_time_lines(orders).filter(F.col("time").isNotNull()).withWatermark("time", delay)
-    p = parsing.parse_id_time_lines(payments).filter(F.col("time").isNotNull()).withWatermark("time", delay)
-    matches = match_orders_payments(o, p)
-    return runner.start_batches(matches, lambda df, bid: runner.write_batch(df, table, bid), checkpoint, trigger)
+    spark = orders.sparkSession
+
+    def lines(feed: DataFrame, is_order: bool) -> DataFrame:
+        parsed = parsing.parse_id_time_lines(feed).filter(F.col("time").isNotNull())
+        return parsed.select("id", "time", F.lit(is_order).alias("is_order"), utc8_date("time").alias("day"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        earlier = landing.landed_before(spark, f"{table}/lines", _MATCH_LINES, batch_id).filter(
+            landing.days_of(batch, "day", around=1))
+        landing.land(batch, f"{table}/lines", batch_id, ["day"])
+        fresh = match_orders_payments(batch.filter("is_order"), batch.unionByName(earlier).filter("not is_order"))
+        older = match_orders_payments(earlier.filter("is_order"), batch.filter("not is_order"))
+        runner.write_batch(fresh.unionByName(older), f"{table}/matches", batch_id)
+
+    return runner.start_batches(lines(orders, True).unionByName(lines(payments, False)), publish, checkpoint, trigger)
 
 
 def order_payment_match(spark: SparkSession, base: str) -> DataFrame:
@@ -48,8 +67,8 @@ def order_payment_match(spark: SparkSession, base: str) -> DataFrame:
     run = run_folder(spark, "order_payment_match")
     runner.run_available(start_order_payment_match(stream_table(spark, base, "order_feed"),
                                                    stream_table(spark, base, "payment_feed"),
-                                                   f"{run}/matches", f"{run}/checkpoint"))
-    return runner.read_batches(spark, f"{run}/matches").select("o_id", "order_time", "payment_time")
+                                                   f"{run}/out", f"{run}/checkpoint"))
+    return runner.read_batches(spark, f"{run}/out/matches").select("o_id", "order_time", "payment_time")
 
 
 # Word running totals.
@@ -217,11 +236,14 @@ def refresh_or_keep(spark: SparkSession, table: str, batch_id: int, poll: DataFr
     """
     stored = runner.previous_state(spark, table, batch_id, PRODUCT_TABLE_SCHEMA)
     try:
-        runner.write_batch(refresh_products(stored, poll), table, batch_id)
-        return True
+        read = poll.persist()
+        read.count()
     except Exception:
+        _LOG.exception("product poll of batch %s failed; keeping the stored table", batch_id)
         runner.write_batch(stored, table, batch_id)
         return False
+    runner.write_batch(refresh_products(stored, read), table, batch_id)
+    return True
 
 
 def start_product_refresh(polls: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
@@ -233,11 +255,10 @@ def start_product_refresh(polls: DataFrame, table: str, checkpoint: str, trigger
 
 # Word-count alerts.
 
-_OPEN_COUNTS = T.StructType([
+_COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("word", T.StringType()),
-    T.StructField("n", T.LongType()),
+    T.StructField("n", T.LongType()), T.StructField("day", T.DateType()),
 ])
-_CLOCK = T.StructType([T.StructField("newest", T.TimestampType())])
 WINDOW_SECONDS = 120
 
 
@@ -245,66 +266,46 @@ def start_word_count_alerts(lines: DataFrame, table: str, checkpoint: str, every
                             delay_seconds: int = 5, trigger: dict | None = None):
     """Word counts per 2-minute arrival window, reported at every ``every``-th occurrence and at the end.
 
-    A streaming aggregation keeps each (window, word) count and emits the
-    counts a micro-batch changed. The sink keeps the counts of open windows
-    (``<table>/_open``): a changed count reports every multiple of ``every``
-    it passed since the stored count, and a window reports its final counts
-    once the newest arrival is ``delay_seconds`` past its end. Reports go to
-    ``<table>/reports``; ``close_open_windows`` reports the windows still open
-    when the input ends.
+    Each micro-batch lands what it adds to every count (``<table>/counts``), and reports the
+    multiples of ``every`` that the counts pass (``<table>/early``). A window whose end lies
+    ``delay_seconds`` behind the batch's newest line gets its totals in ``<table>/finals``;
+    words that come later still count and replace them. ``read_word_count_alerts`` reads all
+    reports, with the totals of windows that are still open.
     """
     spark = lines.sparkSession
-    tokens = parsing.tokenize(lines, keep=["line_id", "arrival_ts"])
-    counts = (tokens.withWatermark("arrival_ts", f"{delay_seconds} seconds")
-              .groupBy(F.window("arrival_ts", f"{WINDOW_SECONDS} seconds").alias("_w"), "word")
-              .agg(F.count(F.lit(1)).alias("n"), F.max("arrival_ts").alias("_newest"))
-              .select(F.col("_w.start").alias("window_start"), "word", "n", "_newest"))
-
-    def publish(updated: DataFrame, batch_id: int) -> None:
-        stored = runner.previous_state(spark, f"{table}/_open", batch_id, _OPEN_COUNTS)
-        clock = runner.previous_state(spark, f"{table}/_clock", batch_id, _CLOCK).first()
-        seen = [t for t in ((clock["newest"] if clock else None),
-                            updated.agg(F.max("_newest").alias("t")).first()["t"]) if t is not None]
-        newest = max(seen) if seen else None
-        before = F.coalesce(F.col("_before"), F.lit(0)).cast("bigint")
-        first_mark = (F.floor(before / F.lit(every)).cast("bigint") + 1) * F.lit(every)
-        early = (updated.join(stored.withColumnRenamed("n", "_before"), ["window_start", "word"], "left")
-                 .filter(first_mark <= F.col("n"))
-                 .select("window_start", "word",
-                         F.explode(F.sequence(first_mark, F.col("n"), F.lit(every).cast("bigint"))).alias("n"))
-                 .withColumn("is_final", F.lit(False)))
-        current = runner.upsert(stored, updated.select("window_start", "word", "n"), ["window_start", "word"])
-        if newest is not None:
-            cut = F.lit(newest) - F.expr(f"INTERVAL {delay_seconds + WINDOW_SECONDS} SECONDS")
-            closed = F.col("window_start") <= cut
-        else:
-            closed = F.lit(False)
-        finals = current.filter(closed).withColumn("is_final", F.lit(True))
-        runner.write_batch(early.unionByName(finals), f"{table}/reports", batch_id)
-        runner.write_batch(current.filter(~closed), f"{table}/_open", batch_id)
-        runner.write_batch(spark.createDataFrame([(newest,)], _CLOCK), f"{table}/_clock", batch_id)
-
-    return runner.start_batches(counts, publish, checkpoint, trigger, output_mode="update")
-
-
-def close_open_windows(spark: SparkSession, table: str) -> DataFrame:
-    """At the end of the input, the final reports of the windows still open in the sink's last state."""
-    open_counts = runner.read_batches(spark, f"{table}/_open")
-    last = open_counts.agg(F.max(runner.BATCH).alias("b")).first()["b"]
-    if last is None:
-        return spark.createDataFrame([], "window_start timestamp, word string, n bigint, is_final boolean")
-    return (open_counts.filter(F.col(runner.BATCH) == last)
-            .select("window_start", "word", "n", F.lit(True).alias("is_final")))
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        tokens = parsing.tokenize(batch, keep=["line_id", "arrival_ts"])
+        added = (tokens.groupBy(F.window("arrival_ts", f"{WINDOW_SECONDS} seconds")["start"].alias("window_start"), "word")
+                 .agg(F.count(F.lit(1)).alias("n")).withColumn("day", utc8_date("window_start")))
+        keys = ["window_start", "word"]
+        stored = landing.landed_before(spark, f"{table}/counts", _COUNTS, batch_id).filter(landing.days_of(added, "day", 1))
+        before = stored.groupBy(*keys).agg(F.sum("n").alias("_before"))
+        landing.land(added, f"{table}/counts", batch_id, ["day"])
+        counts = (added.join(before, keys, "left").withColumn("_before", F.coalesce("_before", F.lit(0)))
+                  .withColumn("n", F.col("n") + F.col("_before")))
+        first = (F.floor(F.col("_before") / every).cast("bigint") + 1) * F.lit(every)
+        early = counts.filter(first <= F.col("n")).select(
+            *keys, F.explode(F.sequence(first, F.col("n"), F.lit(every).cast("bigint"))).alias("n"))
+        runner.write_batch(early, f"{table}/early", batch_id)
+        newest = batch.agg(F.max("arrival_ts")).first()[0]
+        closed = F.col("window_start") <= F.lit(newest) - F.expr(f"INTERVAL {delay_seconds + WINDOW_SECONDS} SECONDS")
+        totals = stored.unionByName(added).groupBy(*keys).agg(F.sum("n").alias("n"))
+        runner.write_batch(totals.filter(closed), f"{table}/finals", batch_id)
+
+    return runner.start_batches(lines, publish, checkpoint, trigger)
+
+
+def read_word_count_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """All early reports, and one final report per window and word with its total so far."""
+    early = runner.read_batches(spark, f"{table}/early").select("window_start", "word", "n", F.lit(False).alias("is_final"))
+    totals = spark.read.schema(_COUNTS).parquet(f"{table}/counts").groupBy("window_start", "word").agg(F.sum("n").alias("n"))
+    return early.unionByName(totals.withColumn("is_final", F.lit(True)))
 
-def word_count_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Streams the landed text lines until caught up, then closes the windows still open.
 
-    Early reports and the finals of windows that closed come from the stream;
-    the finals of the last windows come from the sink's stored counts.
-    """
+def word_count_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the landed text lines until caught up and returns all reports."""
     run = run_folder(spark, "word_count_alerts")
     runner.run_available(start_word_count_alerts(stream_table(spark, base, "text_lines"), f"{run}/alerts",
                                                  f"{run}/checkpoint"))
-    reports = runner.read_batches(spark, f"{run}/alerts/reports").select("window_start", "word", "n", "is_final")
-    return reports.unionByName(close_open_windows(spark, f"{run}/alerts"))
+    return read_word_count_alerts(spark, f"{run}/alerts")
