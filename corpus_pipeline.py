@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one has too."""
-    cut = repeated_text.remove_repeats(docs)
+    cut = repeated_text.remove_repeats(docs.drop("n_chars"))
     changed = {"text": F.col("repeats.text"), "n_chars": F.length("repeats.text").cast("long")}
     return cut.select([changed[c].alias(c) if c in changed else c for c in docs.columns])
 
