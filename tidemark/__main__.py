@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from tidemark.plans import dimensions, documents, feeds, keyed_times, orders, sales, text, words
+from tidemark.plans import baskets, dimensions, documents, feeds, keyed_times, orders, sales, text, words
 from tidemark.streaming import dashboard, ingest, jobs
 
-BATCH_MODULES = [feeds, sales, dimensions, keyed_times, words, text, orders, documents]
+BATCH_MODULES = [feeds, sales, dimensions, keyed_times, words, text, orders, documents, baskets]
 STREAMING_MODULES = [dashboard, ingest, jobs]
 
 

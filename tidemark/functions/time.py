@@ -59,12 +59,6 @@ def millis_to_ts(ms) -> Column:
     return F.when(c.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(c))
 
 
-def window_start_millis(ms, width_ms: int) -> Column:
-    """Epoch-aligned window start for epoch milliseconds, as milliseconds."""
-    c = _col(ms)
-    return c - F.pmod(c, F.lit(width_ms))
-
-
 def format_millis(ms, utc_offset_hours: int = 0, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Epoch milliseconds as text in a fixed UTC offset; milliseconds are truncated.
 
@@ -75,18 +69,3 @@ def format_millis(ms, utc_offset_hours: int = 0, fmt: str = "yyyy-MM-dd HH:mm:ss
     seconds_us = (c - F.pmod(c, F.lit(1000))) * F.lit(MICROS_PER_MS) + F.lit(utc_offset_hours * MICROS_PER_HOUR)
     as_wall = F.to_utc_timestamp(F.timestamp_micros(seconds_us), F.current_timezone())
     return F.date_format(as_wall, fmt)
-
-
-def event_time_window(ts, size: str) -> Column:
-    """Epoch-aligned tumbling window ``struct<start, end>`` of an event-time column (end exclusive)."""
-    return F.window(_col(ts), size)
-
-
-def processing_time_window(size: str, offset: str | None = None) -> Column:
-    """Tumbling window of the machine clock at processing time.
-
-    One day with a 16-hour offset is a UTC+8 calendar day. The result depends
-    on when the job runs; use an explicit time column for repeatable output.
-    """
-    now = F.current_timestamp()
-    return F.window(now, size, size, offset) if offset else F.window(now, size)

@@ -95,7 +95,7 @@ def too_late_rows(classified: DataFrame) -> DataFrame:
 
 
 def late_data_monitor_too_late_archive(spark: SparkSession, base: str) -> DataFrame:
-    """The archive lines of too-late rows (see ``tidemark.streaming.late_data`` for the writer)."""
+    """The archive lines of too-late rows (``tidemark.streaming.jobs.start_late_data_monitor`` writes them)."""
     return too_late_rows(classified_keyed_times(spark, base))
 
 

@@ -32,7 +32,7 @@ def write_text(df: DataFrame, path: str, files_out: int | None = 1, mode: str =
     observation = Observation("rows-written")
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if files_out is not None:
-        counted = counted.coalesce(files_out)
+        counted = counted.repartition(files_out)
     counted.write.mode(mode).text(path)
     return int(observation.get["rows"])
 
@@ -41,12 +41,3 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", mode: str = "appen
     """Writes rows as delimiter-separated text without quoting or a header."""
     (df.write.mode(mode).option("sep", sep).option("header", "false")
      .option("quote", "").option("escape", "").csv(path))
-
-
-def write_results(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append",
-                  partition_by: list[str] | None = None) -> None:
-    """Publishes a job's rows to a table folder."""
-    writer = df.write.mode(mode).format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
