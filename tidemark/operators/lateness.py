@@ -74,8 +74,9 @@ def window_revisions(classified: DataFrame, key: str = "t_id", ms: str = "t_time
     """Every report a window issues: revision 0 for its on-time rows, then one per late row.
 
     Revision k covers the on-time rows plus the first k late rows in ``seq``
-    order; too-late rows never count. A window is bounded in time, so its rows
-    are few and one window partition per (key, window) is safe.
+    order; too-late rows never count. ``seq`` names that late row (null for
+    revision 0). A window is bounded in time, so its rows are few and one window
+    partition per (key, window) is safe.
     """
     rows = classified.filter(F.col("status").isin(ON_TIME, LATE))
     on_time = (rows.filter(F.col("status") == ON_TIME).groupBy(key, window)
@@ -83,15 +84,15 @@ def window_revisions(classified: DataFrame, key: str = "t_id", ms: str = "t_time
     late = rows.filter(F.col("status") == LATE)
     w = Window.partitionBy(key, window).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
     late_running = late.select(
-        key, window,
+        key, window, seq,
         F.row_number().over(Window.partitionBy(key, window).orderBy(seq)).alias("revision"),
         F.min(ms).over(w).alias("_min1"), F.max(ms).over(w).alias("_max1"))
     revised = (late_running.join(on_time, [key, window], "left")
-               .select(key, window, "revision",
+               .select(key, window, seq, "revision",
                        (F.coalesce("_n0", F.lit(0)) + F.col("revision")).alias("n"),
                        F.least("_min0", "_min1").alias("earliest_ms"),
                        F.greatest("_max0", "_max1").alias("latest_ms")))
-    first = on_time.select(key, window, F.lit(0).alias("revision"), F.col("_n0").alias("n"),
+    first = on_time.select(key, window, F.lit(None).cast("bigint").alias(seq), F.lit(0).alias("revision"), F.col("_n0").alias("n"),
                            F.col("_min0").alias("earliest_ms"), F.col("_max0").alias("latest_ms"))
     return (first.unionByName(revised)
             .withColumn("revision", F.col("revision").cast("int"))

@@ -124,7 +124,7 @@ SELECT line_id, feed, arrival_ts, substr(value, 1, 6) AS t_id, CAST(substr(value
 FROM keyed_time_feed WHERE regexp_full_match(value, '[0-9]{6},[0-9]{13}')
 """
 
-_CLASSIFIED_SQL = f"""
+CLASSIFIED_SQL = f"""
 WITH p AS ({_PARSED_SQL}),
 w AS (SELECT *, greatest(coalesce(max(t_time) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) - 10000 AS watermark_ms,
         t_time - t_time % 3000 AS window_start_ms FROM p)
@@ -134,18 +134,18 @@ SELECT *, CASE WHEN watermark_ms < window_start_ms + 2999 THEN 'on_time'
 
 KEYED_TIMES_LATENESS_SQL = f"""
 SELECT line_id, feed, t_id, t_time, watermark_ms, make_timestamp(window_start_ms * 1000) AS window_start, status
-FROM ({_CLASSIFIED_SQL})
+FROM ({CLASSIFIED_SQL})
 """
 
 KEYED_TIMES_WATERMARK_AUDIT_SQL = f"""
 SELECT make_timestamp(epoch_us(arrival_ts) - epoch_us(arrival_ts) % 3600000000) AS hour_start, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE t_time < watermark_ms) AS BIGINT) AS behind_rows,
   CAST(max(greatest(watermark_ms + 10000 - t_time, 0)) AS BIGINT) AS max_behind_ms
-FROM ({_CLASSIFIED_SQL}) GROUP BY 1
+FROM ({CLASSIFIED_SQL}) GROUP BY 1
 """
 
 LATENESS_BY_FEED_SQL = f"""
-WITH s AS (SELECT feed, arrival_ts, status FROM ({_CLASSIFIED_SQL})
+WITH s AS (SELECT feed, arrival_ts, status FROM ({CLASSIFIED_SQL})
            UNION ALL SELECT feed, arrival_ts, 'rejected' FROM keyed_time_feed
            WHERE NOT coalesce(regexp_full_match(value, '[0-9]{{6}},[0-9]{{13}}'), false))
 SELECT feed, make_timestamp(epoch_us(arrival_ts) - (((epoch_us(arrival_ts) + 28800000000) % 86400000000) + 86400000000) % 86400000000) AS day_start,
@@ -168,10 +168,10 @@ FROM ({source}) GROUP BY t_id, t_time - t_time % 3000
 
 
 KEYED_WINDOW_SUMMARY_SQL = _summary_sql(_PARSED_SQL)
-LATE_DATA_MONITOR_SUMMARIES_SQL = _summary_sql(f"SELECT * FROM ({_CLASSIFIED_SQL}) WHERE status <> 'too_late'")
+LATE_DATA_MONITOR_SUMMARIES_SQL = _summary_sql(f"SELECT * FROM ({CLASSIFIED_SQL}) WHERE status <> 'too_late'")
 
 KEYED_WINDOW_REVISIONS_SQL = f"""
-WITH c AS ({_CLASSIFIED_SQL}),
+WITH c AS ({CLASSIFIED_SQL}),
 o AS (SELECT t_id, window_start_ms, count(*) AS n0, min(t_time) AS mn0, max(t_time) AS mx0 FROM c WHERE status = 'on_time' GROUP BY 1, 2),
 l AS (SELECT t_id, window_start_ms, row_number() OVER w AS revision, min(t_time) OVER w AS mn1, max(t_time) OVER w AS mx1
       FROM c WHERE status = 'late' WINDOW w AS (PARTITION BY t_id, window_start_ms ORDER BY line_id ROWS UNBOUNDED PRECEDING))
@@ -195,9 +195,9 @@ KEYED_PAIR_AVERAGES_SQL = _pairs_sql(_PARSED_SQL)
 
 LATE_DATA_MONITOR_LATE_AVERAGES_SQL = f"""
 SELECT *, 'id: ' || t_id || '|average_timestamp: ' || CAST(average_ms AS VARCHAR) AS message
-FROM ({_pairs_sql(f"SELECT * FROM ({_CLASSIFIED_SQL}) WHERE status = 'too_late'")})
+FROM ({_pairs_sql(f"SELECT * FROM ({CLASSIFIED_SQL}) WHERE status = 'too_late'")})
 """
 
 LATE_DATA_MONITOR_TOO_LATE_ARCHIVE_SQL = f"""
-SELECT line_id, t_id, t_time, t_id || '|' || CAST(t_time AS VARCHAR) AS line FROM ({_CLASSIFIED_SQL}) WHERE status = 'too_late'
+SELECT line_id, t_id, t_time, t_id || '|' || CAST(t_time AS VARCHAR) AS line FROM ({CLASSIFIED_SQL}) WHERE status = 'too_late'
 """

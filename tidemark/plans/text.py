@@ -100,13 +100,13 @@ def counted_export(spark: SparkSession, base: str, target: str | None = None) ->
 
 
 # DuckDB statements of the same results.
-_TIMED_TOKENS_SQL = f"""
+TIMED_TOKENS_SQL = f"""
 SELECT t.line_id, t.pos, t.word, make_timestamp(epoch_us(l.arrival_ts) - epoch_us(l.arrival_ts) % 120000000) AS window_start
 FROM ({TOKENIZE_LINES_SQL}) t JOIN text_lines l USING (line_id)
 """
 
 WINDOWED_WORD_COUNT_SQL = f"""
-SELECT window_start, word, CAST(count(*) AS BIGINT) AS n FROM ({_TIMED_TOKENS_SQL}) GROUP BY 1, 2
+SELECT window_start, word, CAST(count(*) AS BIGINT) AS n FROM ({TIMED_TOKENS_SQL}) GROUP BY 1, 2
 """
 
 TOP_WORDS_PER_WINDOW_SQL = f"""
@@ -129,7 +129,7 @@ SELECT window_start, word, n, true FROM c
 """
 
 WORD_COUNT_MILESTONES_GLOBAL_SQL = f"""
-WITH t AS ({_TIMED_TOKENS_SQL}),
+WITH t AS ({TIMED_TOKENS_SQL}),
 g AS (SELECT *, row_number() OVER (ORDER BY line_id, pos) AS g,
         row_number() OVER (PARTITION BY window_start, word ORDER BY line_id, pos) AS own FROM t)
 SELECT window_start, word, CAST(own AS BIGINT) AS n, false AS is_final FROM g WHERE g % 10 = 0
