@@ -131,6 +131,14 @@ def test_likelihood_learns_from_both_sides(spark, odd_docs, no_docs):
     assert likelihood.score_documents(no_docs, likelihood.train(no_docs)).count() == 0
 
 
+def test_vocabulary_words_have_their_own_tokens(spark):
+    text = " ".join(f"w{i} " * (1 + i * 7 % 40) for i in range(40))
+    model = likelihood.train(spark.createDataFrame([(text,)], "text string"))
+    hashes = np.unique(np.concatenate([words for words, _ in likelihood.hashed_words([text])]))
+    assert len(hashes) == 40
+    assert sorted(model.tokens(hashes)) == list(range(40))
+
+
 def test_likelihood_cuts_long_texts_between_words(monkeypatch):
     monkeypatch.setattr(likelihood, "BLOCK", 50)
     text = make_text(4, 200)

@@ -195,7 +195,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     for k, shape in SHAPES.items():
         weights[k] = flat[at:at + int(np.prod(shape))].reshape(shape)
         at += weights[k].size
-    return Model(words, weights)
+    return Model(start.words, weights)
 
 
 def log_likelihoods(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
