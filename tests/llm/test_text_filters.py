@@ -139,6 +139,23 @@ def test_vocabulary_words_have_their_own_tokens(spark):
     assert sorted(model.tokens(hashes)) == list(range(40))
 
 
+def test_rare_words_score_by_their_own_counts(spark):
+    # Made-up words that share a bucket: the first stands four times, the second once, the third never.
+    words = [f"rare{i}" for i in range(2000)]
+    buckets = likelihood.Model(np.zeros(0, np.uint64), {}, np.zeros(0)).tokens(next(likelihood.hashed_words([" ".join(words)]))[0])
+    four, one, none = [w for w, b in zip(words, buckets) if b == buckets[0]][:3]
+    frequent = " ".join(f"w{i} w{i} w{i} w{i} w{i} w{i}" for i in range(likelihood.OWN_TOKENS))
+    learned = spark.createDataFrame([(1, frequent), (2, f"{four} {four} {four} {four} {one}")], "doc_id long, text string")
+    model = likelihood.train(learned)
+    asked = spark.createDataFrame([(1, four), (2, one), (3, none), (4, f"{one} {one}"), (4, f"{one} {one}"), (None, "w1")],
+                                  "doc_id long, text string")
+    rows = likelihood.score_documents(asked, model).collect()
+    assert sorted((r.doc_id or 0, r.n_words) for r in rows) == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (4, 2)]
+    often, once, never = (next(r.log_likelihood for r in rows if r.doc_id == i) for i in (1, 2, 3))
+    assert often - once == pytest.approx(np.log(4.5 / 1.5))
+    assert once - never == pytest.approx(np.log(1.5 / 0.5))
+
+
 def test_likelihood_cuts_long_texts_between_words(monkeypatch):
     monkeypatch.setattr(likelihood, "BLOCK", 50)
     text = make_text(4, 200)
