@@ -7,12 +7,13 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import make_text
-from tidemark.llm import rare_features, simhash
+from tidemark.llm import rare_features, repeated_text, simhash
 from tidemark.llm.components import smallest_reachable
 from tidemark.llm.repeated_text import remove_repeats
 
@@ -107,6 +108,14 @@ def test_repeated_passages_match_brute_force(spark, odd_rows, max_runs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == brute_cut(list(docs.items()))
 
 
+def test_windows_that_many_documents_share_are_decided_as_they_come():
+    crowded = [{"digit": 1, "start": 5, "end": 5 + repeated_text.WINDOW, "kind": repeated_text.CROWDED}]
+    batches = [pd.DataFrame({"doc": range(at, at + 50), "tag": 0, "text": "x" * 200, "runs": [crowded] * 50}) for at in range(0, 1000, 50)]
+    found = list(repeated_text._last_digits(repeated_text._with_bytes(iter(batches))))
+    assert max(map(len, found)) <= 50
+    assert pd.concat(found)["doc"].tolist() == list(range(1, 1000))
+
+
 def test_repeated_rows_are_treated_alike(spark, odd_docs, no_docs):
     found = remove_repeats(odd_docs).select("doc_id", "repeats.*").collect()
     assert len(found) == odd_docs.count()

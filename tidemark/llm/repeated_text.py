@@ -203,9 +203,20 @@ def _decide(rows: pd.DataFrame, crowded: int | None, last: tuple | None, more: b
 
 
 def _last_digits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Decides single windows: rows hold the bytes of a run and come sorted by digit and place."""
-    rest = None
+    """Decides single windows: rows hold the bytes of a run and come sorted by digit and place.
+
+    Windows of crowded runs have no bytes, and any number of them may share a digit:
+    of these only the first place is remembered.
+    """
+    rest, first = None, None
     for batch in batches:
+        single = (batch["bytes"] == b"").to_numpy(bool)
+        if single.any():
+            later, first = _later_places(batch[single], first)
+            yield later
+            batch = batch[~single]
+        if batch.empty:
+            continue
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         cut = int(np.searchsorted(rows["digit"].to_numpy(), rows["digit"].iloc[-1]))
         rest = rows.iloc[cut:]
@@ -214,6 +225,15 @@ def _last_digits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _repeats(rest)
 
 
+def _later_places(windows: pd.DataFrame, first: np.ndarray | None) -> tuple[pd.DataFrame, np.ndarray]:
+    """Windows that are not the first of their digit; ``first`` is the first one of the digit that came last."""
+    place = windows[["digit", "doc", "tag", "start"]].to_numpy(np.int64)
+    new = np.concatenate(([first is None or first[0] != place[0, 0]], place[1:, 0] != place[:-1, 0]))
+    head = np.maximum.accumulate(np.where(new, np.arange(len(place)), -1))
+    heads = np.where((head >= 0)[:, None], place[head], place[0] if first is None else first)
+    return windows.loc[(heads != place).any(axis=1), ["doc", "tag", "start", "end"]], heads[-1]
+
+
 def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     """Spans of the windows that an earlier row of the same digit, or an earlier place of the same row, has too."""
     names = ["doc", "tag", "start", "end"]
@@ -238,7 +258,7 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _with_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Gives undecided runs their bytes; windows of crowded runs become rows of their own."""
+    """Gives undecided runs their bytes; windows of crowded runs become rows of their own, with their hash alone."""
     for batch in batches:
         out = []
         for doc, tag, text, runs in zip(batch["doc"], batch["tag"], batch["text"], batch["runs"]):
@@ -255,7 +275,7 @@ def _with_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 elif r["kind"] == CROWDED:
                     part = raw[r["start"]:r["end"]]
                     keys = window_hashes(np.frombuffer(part, np.uint8))[0].view(np.int64).tolist()
-                    out.extend((key, doc, tag, r["start"] + i, r["start"] + i + WINDOW, part[i:i + WINDOW])
+                    out.extend((key, doc, tag, r["start"] + i, r["start"] + i + WINDOW, b"")
                                for i, key in enumerate(keys))
         yield pd.DataFrame(out, columns=["digit", "doc", "tag", "start", "end", "bytes"])
 
