@@ -28,6 +28,14 @@ def test_main_text_leaves_furniture_out():
     assert main_text(html).split("\n\n") == ["Title & more", f"{PARAGRAPH} next line", "Open bold", "one", "two"]
 
 
+@pytest.mark.parametrize("frame", ["article", "main", "div"])
+def test_main_text_keeps_title_and_short_sections(frame):
+    long, short = "".join(f"<p>{i} {PARAGRAPH}</p>" for i in range(5)), f"<p>Short. {PARAGRAPH}</p>"
+    html = f"""<body><{frame}><h1>Title</h1><section>{long}</section><section><h2>End</h2>{short}</section></{frame}>
+      <div><a href="/a">One more page</a> <a href="/b">Another page</a></div></body>"""
+    assert main_text(html).split("\n\n") == ["Title", *(f"{i} {PARAGRAPH}" for i in range(5)), "End", f"Short. {PARAGRAPH}"]
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<html></html>", "<nav>only links</nav>", "<", "<!-- open", "<p", "<a href=x"])
 def test_pages_without_text(html):
     assert main_text(html) in ("", "<")

@@ -3,8 +3,10 @@
 The page becomes a tree of elements and text blocks. Each paragraph earns points
 for its length and commas; its parent gets them in full, the grandparent half,
 higher ancestors less. An element's points are discounted by the share of its
-text that sits in links. The best element is the article; siblings that score
-well too, or are plain paragraphs with few links, belong to it.
+text that sits in links. The best element may be just one part of the article, so
+the article is what encloses it: an article or main element, or one that also holds
+the title or other good parts. Siblings of that element that score well too, or are
+plain paragraphs with few links, belong to it.
 """
 
 from __future__ import annotations
@@ -140,8 +142,25 @@ def _points(text: str) -> float:
     return 1 + text.count(",") + min(len(text) // 100, 3) if len(text) >= MIN_PARAGRAPH else 0.0
 
 
+def _enclosing(best: _Node, scored: list[_Node], least: float) -> tuple[_Node, list[_Node]]:
+    """The element that holds the whole article, and those that join its parts without being named for it."""
+    whole = best
+    for tag in ("article", "main"):
+        framed = [n for n in best.ancestors() if n.tag == tag]
+        if framed:
+            whole = framed[-1]
+            break
+    joined: list[_Node] = []
+    while whole.parent is not None and whole.tag != "main" and any(
+            n.parent is whole.parent and n is not whole
+            and (n.tag == "h1" or n.score() >= least or (n.tag == whole.tag == "section" and n.score() > 0)) for n in scored):
+        whole = whole.parent
+        joined.append(whole)
+    return whole, joined
+
+
 def _article(blocks: list[tuple[_Node, str]]) -> list[str]:
-    """The blocks below the best-scoring element and below the siblings that go with it."""
+    """The blocks of the element around the best-scoring one, and those of the siblings that go with it."""
     seen: dict[int, _Node] = {}
     for holder, text in blocks:
         points = _points(text)
@@ -154,9 +173,10 @@ def _article(blocks: list[tuple[_Node, str]]) -> list[str]:
         named = [n for n in seen.values() if n.tag in ("article", "main")]
         best = named[0] if named else best
     least = max(10.0, 0.2 * best.score())
+    whole, joined = _enclosing(best, list(seen.values()), least)
 
     def belongs(child: _Node) -> bool:
-        if child is best or child.score() >= least:
+        if child is whole or child.score() >= least:
             return True
         links = child.link_chars / child.chars if child.chars else 1.0
         return child.tag == "p" and child.chars > 80 and links < 0.25
@@ -164,9 +184,12 @@ def _article(blocks: list[tuple[_Node, str]]) -> list[str]:
     kept = []
     for holder, text in blocks:
         for node in holder.ancestors():
-            if node is best or (best.parent is not None and node.parent is best.parent and belongs(node)):
+            if node is whole or (whole.parent is not None and node.parent is whole.parent and belongs(node)):
                 kept.append(text)
                 break
+            # Lists of links beside the parts of an article are no part of it.
+            if node.parent in joined and 2 * node.link_chars > node.chars:
+                break
     return kept
 
 
