@@ -36,6 +36,16 @@ def test_main_text_keeps_title_and_short_sections(frame):
     assert main_text(html).split("\n\n") == ["Title", *(f"{i} {PARAGRAPH}" for i in range(5)), "End", f"Short. {PARAGRAPH}"]
 
 
+def test_main_text_keeps_sections_with_ids_from_headings():
+    html = f"""<article><h1>Title</h1><p>{PARAGRAPH}</p><h2 id="related-work">Related work</h2><p id="notice">{PARAGRAPH}</p>
+      <div class="ad"><p>Buy {PARAGRAPH}</p></div><div id="related-posts"><a href="/a">One more page</a></div>
+      <section id="comments"><h2>Comments</h2><p>On {PARAGRAPH}</p></section>
+      <section id="social-impact"><h2>Social impact</h2><p>{PARAGRAPH}</p></section>
+      <div id="comment-list"><p>I say {PARAGRAPH}</p></div></article><div id="newsletter-offer"><p>{PARAGRAPH}</p></div>"""
+    assert main_text(html).split("\n\n") == ["Title", PARAGRAPH, "Related work", PARAGRAPH, "Comments", f"On {PARAGRAPH}",
+                                            "Social impact", PARAGRAPH]
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<html></html>", "<nav>only links</nav>", "<", "<!-- open", "<p", "<a href=x"])
 def test_pages_without_text(html):
     assert main_text(html) in ("", "<")

@@ -37,6 +37,10 @@ FURNITURE = frozenset(
     "social sponsor sponsored subscribe subscription toolbar widget".split())
 #: Words that turn such a name into one about the layout, as in "layout-with-sidebar".
 LAYOUT = frozenset("has layout no with without".split())
+#: Words that add nothing to such a name, as in "comment-list".
+FILLER = frozenset("area bar block box buttons container form inner items links list posts section wrapper".split())
+#: Elements whose id is often made from the text of a heading.
+TEXTUAL = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Elements that may hold the whole article, whatever their class says.
 WHOLE = frozenset("html body main article".split())
 #: An open element on the left ends where one of those on the right begins.
@@ -47,12 +51,18 @@ MIN_PARAGRAPH = 25
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+#: What an element inside an article is when its name might be that of furniture: text, furniture if
+#: it is mostly links, or furniture also if the article has nothing after it.
+KEPT, IF_LINKS, IF_LAST = 0, 1, 2
+
+
 class _Node:
-    __slots__ = ("tag", "parent", "dropped", "in_link", "chars", "link_chars", "points")
+    __slots__ = ("tag", "parent", "dropped", "doubt", "in_link", "chars", "link_chars", "points")
 
     def __init__(self, tag: str, parent: "_Node | None", dropped: bool):
         self.tag, self.parent = tag, parent
         self.dropped = dropped or (parent is not None and parent.dropped)
+        self.doubt = KEPT
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
         self.chars = self.link_chars = 0
         self.points = 0.0
@@ -67,6 +77,12 @@ class _Node:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
 
+def _furniture_names(names: str | None) -> list[set[str]]:
+    """The words of each name that sounds like page furniture."""
+    found = [{w.lower() for w in _NAME_WORDS.findall(name)} for name in (names or "").split()]
+    return [words for words in found if words & FURNITURE and not words & LAYOUT]
+
+
 class _Page(HTMLParser):
     """Collects the text blocks of a page, each with the block element that holds it."""
 
@@ -77,20 +93,58 @@ class _Page(HTMLParser):
         self.parts: list[str] = []
         self.link_chars = 0
         self.blocks: list[tuple[_Node, str]] = []
+        self.doubtful: list[_Node] = []
 
-    def _furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _furniture(self, tag: str, named: dict[str, str | None]) -> bool:
+        """Whether an element is dropped at once."""
         if tag in DROPPED:
             return True
         if tag == "header":
-            return not any(n.tag in ("article", "main") for n in self.here.ancestors())
-        named = dict(attrs)
+            return not self._in_article()
         if "hidden" in named or "display:none" in (named.get("style") or "").replace(" ", "").lower():
             return True
         if not self.by_name or tag in WHOLE:
             return False
-        names = f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}".split()
-        words = [{w.lower() for w in _NAME_WORDS.findall(name)} for name in names]
-        return any(w & FURNITURE and not w & LAYOUT for w in words)
+        labels = _furniture_names(f"{named.get('class') or ''} {named.get('role') or ''}")
+        if any(not words - FURNITURE - FILLER for words in labels):
+            return True
+        return bool(labels or _furniture_names(named.get("id"))) and not self._in_article()
+
+    def _doubt(self, tag: str, named: dict[str, str | None]) -> int:
+        """How an element inside an article is judged by its name once its text is known."""
+        if not self.by_name or tag in WHOLE or tag in TEXTUAL or tag == "header":
+            return KEPT
+        names = _furniture_names(f"{named.get('class') or ''} {named.get('id') or ''}")
+        if not names:
+            return KEPT
+        return IF_LAST if any(not words - FURNITURE - FILLER for words in names) else IF_LINKS
+
+    def _in_article(self) -> bool:
+        return any(n.tag in ("article", "main") for n in self.here.ancestors())
+
+    def settle_doubts(self) -> None:
+        """Takes out the elements in doubt that turn out to be furniture."""
+        if not self.doubtful:
+            return
+        ended: set[int] = set()
+        for holder, _ in reversed(self.blocks):
+            path = list(holder.ancestors())
+            frames = [id(n) for n in path if n.tag in ("article", "main")]
+            last = [n for n in path if n.doubt == IF_LAST]
+            if last and frames[-1] not in ended:
+                last[-1].dropped = True
+            else:
+                ended.update(frames[-1:])
+        for node in self.doubtful:
+            if any(n.dropped for n in node.parent.ancestors()):
+                continue
+            node.dropped = node.dropped or 2 * node.link_chars > node.chars
+            if node.dropped:
+                chars, link_chars = node.chars, node.link_chars
+                for above in node.ancestors():
+                    above.chars -= chars
+                    above.link_chars -= link_chars
+        self.blocks = [(h, t) for h, t in self.blocks if not any(n.dropped for n in h.ancestors())]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -114,7 +168,12 @@ class _Page(HTMLParser):
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID:
-            self.here = _Node(tag, self.here, self._furniture(tag, attrs))
+            named = dict(attrs)
+            self.here = _Node(tag, self.here, self._furniture(tag, named))
+            if named and not self.here.dropped:
+                self.here.doubt = self._doubt(tag, named)
+                if self.here.doubt:
+                    self.doubtful.append(self.here)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -218,6 +277,7 @@ def main_text(html: str | None) -> str:
         page.feed(html)
         page.close()
         page.end_block()
+        page.settle_doubts()
         if page.blocks:
             return "\n\n".join(_article(page.blocks))
     return ""
