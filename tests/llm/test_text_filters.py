@@ -108,6 +108,15 @@ def test_language_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_small_languages_are_learned_from_all_their_rows(spark):
+    rare = [(i, make_text(i, 20), "rare") for i in range(3)]
+    copies = [(i, "the same text every time", "common") for i in range(10, 410)]
+    schema = "doc_id long, text string, lang string"
+    found = language.fit_prototypes(spark.createDataFrame(rare + copies, schema), fit_rows=20)
+    assert list(found) == ["common", "rare"]
+    assert np.allclose(found["rare"], language.fit_prototypes(spark.createDataFrame(rare, schema))["rare"])
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -21,7 +21,7 @@ from tidemark.session import ship_package
 DIMENSIONS = 512
 #: Symbols: 0 for anything but a letter, 1 to 26 for a to z, the rest share the other letters.
 SYMBOLS = 32
-#: Labelled texts that the prototypes are fitted on, about; all of them if there are fewer.
+#: Labelled texts that each language's prototype is fitted on, about; all of them if there are fewer.
 FIT_ROWS = 20_000
 UNKNOWN = "und"
 
@@ -64,17 +64,19 @@ def profile(text: str | None) -> np.ndarray | None:
 
 
 def fit_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                   fit_rows: int = FIT_ROWS) -> dict[str, np.ndarray]:
+                   fit_rows: int = FIT_ROWS, id_col: str = "doc_id") -> dict[str, np.ndarray]:
     """One unit vector for each language of the labelled texts.
 
-    Rows without a language or text are left out. Beyond ``fit_rows`` labelled
-    rows, a random share of about that many is used. What reaches the driver is
-    one vector for each language.
+    Rows without a language or text are left out. A language with more than
+    ``fit_rows`` rows is learned from a random share of about that many, any other
+    from all its rows. Copies of a text under different ids are drawn one by one.
+    What reaches the driver is one vector for each language.
     """
-    rows = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang")).dropna()
-    n = rows.select("lang").count()
-    if n > fit_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * fit_rows / n))
+    rows = labelled.select(labelled[id_col].alias("id"), labelled[text_col].alias("text"),
+                           labelled[lang_col].alias("lang")).dropna(subset=["text", "lang"])
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    draw = F.shiftrightunsigned(F.xxhash64("id", "text"), 11) / float(1 << 53)
+    rows = rows.join(F.broadcast(sizes), "lang").where((F.col("n") <= fit_rows) | (draw < fit_rows / F.col("n"))).select("text", "lang")
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
