@@ -117,6 +117,12 @@ def test_small_languages_are_learned_from_all_their_rows(spark):
     assert np.allclose(found["rare"], language.fit_prototypes(spark.createDataFrame(rare, schema))["rare"])
 
 
+def test_only_letters_make_a_profile():
+    assert language.profile("🎉🎉 🚀") is None
+    assert language.profile("𐐀𐐁 𠀀") is not None
+    assert np.array_equal(language.profile("one 🎉 two"), language.profile("one ! two"))
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -51,7 +51,11 @@ def profile(text: str | None) -> np.ndarray | None:
         return None
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
     table = _symbol_table()
-    symbols = np.where(codes < 0x10000, table[codes & 0xFFFF], 27 + codes % (SYMBOLS - 27))
+    symbols = np.where(codes < 0x10000, table[codes & 0xFFFF], 0)
+    beyond = np.flatnonzero(codes >= 0x10000)
+    if len(beyond):
+        kinds, which = np.unique(codes[beyond], return_inverse=True)
+        symbols[beyond] = np.array([27 + c % (SYMBOLS - 27) if chr(c).isalpha() else 0 for c in kinds.tolist()])[which]
     letter = symbols > 0
     if not letter.any():
         return None
