@@ -7,6 +7,8 @@ reads it again, so that a failure costs one stage at most.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def _key(docs: DataFrame) -> Column:
     return F.coalesce(docs["doc_id"], -F.lit(1 << 62) - F.shiftrightunsigned(F.xxhash64(docs["text"]), 2))
 
 
+def _text_key(docs: DataFrame) -> Column:
+    """63 bits that tell apart texts with the same id."""
+    return F.shiftrightunsigned(F.xxhash64(docs["text"]), 1)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are long enough and not mostly repetition."""
     ship_package(spark)
@@ -28,8 +35,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; repeated rows count once."""
-    keyed = docs.select("*", _key(docs).alias("row_key"))
+    """The document with the smallest id of each group of near duplicates; repeated rows count once.
+
+    Different texts with the same id are different documents: the key orders rows by id, then by text.
+    """
+    row_key = _key(docs).cast("decimal(19,0)") * F.lit(Decimal(1 << 63)) + _text_key(docs).cast("decimal(19,0)")
+    keyed = docs.select("*", row_key.alias("row_key"))
     found = simhash.near_duplicates(keyed, shingle=3, radius=2, id_col="row_key")
     dropped = found.where(F.col("row_key") != F.col("component_id")).select("row_key")
     return keyed.dropDuplicates(["row_key"]).join(dropped, "row_key", "left_anti").select(docs.columns)
@@ -44,9 +55,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many copies of each document as the mix of sources takes, none for some."""
-    keyed = docs.select("*", _key(docs).alias("row_key"))
-    copies = mixing.mix_sources(keyed, id_col="row_key").where("copies > 0").select("row_key", "copies")
-    taken = keyed.join(copies.dropDuplicates(["row_key"]), "row_key")
+    keyed = docs.select("*", _key(docs).alias("row_key"), _text_key(docs).alias("text_key"))
+    copies = mixing.mix_sources(keyed, id_col="row_key", keep=("text_key",)).where("copies > 0")
+    copies = copies.select("row_key", "text_key", "copies").dropDuplicates(["row_key", "text_key"])
+    taken = keyed.join(copies, ["row_key", "text_key"])
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 

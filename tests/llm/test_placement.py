@@ -95,3 +95,11 @@ def test_near_duplicates_leave_one_document(spark, odd_docs):
     ids = [r.doc_id for r in left]
     assert ids.count(5) == 1 and ids.count(None) == 1 and 3 in ids and 27 not in ids
     assert len({20, 21, 22} & set(ids)) == 1
+
+
+def test_texts_with_the_same_id_are_different_documents(spark):
+    copied, other, last = make_text(1, 200), make_text(2, 200), make_text(3, 200)
+    docs = spark.createDataFrame([(i, t, "en", "s", 0, "x") for i, t in [(1, copied), (7, copied), (7, other), (7, other), (8, last)]],
+                                 "doc_id long, text string, lang string, source string, n_chars long, shard string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(1, copied), (7, other), (8, last)]

@@ -52,19 +52,20 @@ def source_targets(sizes: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, seed: int = 11, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
+                source_col: str = "source", keep: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each row (``copies``) and the words that makes (``taken``).
 
     Size is the number of words; a null text has none. The draw depends on the seed
-    and the row alone, so reruns agree; ties are broken by id and size. A source's
-    taken words miss its target by half of one document at most. One row per input
-    row, repeated rows and null ids or sources included.
+    and the row alone, so reruns agree; ties are broken by id, size and the columns in
+    ``keep``, which the result has too. A source's taken words miss its target by half
+    of one document at most. One row per input row, repeated rows and null ids or
+    sources included.
     """
     work_root(docs.sparkSession)
     text = docs[text_col]
     rows = docs.select(docs[id_col].alias("id"), docs[source_col].alias("source"),
                        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                       letter_level(text).alias("level"))
+                       letter_level(text).alias("level"), *[docs[c] for c in keep])
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "source", "size"), 11) + 1) / F.lit(2.0 ** 53)
     rows = rows.withColumn("key", -F.log(uniform) * LEVELS / F.col("level")).checkpoint()
 
@@ -74,12 +75,12 @@ def mix_sources(docs: DataFrame, seed: int = 11, id_col: str = "doc_id", text_co
     # The share of a source's keys below a key; cells of equal share hold about equally many rows.
     below = sum((F.col(f"n{k}") * (1 - F.exp(-F.col("key") * k / LEVELS)) for k in range(1, LEVELS + 1)), F.lit(0.0))
     keyed = rows.join(sources, rows["source"].eqNullSafe(sources["_source"])).select(
-        "id", "source", "size", "key", "source_size", "target", F.floor(below / ROWS_PER_CELL).alias("cell"))
-    placed = sum_before(keyed, "source", "cell", [F.col("key"), F.col("id"), F.col("size")], "size", "before")
+        "id", "source", "size", "key", "source_size", "target", F.floor(below / ROWS_PER_CELL).alias("cell"), *keep)
+    placed = sum_before(keyed, "source", "cell", [F.col("key"), F.col("id"), F.col("size"), *map(F.col, keep)], "size", "before")
 
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
     left = F.col("target") - epochs * F.col("source_size")
     once_more = (F.col("size") > 0) & (F.col("before") + F.col("size") / 2 <= left)
     copies = (epochs + once_more.cast("long")).cast("int")
     return placed.select(F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"),
-                         (copies * F.col("size")).alias("taken"))
+                         (copies * F.col("size")).alias("taken"), *keep)
