@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    html_text, language, likelihood, mixing, pieces, repeated_text, repetition, ring_shards, simhash)
+    byte_pairs, html_text, language, likelihood, mixing, pieces, ranked_search, repeated_text, repetition, ring_shards,
+    simhash)
 from tidemark.sources.tables import read_table
 
 
@@ -66,5 +67,22 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     return likelihood.score_documents(docs, likelihood.train(docs))
 
 
+def benchmark_sources(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where its text may have leaked."""
+    index = ranked_search.build_index(read_table(spark, base, "documents"))
+    return ranked_search.search(index, read_table(spark, base, "benchmark"), k=10)
+
+
+def document_byte_tokens(spark: SparkSession, base: str, ranks_file: str | None = None) -> DataFrame:
+    """Hashes of every document's byte-level BPE ids and of what they decode to.
+
+    The rank file defaults to the multilingual one in ``TOKENIZER_DIR``.
+    """
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = byte_pairs.encode_documents(read_table(spark, base, "documents"), ranks_file)
+    return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def default_piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

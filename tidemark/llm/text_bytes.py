@@ -6,7 +6,10 @@ U+0009 to U+000D). Hashes are 64-bit with wrapping arithmetic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
@@ -26,6 +29,17 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def bounded_batches(batches: Iterator[pd.DataFrame], text: str, most: int = 8_000_000) -> Iterator[pd.DataFrame]:
+    """Cuts batches so that the texts of each have about ``most`` characters; a longer text comes alone."""
+    for batch in batches:
+        sizes = batch[text].str.len().fillna(0).to_numpy(np.int64)
+        part = np.cumsum(sizes) // most
+        part[sizes > most] += 1
+        cuts = np.flatnonzero(np.diff(part)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            yield batch.iloc[start:end]
+
+
 def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
