@@ -127,9 +127,8 @@ def test_fingerprints_tell_likeness(spark):
     a, b = make_text(1, 900), make_text(2, 900)
     half = a[:len(a) // 2] + b[:len(b) // 2]
     texts = spark.createDataFrame([(a, half, b), (None, "", "x"), ("short", "short", "other")], "a string, b string, c string")
-    printed = texts.select(*[rare_features.rare_feature_digest(c).alias(c) for c in "abc"])
-    first, empty, short = printed.select("a", "b", "c", rare_features.likeness("a", "b").alias("ab"),
-                                         rare_features.likeness("a", "c").alias("ac")).collect()
+    first, empty, short = rare_features.compare_texts(texts, "a", ["b", "c"]).withColumnsRenamed(
+        {"near_b": "ab", "near_c": "ac"}).collect()
     assert 0.3 < first.ab < 0.7 and first.ac < 0.1
     assert (empty.a, empty.b, empty.ab, empty.ac) == ("", "", 1.0, 0.0)
     assert short.ab == 1.0 and short.ac < 0.5

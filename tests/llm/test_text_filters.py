@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -46,6 +48,35 @@ def test_main_text_keeps_sections_with_ids_from_headings():
                                             "Social impact", PARAGRAPH]
 
 
+@pytest.mark.parametrize("start", [
+    '<div id="ad-box">', '<div id="cookie-notice">', '<div class="ad-slot">', '<ins class="adsbygoogle">',
+    '<div class="sponsored-content">', '<div class="newsletter-signup-cta">', '<div class="user-comments">',
+    '<div class="article-comments">', '<div class="comment-thread">', '<article class="comment">', '<div id="comments">'])
+def test_main_text_leaves_out_what_interrupts_an_article(start):
+    end = f"</{start[1:].split()[0]}>"
+    other = f"{start}<p>Not by the author: {PARAGRAPH}</p>{end}"
+    for html in (f"<article><h1>Title</h1><p>{PARAGRAPH}</p>{other}<p>After {PARAGRAPH}</p></article>",
+                 f"<article><h1>Title</h1><p>{PARAGRAPH}</p><p>After {PARAGRAPH}</p>{other}</article>"):
+        assert main_text(html).split("\n\n") == ["Title", PARAGRAPH, f"After {PARAGRAPH}"]
+
+
+def test_main_text_of_a_page_in_one_form():
+    field = f'<form action="/find"><p>Find {PARAGRAPH}</p></form>'
+    inside = f"<h1>Title</h1><p>{PARAGRAPH}</p><p>After {PARAGRAPH}</p>"
+    for page in (f"<article>{inside}</article>", inside, f"<div><p>{PARAGRAPH}</p></div>"):
+        assert main_text(f"<body><form id=f>{page}</form></body>").split("\n\n")[-1].endswith(PARAGRAPH)
+    assert main_text(f"<form><nav>Menu</nav>{inside}</form><div>Short</div>").startswith(f"Title\n\n{PARAGRAPH}")
+    assert "Find" not in main_text(f"<article>{inside}</article>{field}")
+
+
+def test_deep_pages_take_time_in_proportion():
+    for html in ("<div>" * 20_000 + f"<p>{PARAGRAPH}</p>", f"<div>{PARAGRAPH}" * 20_000, f"<div id=ad-x>{PARAGRAPH}</section>" * 20_000,
+                 f"<article><div id=related-x>{PARAGRAPH}" * 20_000):
+        started = time.process_time()
+        assert PARAGRAPH in main_text(html)
+        assert time.process_time() - started < 8
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<html></html>", "<nav>only links</nav>", "<", "<!-- open", "<p", "<a href=x"])
 def test_pages_without_text(html):
     assert main_text(html) in ("", "<")
@@ -140,6 +171,21 @@ def test_pieces_equal_the_library(spark, odd_docs, model_file):
     assert len(rows) == odd_docs.count() and all(r.round_trip and r.n_tokens == len(r.token_ids) for r in rows)
 
 
+def test_text_without_spaces_equals_the_library(model_file):
+    own, table = sentencepiece.SentencePieceProcessor(model_file=model_file), pieces.load_pieces(model_file)
+    rng = random.Random(6)
+    signs = ["的一是不了人我在有他这为之大来以个中上们到说国和地也子时", "abcdefghijklmnopqrstuvwxyz0123456789+/", "etaoinshr", "ab"]
+    texts = ["".join(rng.choices(s, k=rng.randint(90, 2000))) for s in signs for _ in range(15)]
+    texts += ["".join(rng.choices("abc", k=rng.randint(1, 200))) * 4 for _ in range(60)] + ["x" * n for n in range(94, 99)] + ["abc" * 9999]
+    assert [i.tolist() for i in pieces.encode_batch(table, texts)] == own.encode(texts)
+
+
+def test_models_that_do_not_merge_are_refused():
+    pieces.check_ranks(np.array([0.0, 1.0, 2.0, 1e9, 1e9]))
+    with pytest.raises(ValueError, match="BPE"):
+        pieces.check_ranks(np.array([3.17, 4.2]))
+
+
 def test_likelihood_learns_from_both_sides(spark, odd_docs, no_docs):
     rng = np.random.default_rng(3)
     follow = {w: rng.permutation(12)[:2] for w in range(12)}

@@ -9,6 +9,10 @@ In a BPE model a segmentation is right if and only if every two neighbouring
 pieces stay apart when their text is merged by rank, so the search allows only such
 neighbours. Exactly one piece can then end a prefix, and following the backpointers
 gives the same ids as merging pair by pair.
+
+Text without spaces would be one word of its own length. Long words are therefore cut into
+equally long parts that overlap, and two parts are joined at a piece that both have.
+Since only neighbours decide what is right, the joined pieces are those of the whole word.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ _NEVER = np.float64(np.inf)
 LENGTHS_FIRST = (2, 3, 4, 1, 5)
 #: Words of one length that advance together, few enough for the processor's cache.
 TOGETHER = 4_096
+#: Longer words are cut into parts of ``PART`` characters, which begin ``STRIDE`` characters apart.
+PART, STRIDE = 96, 64
 
 
 @dataclass
@@ -77,6 +83,12 @@ def _hash_codes(codes: np.ndarray) -> np.ndarray:
     return out
 
 
+def check_ranks(ranks: np.ndarray) -> None:
+    """Refuses models that are not BPE: their scores are probabilities, not an order of merges."""
+    if (ranks < 0).any() or (ranks % 1 != 0).any():
+        raise ValueError("the model's scores are not merge ranks; only BPE models can be used")
+
+
 def load_pieces(model_file: str) -> PieceTable:
     """Reads a BPE model with byte fallback through the sentencepiece library."""
     import sentencepiece
@@ -87,6 +99,7 @@ def load_pieces(model_file: str) -> PieceTable:
     special = set(byte_ids.tolist()) | {i for i in range(len(texts)) if model.is_control(i) or model.is_unknown(i)}
     rank = np.array([-model.get_score(i) for i in range(len(texts))])
     number = {t: i for i, t in enumerate(texts) if i not in special}
+    check_ranks(rank[list(number.values())])
     joined = {(number[t[:k]], number[t[k:]]): i for t, i in number.items() for k in range(1, len(t))
               if t[:k] in number and t[k:] in number}
     left, right = np.full(len(texts), -1, np.int64), np.full(len(texts), -1, np.int64)
@@ -130,8 +143,8 @@ def _stay_apart(table: PieceTable, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return apart
 
 
-def segment(table: PieceTable, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of equally long words, one after the other, and how many each word has."""
+def segment(table: PieceTable, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece ids of equally long words, one after the other, where each ends in its word, and how many each word has."""
     size = len(words[0])
     codes = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32).reshape(len(words), size)
     prefix = _hash_codes(codes)
@@ -173,9 +186,52 @@ def segment(table: PieceTable, words: list[str]) -> tuple[np.ndarray, np.ndarray
         spelled = [table.byte_ids[list(chr(c).encode("utf-8", "replace"))] for c in codes[row[bare], end[bare] - 1].tolist()]
         sizes = np.ones(len(piece), np.int64)
         sizes[bare] = [len(s) for s in spelled]
-        row, piece = np.repeat(row, sizes), np.repeat(piece, sizes)
+        row, end, piece = np.repeat(row, sizes), np.repeat(end, sizes), np.repeat(piece, sizes)
         piece[piece < 0] = np.concatenate(spelled)
-    return piece.astype(np.int32), np.bincount(row, minlength=len(words))
+    return piece.astype(np.int32), end, np.bincount(row, minlength=len(words))
+
+
+def _shared(ids: np.ndarray, ends: np.ndarray, more: np.ndarray, more_ends: np.ndarray) -> tuple[int, int] | None:
+    """Where two lists of pieces have the same piece at the same place; the second list begins in the first."""
+    tail = int(np.searchsorted(ends, more_ends[0]))
+    for i in range(max(tail, 1), len(ids)):
+        j = int(np.searchsorted(more_ends, ends[i]))
+        if j and j < len(more) and more_ends[j] == ends[i] and more_ends[j - 1] == ends[i - 1] and more[j] == ids[i]:
+            return i, j
+    return None
+
+
+def join_parts(table: PieceTable, word: str, known: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The ids of a long word from those of its parts, which ``known`` holds.
+
+    Where two parts share no piece, as in a long repetition out of step with its pieces, the
+    second one begins anew at the end of a piece of the first. Should that not help either, the whole
+    word advances alone.
+    """
+    ids, ends = known[word[:PART]]
+    done, start = [], STRIDE
+    while start + PART - STRIDE < len(word):
+        more, more_ends = known[word[start:start + PART]]
+        met = _shared(ids, ends, more, more_ends + start)
+        if met:
+            (i, j), offset = met, start
+        else:
+            for i in range(int(np.searchsorted(ends, start)), len(ids)):
+                offset, j = int(ends[i]), -1
+                text = word[offset:start + PART]
+                if i + 1 < len(ids) and ends[i + 1] == ends[i] or not text:
+                    continue
+                if text not in known:
+                    known[text] = segment(table, [text])[:2]
+                more, more_ends = known[text]
+                if _stay_apart(table, ids[i:i + 1].astype(np.int64), more[:1].astype(np.int64))[0]:
+                    break
+            else:
+                return segment(table, [word])[0]
+        done.append(ids[:i + 1])
+        ids, ends = more[j + 1:], more_ends[j + 1:] + offset
+        start += STRIDE
+    return np.concatenate([*done, ids])
 
 
 def encode_batch(table: PieceTable, texts: list[str | None]) -> list[np.ndarray]:
@@ -188,14 +244,26 @@ def encode_batch(table: PieceTable, texts: list[str | None]) -> list[np.ndarray]
         sizes.append(len(words))
     if not number:
         return [np.zeros(0, np.int32) for _ in texts]
+    long = [w for w in number if len(w) > PART]
+    cut = {w[i:i + PART] for w in long for i in range(0, len(w) - PART + STRIDE, STRIDE)}
     by_length: dict[int, list[str]] = {}
-    for word in number:
+    for word in {w for w in number if len(w) <= PART} | cut:
         by_length.setdefault(len(word), []).append(word)
     counts, first, parts, at = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64), [], 0
+    known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for words in (group[i:i + TOGETHER] for group in by_length.values() for i in range(0, len(group), TOGETHER)):
-        ids, n = segment(table, words)
-        rows = [number[w] for w in words]
-        counts[rows], first[rows] = n, at + np.cumsum(n) - n
+        ids, ends, n = segment(table, words)
+        after = np.cumsum(n)
+        for k in [k for k, w in enumerate(words) if w in cut] if cut else []:
+            known[words[k]] = ids[after[k] - n[k]:after[k]], ends[after[k] - n[k]:after[k]]
+        own = [k for k, w in enumerate(words) if w in number]
+        rows = [number[words[k]] for k in own]
+        counts[rows], first[rows] = n[own], at + (after - n)[own]
+        parts.append(ids)
+        at += len(ids)
+    for word in long:
+        ids = join_parts(table, word, known)
+        counts[number[word]], first[number[word]] = len(ids), at
         parts.append(ids)
         at += len(ids)
     pool, used = np.concatenate(parts), np.array(used, np.int64)

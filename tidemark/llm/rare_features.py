@@ -9,13 +9,14 @@ fingerprints are as alike as their filters overlap beyond what chance gives.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql import DataFrame
 
-from tidemark.llm.text_bytes import as_bytes, mix64
+from tidemark.llm.text_bytes import as_bytes, bounded_batches, mix64
+from tidemark.session import ship_package
 
 WINDOW = 32
 #: A feature is the rarest window in at least this many of the neighbourhoods it lies in.
@@ -23,8 +24,6 @@ LASTING = 8
 FILTER_BITS = 2048
 HASHES = 5
 FEATURES = 160
-#: Fingerprints kept at hand, as neighbouring rows and columns often hold the same text.
-KNOWN = 20_000
 
 _C_LOG_C = np.rint(1024 * np.array([0.0, *(c * np.log2(c) for c in range(1, WINDOW + 1))])).astype(np.int64)
 _ADDED = np.diff(_C_LOG_C)
@@ -80,13 +79,8 @@ def fingerprint(text: str | None) -> str:
     return np.packbits(chain, axis=1).tobytes().hex()
 
 
-def likeness_of(a: str, b: str) -> float:
-    """0 to 1: each filter of the shorter chain against its best match in the other, weighted by its bits."""
-    if a == b:
-        return 1.0
-    if not a or not b:
-        return 0.0
-    x, y = (np.frombuffer(bytes.fromhex(s), np.uint64).reshape(-1, FILTER_BITS // 64) for s in sorted((a, b), key=len))
+def _found_in(x: np.ndarray, y: np.ndarray) -> float:
+    """Each filter of one chain against its best match in the other, weighted by its bits."""
     own, other = np.bitwise_count(x).sum(1, dtype=np.int64), np.bitwise_count(y).sum(1, dtype=np.int64)
     total = 0.0
     for bits, n in zip(x, own):
@@ -96,33 +90,46 @@ def likeness_of(a: str, b: str) -> float:
     return total / float(own.sum())
 
 
-@F.pandas_udf(StringType())
-def _fingerprints(texts: pd.Series) -> pd.Series:
-    known = _KNOWN
-    out = []
-    for text in texts:
-        found = known.get(text)
-        if found is None:
-            if len(known) >= KNOWN:
-                known.clear()
-            found = known[text] = fingerprint(text)
-        out.append(found)
-    return pd.Series(out, dtype=object)
-
-
-_KNOWN: dict[str | None, str] = {}
-
-
-@F.pandas_udf(DoubleType())
-def _likenesses(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([likeness_of(x or "", y or "") for x, y in zip(a, b)], dtype="float64")
-
-
-def rare_feature_digest(text: Column | str) -> Column:
-    """The fingerprint of a text column; equal texts have equal ones, null counts as empty."""
-    return _fingerprints(text)
-
-
-def likeness(a: Column | str, b: Column | str) -> Column:
-    """How alike two fingerprint columns are, 0 to 1; two empty ones are equal."""
-    return _likenesses(a, b)
+def likeness_of(a: str, b: str) -> float:
+    """0 to 1: how much of the shorter fingerprint is in the other; of equally long ones the mean of both ways."""
+    if a == b:
+        return 1.0
+    if not a or not b:
+        return 0.0
+    x, y = (np.frombuffer(bytes.fromhex(s), np.uint64).reshape(-1, FILTER_BITS // 64) for s in sorted((a, b), key=len))
+    return _found_in(x, y) if len(x) < len(y) else (_found_in(x, y) + _found_in(y, x)) / 2
+
+
+def compare_texts(rows: DataFrame, text_col: str, others: list[str]) -> DataFrame:
+    """Replaces text columns by their fingerprints and says how alike they are.
+
+    Column ``text_col`` becomes its fingerprint, and so does each column of ``others``, for
+    which ``near_<name>`` (0 to 1) compares it with the first. Equal texts have equal
+    fingerprints; null counts as empty, and two empty texts are equal. All other columns
+    and all rows are kept. Texts are read once, a bounded number of characters at a time. Only the
+    fingerprints of the last row are remembered: they serve again where a text moves on from
+    one column to another, as in a table of documents with their neighbours.
+    """
+    texts = [text_col, *others]
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name not in texts]
+    schema = ", ".join(kept + [f"`{c}` string" for c in texts] + [f"`near_{c}` double" for c in others])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last: dict[str | None, str] = {}
+        for batch in bounded_batches(batches, text_col):
+            printed = []
+            for row in zip(*(batch[c] for c in texts)):
+                known = {}
+                for text in row:
+                    if text not in known:
+                        known[text] = last[text] if text in last else fingerprint(text)
+                last = known
+                printed.append([known[text] for text in row])
+            out = batch.drop(columns=texts).reset_index(drop=True)
+            out[texts] = pd.DataFrame(printed, columns=texts, dtype=object)
+            for i, name in enumerate(others, 1):
+                out[f"near_{name}"] = [likeness_of(p[0], p[i]) for p in printed]
+            yield out
+
+    ship_package(rows.sparkSession)
+    return rows.mapInPandas(run, schema)
