@@ -28,6 +28,17 @@ def _text_key(docs: DataFrame) -> Column:
     return F.shiftrightunsigned(F.xxhash64(docs["text"]), 1)
 
 
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, and all others in one struct, so that their names clash with nothing."""
+    return docs.select(*used, F.struct(F.lit(0).alias(""), *[docs[f"`{c}`"] for c in docs.columns if c not in used]).alias("others"))
+
+
+def _put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of a table before ``_set_aside``."""
+    names = set(docs.columns) - {"others"}
+    return docs.select([F.col(c) if c in names else F.col("others").getField(c).alias(c) for c in columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are long enough and not mostly repetition."""
     ship_package(spark)
@@ -39,27 +50,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Different texts with the same id are different documents: the key orders rows by id, then by text.
     """
-    row_key = _key(docs).cast("decimal(19,0)") * F.lit(Decimal(1 << 63)) + _text_key(docs).cast("decimal(19,0)")
-    keyed = docs.select("*", row_key.alias("row_key"))
+    plain = _set_aside(docs, "doc_id", "text")
+    row_key = _key(plain).cast("decimal(19,0)") * F.lit(Decimal(1 << 63)) + _text_key(plain).cast("decimal(19,0)")
+    keyed = plain.select("*", row_key.alias("row_key"))
     found = simhash.near_duplicates(keyed, shingle=3, radius=2, id_col="row_key")
     dropped = found.where(F.col("row_key") != F.col("component_id")).select("row_key")
-    return keyed.dropDuplicates(["row_key"]).join(dropped, "row_key", "left_anti").select(docs.columns)
+    left = keyed.dropDuplicates(["row_key"]).join(dropped, "row_key", "left_anti").drop("row_key")
+    return _put_back(left, docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one has too."""
-    cut = repeated_text.remove_repeats(docs.drop("n_chars"))
-    changed = {"text": F.col("repeats.text"), "n_chars": F.length("repeats.text").cast("long")}
-    return cut.select([changed[c].alias(c) if c in changed else c for c in docs.columns])
+    cut = repeated_text.remove_repeats(_set_aside(docs.drop("n_chars"), "doc_id", "text"))
+    changed = cut.select("doc_id", F.col("repeats.text").alias("text"), F.length("repeats.text").cast("long").alias("n_chars"), "others")
+    return _put_back(changed, docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many copies of each document as the mix of sources takes, none for some."""
-    keyed = docs.select("*", _key(docs).alias("row_key"), _text_key(docs).alias("text_key"))
+    plain = _set_aside(docs, "doc_id", "text", "source")
+    keyed = plain.select("*", _key(plain).alias("row_key"), _text_key(plain).alias("text_key"))
     copies = mixing.mix_sources(keyed, id_col="row_key", keep=("text_key",)).where("copies > 0")
     copies = copies.select("row_key", "text_key", "copies").dropDuplicates(["row_key", "text_key"])
     taken = keyed.join(copies, ["row_key", "text_key"])
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return _put_back(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("row_key", "text_key", "copies", "copy"),
+                     docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
