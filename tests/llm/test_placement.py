@@ -103,3 +103,15 @@ def test_texts_with_the_same_id_are_different_documents(spark):
                                  "doc_id long, text string, lang string, source string, n_chars long, shard string")
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text) for r in left) == [(1, copied), (7, other), (8, last)]
+
+
+def test_columns_of_any_name_pass_every_stage(spark, odd_docs):
+    clashing = ["row_key", "Text_Key", "repeats", "copies", "copy", "others", "bits", "id", "key", "_doc", "_spans", "size", "a.b", "component_id"]
+    docs = odd_docs.select("*", *[F.concat(F.lit(f"{c} "), F.col("doc_id")).alias(c) for c in clashing])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        plain = stage(spark, odd_docs, "").select("doc_id", "text").collect()
+        after = stage(spark, docs, "")
+        assert after.columns == docs.columns, name
+        rows = after.collect()
+        assert sorted((r[0] or -1, r[1] or "") for r in rows) == sorted((r[0] or -1, r[1] or "") for r in plain), name
+        assert all(r[len(odd_docs.columns):] == tuple(r[0] if r[0] is None else f"{c} {r[0]}" for c in clashing) for r in rows), name
