@@ -23,13 +23,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _safe_micros(ts) -> Column:
+    """Epoch microseconds, kept two days off the limits of a timestamp, so that windows around them exist."""
+    most = 2**63 - 1 - 2 * MICROS_PER_DAY
+    return F.greatest(F.least(F.unix_micros(_col(ts)), F.lit(most)), F.lit(-most))
+
+
 def tumble_start(ts, width_micros: int, offset_micros: int = 0) -> Column:
     """Start of the tumbling window of ``width_micros`` holding ``ts``.
 
     Windows are aligned to the epoch shifted by ``offset_micros``; the start is
     inclusive and the end exclusive.
     """
-    us = F.unix_micros(_col(ts))
+    us = _safe_micros(ts)
     return F.timestamp_micros(us - F.pmod(us - F.lit(offset_micros), F.lit(width_micros)))
 
 
@@ -49,10 +55,15 @@ def utc8_day_start(ts) -> Column:
 
 def utc8_date(ts) -> Column:
     """The UTC+8 calendar date of ``ts`` as a DATE."""
-    us = F.unix_micros(_col(ts)) + F.lit(UTC8_OFFSET_HOURS * MICROS_PER_HOUR)
+    us = _safe_micros(ts) + F.lit(UTC8_OFFSET_HOURS * MICROS_PER_HOUR)
     return F.date_from_unix_date(F.floor(us / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def utc8_date_start(date) -> Column:
+    """The instant at which a UTC+8 calendar date begins."""
+    return F.timestamp_micros(F.unix_date(_col(date)) * F.lit(MICROS_PER_DAY) - F.lit(UTC8_OFFSET_HOURS * MICROS_PER_HOUR))
+
+
 def millis_to_ts(ms) -> Column:
     """Epoch milliseconds to a timestamp; null when out of the timestamp range."""
     c = _col(ms)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, tumble_end, tumble_start, utc8_day_start
 
 
-def _gmv(price: str = "price", quantity: str = "quantity") -> Column:
+def gmv(price: str = "price", quantity: str = "quantity") -> Column:
     return F.col(price) * F.col(quantity)
 
 
@@ -34,7 +34,7 @@ def site_kpi_aggs(exact: bool = True, rsd: float = 0.01) -> list[Column]:
         orders.cast("bigint").alias("order_count"),
         F.count(F.lit(1)).alias("sub_order_count"),
         F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum(_gmv()).cast("bigint").alias("gmv"),
+        F.sum(gmv()).cast("bigint").alias("gmv"),
     ]
 
 
@@ -69,7 +69,7 @@ def site_hourly_partials(sub_orders: DataFrame, ts: str = "order_ts", order_buck
         F.collect_set("order_id").alias("order_ids"),
         F.count(F.lit(1)).alias("sub_order_count"),
         F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum(_gmv()).cast("bigint").alias("gmv"),
+        F.sum(gmv()).cast("bigint").alias("gmv"),
         F.min("line_id").alias("first_line_id"),
         F.min_by("site_name", "line_id").alias("site_name"),
     )

@@ -222,18 +222,20 @@ def parse_keyed_times(feed: DataFrame, value: str = "value") -> DataFrame:
 WORD_CHARS_SEPARATOR = r"[^A-Za-z0-9_]+"
 
 
-def parse_id_time_lines(feed: DataFrame, side: str | None = None, value: str = "value") -> DataFrame:
+def parse_id_time_lines(feed: DataFrame, side: str | None = None, value: str = "value",
+                        keep: list[str] | None = None) -> DataFrame:
     """Splits at runs of characters other than ASCII letters, digits and underscore.
 
     A leading separator gives an empty first field. Needs two fields with the
-    second a decimal integer within 64 bits; further fields are ignored.
+    second a decimal integer within 64 bits; further fields are ignored. ``keep`` names
+    columns of the feed to carry along.
     """
     parts = F.split(F.col(value), WORD_CHARS_SEPARATOR, -1)
     ms = strict_int(F.get(parts, 1), 64, DIGITS_TEXT)
     ok = F.coalesce((F.size(parts) >= 2) & ms.isNotNull(), F.lit(False))
     out = feed.filter(ok)
     cols = ([F.lit(side).alias("side")] if side is not None else []) + [
-        F.col("line_id"), F.get(parts, 0).alias("id"), ms.alias("time_ms"), millis_to_ts(ms).alias("time")]
+        F.col("line_id"), F.get(parts, 0).alias("id"), ms.alias("time_ms"), millis_to_ts(ms).alias("time"), *(keep or [])]
     return out.select(*cols)
 
 

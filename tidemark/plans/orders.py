@@ -16,6 +16,8 @@ from tidemark.plans.feeds import PARSE_ORDER_PAYMENT_LINES_SQL
 from tidemark.sources.tables import read_table
 
 MATCH_WINDOW_SECONDS = 3600
+#: No window is added to later times, whose sum would not be a timestamp.
+LAST_MICROS = 9_223_000_000_000_000_000
 
 
 def orders_and_payments(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -26,7 +28,11 @@ def orders_and_payments(spark: SparkSession, base: str) -> tuple[DataFrame, Data
 
 def match_orders_payments(orders: DataFrame, payments: DataFrame,
                           window_seconds: int = MATCH_WINDOW_SECONDS) -> DataFrame:
-    """Every (order line, payment line) pair with equal id and payment within the window."""
+    """Every (order line, payment line) pair with equal id and payment within the window.
+
+    Orders in the last hours that a timestamp can hold, which only wrong times reach, match nothing.
+    """
+    orders = orders.filter(F.unix_micros("time") < LAST_MICROS)
     o = orders.select(F.col("id").alias("o_id"), F.col("time").alias("order_time"))
     p = payments.select(F.col("id").alias("p_id"), F.col("time").alias("payment_time"))
     return (joins.interval_join(o, p, "o_id", "p_id", "order_time", "payment_time", 0, window_seconds)

@@ -1,8 +1,9 @@
 """The live sales dashboard: per-site KPIs and the top products of each day.
 
 Two streaming queries read the sub-order feed. Each lands the lines it has not seen
-before, partitioned by day, and works out the days that a micro-batch touches anew from
-the landed lines. However late a line comes, it counts, and no state grows with the feed.
+before, partitioned by day, and adds them to the day's running totals
+(``tidemark.streaming.day_totals``). A refresh costs as much as its new lines, not as the
+day so far. However late a line comes, it counts, and no state grows with the feed.
 
 * Site KPIs. Each micro-batch publishes the KPIs of every (day, site) it touches, with
   their JSON document. Unparsable lines go to a quarantine table.
@@ -14,15 +15,15 @@ Published tables are written per batch id, so a replayed batch rewrites its own
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import site_kpis_json
-from tidemark.functions.time import utc8_date
+from tidemark.functions.time import utc8_date, utc8_date_start
 from tidemark.operators import aggregates, parsing, ranking
 from tidemark.session import run_folder
 from tidemark.sources.tables import stream_table
-from tidemark.streaming import landing, runner
+from tidemark.streaming import day_totals, landing, runner
 
 
 def _typed(batch: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
@@ -38,7 +39,9 @@ def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, trigger: dict |
     """Starts the site-KPI query over a sub-order feed stream; ``ts`` decides a line's day.
 
     Writes ``<out>/updates`` (one row per touched site-day and batch), ``<out>/lines``
-    (typed lines, each once) and ``<out>/quarantine`` (rejected lines with their raw text).
+    (typed lines, each once), ``<out>/orders`` (each order of a site-day once),
+    ``<out>/totals`` (running totals of recent days) and ``<out>/quarantine`` (rejected lines with
+    their raw text).
     """
     spark = feed.sparkSession
 
@@ -46,15 +49,37 @@ def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, trigger: dict |
         good, rejected = _typed(batch, ts)
         fresh = landing.land_once(good, f"{out}/lines", batch_id, ["arrival_day", "day"])
         landing.land_once(rejected, f"{out}/quarantine", batch_id, ["arrival_day"])
-        lines = landing.landed(spark, f"{out}/lines", good.schema, F.col(runner.BATCH) <= batch_id)
-        touched = fresh.select("day", "site_id").distinct()
-        lines = lines.filter(landing.days_of(fresh, "day")).join(touched, ["day", "site_id"], "left_semi")
-        kpis = aggregates.site_daily_kpis(lines, ts=ts).withColumn("json", site_kpis_json())
-        runner.write_batch(kpis, f"{out}/updates", batch_id)
+        orders = landing.land_once(fresh.select(*_ORDER_KEY), f"{out}/orders", batch_id, ["day"], _ORDER_KEY)
+
+        def recount(days: Column) -> DataFrame:
+            lines, known = (landing.landed(spark, f"{out}/{table}", df.schema, F.col(runner.BATCH) <= batch_id).filter(days)
+                            for table, df in (("lines", good), ("orders", orders)))
+            return _site_changes(lines, known)
+
+        changes = _site_changes(fresh, orders)
+        totals = day_totals.add_changes(changes, day_totals.newest_day(fresh), f"{out}/totals", batch_id, ["day", "site_id"], [
+            F.min_by("site_name", "first_line_id").alias("site_name"), F.min("first_line_id").alias("first_line_id"),
+            *[F.sum(c).alias(c) for c in _SITE_SUMS]], recount)
+        kpis = totals.join(changes.select("day", "site_id"), ["day", "site_id"], "left_semi").select(
+            utc8_date_start("day").alias("day_start"), *aggregates.KPI_COLUMNS[1:])
+        runner.write_batch(kpis.withColumn("json", site_kpis_json()), f"{out}/updates", batch_id)
 
     return (runner.start_batches(feed, publish, f"{checkpoint}/kpis", trigger),)
 
 
+_ORDER_KEY = ("day", "site_id", "order_id")
+_SITE_SUMS = ("order_count", "sub_order_count", "quantity", "gmv")
+
+
+def _site_changes(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """What lines and orders not counted before add to the KPIs of their site-day."""
+    counted = lines.groupBy("day", "site_id").agg(
+        F.min_by("site_name", "line_id").alias("site_name"), F.min("line_id").alias("first_line_id"),
+        F.count("*").alias("sub_order_count"), F.sum("quantity").alias("quantity"), F.sum(aggregates.gmv()).alias("gmv"))
+    known = orders.groupBy("day", "site_id").agg(F.count("*").alias("order_count"))
+    return counted.join(known, ["day", "site_id"], "left").fillna(0, ["order_count"])
+
+
 def final_site_kpis(spark: SparkSession, out: str) -> DataFrame:
     """The latest published KPIs of every (day, site)."""
     return runner.latest_per_key(runner.read_batches(spark, f"{out}/updates"), ["day_start", "site_id"])
@@ -63,20 +88,32 @@ def final_site_kpis(spark: SparkSession, out: str) -> DataFrame:
 _TOTALS_OF = ["line_id", "merchandise_id", "quantity"]
 
 
+def _item_changes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("day", "merchandise_id").agg(F.sum("quantity").alias("quantity"))
+
+
 def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, trigger: dict | None = None,
                       ts: str = "arrival_ts"):
-    """Starts the top-N products query; writes ``<out>/reports`` and ``<out>/lines``."""
+    """Starts the top-N products query; writes ``<out>/reports``, ``<out>/lines`` and ``<out>/totals``.
+
+    The running totals of recent days have a row for each product sold.
+    """
     spark = feed.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         good = _typed(batch, ts)[0].select(*_TOTALS_OF, ts, "arrival_day", "day")
         fresh = landing.land_once(good, f"{out}/lines", batch_id, ["arrival_day", "day"])
-        lines = landing.landed(spark, f"{out}/lines", good.schema, F.col(runner.BATCH) <= batch_id)
-        lines = lines.filter(landing.days_of(fresh, "day"))
-        added = fresh.groupBy("day").agg(F.sum("quantity").alias("_added"))
-        totals = lines.groupBy("day").agg(F.sum("quantity").alias("_total")).join(added, "day")
-        changed = totals.filter((F.col("_added") != 0) | (F.col("_total") == F.col("_added"))).select("day")
-        sold = aggregates.item_daily_quantity(lines.join(changed, "day", "left_semi"), ts=ts)
+
+        def recount(days: Column) -> DataFrame:
+            return _item_changes(landing.landed(spark, f"{out}/lines", good.schema, F.col(runner.BATCH) <= batch_id).filter(days))
+
+        changes = _item_changes(fresh)
+        totals = day_totals.add_changes(changes, day_totals.newest_day(fresh), f"{out}/totals", batch_id, ["day", "merchandise_id"],
+                                        [F.sum("quantity").alias("quantity")], recount)
+        added = changes.groupBy("day").agg(F.sum("quantity").alias("_added"))
+        changed = totals.groupBy("day").agg(F.sum("quantity").alias("_total")).join(added, "day").filter(
+            (F.col("_added") != 0) | (F.col("_total") == F.col("_added"))).select("day")
+        sold = totals.join(changed, "day", "left_semi").withColumn("day_start", utc8_date_start("day"))
         runner.write_batch(ranking.top_n_items(sold, n), f"{out}/reports", batch_id)
 
     return runner.start_batches(feed, publish, f"{checkpoint}/leaderboard", trigger)

@@ -20,7 +20,7 @@ from tidemark.functions.time import tumble_start, utc8_date
 from tidemark.operators import joins, lateness, parsing, sequences
 from tidemark.plans.dimensions import PRODUCT_VALUES, user_polls
 from tidemark.plans.keyed_times import DELAY_MS, LATENESS_MS, WINDOW_MS, formatted_window_summary, too_late_rows
-from tidemark.plans.orders import match_orders_payments
+from tidemark.plans.orders import MATCH_WINDOW_SECONDS, match_orders_payments
 from tidemark.plans.text import TIMED_TOKENS_SQL
 from tidemark.session import run_folder
 from tidemark.sources.kafka import check_topics, read_topic, write_topic
@@ -34,34 +34,62 @@ _LOG = logging.getLogger(__name__)
 
 MATCH_LINES = T.StructType([T.StructField("id", T.StringType()), T.StructField("time", T.TimestampType()),
                              T.StructField("is_order", T.BooleanType()), T.StructField("day", T.DateType())])
+#: How far a line's time may trail the newest arrival before its partners are looked up in the landed lines.
+MATCH_DELAY_SECONDS = 3600
 
 
 def order_payment_lines(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Parsed lines of both feeds in one stream, with the UTC+8 day of their time."""
+    """Parsed lines of both feeds in one stream, with their arrival and the UTC+8 day of their time."""
     def lines(feed: DataFrame, is_order: bool) -> DataFrame:
-        parsed = parsing.parse_id_time_lines(feed).filter(F.col("time").isNotNull())
-        return parsed.select("id", "time", F.lit(is_order).alias("is_order"), utc8_date("time").alias("day"))
+        parsed = parsing.parse_id_time_lines(feed, keep=["arrival_ts"]).filter(F.col("time").isNotNull())
+        return parsed.select("id", "time", F.lit(is_order).alias("is_order"), utc8_date("time").alias("day"), "arrival_ts")
 
     return lines(orders, True).unionByName(lines(payments, False))
 
 
+def _pairs(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Matches with one line from each side, whichever of the two is the order."""
+    return match_orders_payments(some.filter("is_order"), others.filter("not is_order")).unionByName(
+        match_orders_payments(others.filter("is_order"), some.filter("not is_order")))
+
+
 def start_order_payment_match(orders: DataFrame, payments: DataFrame, table: str, checkpoint: str,
                               trigger: dict | None = None):
     """Interval join of two line streams; matches go to ``<table>/matches``, lines to ``<table>/lines``.
 
-    A micro-batch joins its orders and payments with each other and with the landed lines
-    of the days around theirs, so a pair is found however far apart its lines arrive, and
-    nothing is kept in memory between batches.
+    A watermark trails the newest arrival by ``MATCH_DELAY_SECONDS`` and the match window. Lines from there on
+    are open: each batch stores them in ``<table>/open`` for the next one, so the state is about two
+    hours of lines however long the job runs. A line joins its own batch and the open lines. One
+    that comes too late for these joins the landed lines of the days around it, so
+    every pair is found however far apart its lines arrive. Times of the future move no watermark;
+    such a line stays open until its time has come.
     """
     spark = orders.sparkSession
+    window = MATCH_WINDOW_SECONDS * 1_000_000
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        earlier = landing.landed_before(spark, f"{table}/lines", MATCH_LINES, batch_id).filter(
-            landing.days_of(batch, "day", around=1))
-        landing.land(batch, f"{table}/lines", batch_id, ["day"])
-        fresh = match_orders_payments(batch.filter("is_order"), batch.unionByName(earlier).filter("not is_order"))
-        older = match_orders_payments(earlier.filter("is_order"), batch.filter("not is_order"))
-        runner.write_batch(fresh.unionByName(older), f"{table}/matches", batch_id)
+        newest = batch.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
+        lines = batch.drop("arrival_ts")
+        stored = runner.previous_state(spark, f"{table}/open", batch_id, MATCH_LINES)
+        # The stored row without an id holds the watermark.
+        since = stored.filter("id IS NULL").agg(F.max(F.unix_micros("time"))).first()[0]
+        landing.land(lines, f"{table}/lines", batch_id, ["day"])
+        waiting = stored.filter("id IS NOT NULL")
+        late = F.lit(False) if since is None else F.unix_micros("time") < since + window
+        found = match_orders_payments(lines.filter("is_order"), lines.filter("not is_order")).unionByName(
+            _pairs(lines.filter(~late), waiting))
+        latecomers = lines.filter(late)
+        if not latecomers.isEmpty():
+            earlier = landing.landed_before(spark, f"{table}/lines", MATCH_LINES, batch_id)
+            found = found.unionByName(_pairs(latecomers, earlier.filter(landing.days_of(latecomers, "day", around=1))))
+        runner.write_batch(found, f"{table}/matches", batch_id)
+
+        marks = [m for m in (since, newest and newest - MATCH_DELAY_SECONDS * 1_000_000 - window) if m is not None]
+        mark = spark.range(len(marks[:1])).select(
+            F.lit(None).cast("string").alias("id"), F.timestamp_micros(F.lit(max(marks, default=0))).alias("time"),
+            F.lit(None).cast("boolean").alias("is_order"), F.lit(None).cast("date").alias("day"))
+        still_open = waiting.unionByName(lines).filter(F.unix_micros("time") >= max(marks, default=0))
+        runner.write_batch(still_open.unionByName(mark), f"{table}/open", batch_id)
 
     return runner.start_batches(order_payment_lines(orders, payments), publish, checkpoint, trigger)
 

@@ -8,8 +8,6 @@ looks back at the batches before it only, so replays change nothing.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,10 +17,14 @@ from tidemark.streaming.runner import BATCH
 
 
 def days_of(df: DataFrame, day: str, around: int = 0) -> Column:
-    """The condition that ``day`` is one of those in ``df``, or up to ``around`` days away."""
-    days = [r[0] for r in df.select(day).distinct().collect()]
-    near = {d + datetime.timedelta(days=k) for d in days if d is not None for k in range(-around, around + 1)}
-    return F.coalesce(F.col(day).isin(sorted(near)), F.lit(None in days))
+    """The condition that ``day`` is one of those in ``df``, or up to ``around`` days away.
+
+    Days are compared by number, since a wrong time may lie in a year that Python's dates don't reach.
+    """
+    number = F.unix_date(day)
+    days = [r[0] for r in df.select(number).distinct().collect()]
+    near = {d + k for d in days if d is not None for k in range(-around, around + 1)}
+    return F.coalesce(number.isin(sorted(near)), F.lit(None in days))
 
 
 def land(df: DataFrame, table: str, batch_id: int, by: list[str]) -> None:
@@ -43,15 +45,18 @@ def landed_before(spark: SparkSession, table: str, schema: T.StructType, batch_i
     return landed(spark, table, schema, F.col(BATCH) < batch_id)
 
 
-def land_once(df: DataFrame, table: str, batch_id: int, by: list[str], key: str = "line_id") -> DataFrame:
+def land_once(df: DataFrame, table: str, batch_id: int, by: list[str], key: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Lands the rows whose key no earlier batch has landed, and returns them.
 
     Copies of a row fall in the same partition (``by[0]``), so only the partitions that
-    the batch touches are searched.
+    the batch touches are searched, and of these only the keys. Parquet skips what lies outside the
+    batch's range of the last key, which for a sequence like ``line_id`` is nearly all.
     """
-    spark, unique = df.sparkSession, df.dropDuplicates([key])
-    earlier = landed_before(spark, table, unique.schema, batch_id).filter(days_of(unique, by[0])).select(key)
-    land(unique.join(earlier, key, "left_anti").select(unique.columns), table, batch_id, by)
+    spark, unique = df.sparkSession, df.dropDuplicates([*key])
+    low, high = unique.agg(F.min(key[-1]), F.max(key[-1])).first()
+    earlier = landed_before(spark, table, unique.schema, batch_id).filter(
+        days_of(unique, by[0]) & F.col(key[-1]).between(low, high)).select(*key)
+    land(unique.join(earlier, [*key], "left_anti").select(unique.columns), table, batch_id, by)
     return landed(spark, table, unique.schema, F.col(BATCH) == batch_id)
 
 

@@ -28,7 +28,8 @@ def judge_orders(lines: DataFrame, window_seconds: int = MATCH_WINDOW_SECONDS) -
     newest_first = Window.partitionBy("id").orderBy(F.col("time").desc(), "is_order").rowsBetween(Window.unboundedPreceding, 0)
     paid_at = F.last(F.when(~F.col("is_order"), F.col("time")), ignorenulls=True).over(newest_first)
     orders = lines.select("id", "time", "is_order").distinct().withColumn("paid_at", paid_at).filter("is_order")
-    in_time = F.col("paid_at") <= F.col("time") + F.expr(f"INTERVAL {window_seconds} SECONDS")
+    # In seconds, since adding to the last time that a timestamp can hold would fail.
+    in_time = F.unix_micros("paid_at") / 1_000_000 - F.unix_micros("time") / 1_000_000 <= window_seconds
     return orders.groupBy(F.col("id").alias("o_id")).agg(
         F.min("time").alias("order_time"), F.min_by("paid_at", "time").alias("late_payment_time"),
         F.coalesce(F.bool_or(in_time), F.lit(False)).alias("paid"))
@@ -40,6 +41,7 @@ def start_unpaid_order_alerts(orders: DataFrame, payments: DataFrame, out: str,
     spark = orders.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.drop("arrival_ts")
         earlier = landing.landed_before(spark, f"{out}/lines", MATCH_LINES, batch_id)
         earlier = earlier.join(batch.select("id").distinct(), "id", "left_semi").select(batch.columns)
         landing.land(batch, f"{out}/lines", batch_id, ["day"])
