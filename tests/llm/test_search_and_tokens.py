@@ -65,7 +65,7 @@ def test_skipping_blocks_loses_no_document(monkeypatch):
     segment = ranked_search.Segment(len(texts), sum(sizes))
     for at in range(0, 500, 90):
         segment.add(pd.DataFrame({"id": range(at, min(at + 90, 500)), "text": texts[at:at + 90]}))
-    rows = segment.rows()
+    rows = pd.concat(segment.rows(together=7), ignore_index=True)
     m, lists, skipped = rows["m"][0], {r.term: r for r in rows[1:].itertuples()}, 0
     for query in range(60):
         terms = rng.sample(vocabulary, 8)

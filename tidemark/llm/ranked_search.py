@@ -36,7 +36,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 BLOCK = 128
 #: A segment is closed with the batch that brings it to this many postings.
-SEGMENT_POSTINGS = 2_000_000
+SEGMENT_POSTINGS = 500_000
 #: Documents that are scored before the lists are judged anew.
 STRIDE = 2_048
 QUERIES_TOGETHER = 1_000
@@ -58,9 +58,10 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for bits in (7, 14, 21, 28):
         sizes += values >> bits > 0
     ends = np.cumsum(sizes)
-    number = np.repeat(np.arange(len(values)), sizes)
-    inside = np.arange(len(number)) - np.repeat(ends - sizes, sizes)
-    raw = (values[number] >> 7 * inside & 127).astype(np.uint8)
+    raw = np.empty(int(sizes.sum()), np.uint8)
+    for k in range(5):
+        long = np.flatnonzero(sizes > k)
+        raw[ends[long] - sizes[long] + k] = values[long] >> 7 * k & 127
     raw[ends - 1] |= 128
     return raw, ends
 
@@ -95,8 +96,8 @@ class Segment:
             self.parts.append(np.unique(np.concatenate(found), return_counts=True))
             self.postings += len(self.parts[-1][0])
 
-    def rows(self) -> pd.DataFrame:
-        """A row for each term, and one without a term that holds the documents.
+    def rows(self, together: int = 20_000) -> Iterator[pd.DataFrame]:
+        """A row without a term that holds the documents, and then one for each term.
 
         Documents are numbered by id, so that equal scores need no look at the ids. Those without one come last.
         """
@@ -123,15 +124,16 @@ class Segment:
         blocks = np.cumsum((sizes + BLOCK - 1) // BLOCK)
         bytes_at = np.concatenate(([0], ends[1::2][np.cumsum(sizes) - 1]))
         heads["end"] = ends[2 * last + 1] - np.repeat(bytes_at[:-1], np.diff(blocks, prepend=0))
-        packed, head_bytes = raw.tobytes(), heads.tobytes()
-        cuts, wide = bytes_at.tolist(), (np.concatenate(([0], blocks)) * _HEAD.itemsize).tolist()
-        rows = pd.DataFrame({
-            "term": [t.decode("utf-8") for t in self.number], "n_docs": sizes,
-            "blocks": [head_bytes[a:b] for a, b in zip(wide, wide[1:])], "postings": [packed[a:b] for a, b in zip(cuts, cuts[1:])],
-            "ids": None, "m": None})
-        docs = pd.DataFrame({"term": [None], "n_docs": [len(m)], "blocks": [None], "postings": [None],
-                             "ids": [ids.dropna().tolist()], "m": [m]})
-        return pd.concat([docs, rows], ignore_index=True)
+        wide = np.concatenate(([0], blocks))
+        yield pd.DataFrame({"term": [None], "n_docs": [len(m)], "blocks": [None], "postings": [None],
+                            "ids": [ids.dropna().tolist()], "m": [m]})
+        terms = list(self.number)
+        for at in range(0, len(terms), together):
+            cuts, ends = bytes_at[at:at + together + 1].tolist(), wide[at:at + together + 1].tolist()
+            yield pd.DataFrame({
+                "term": [t.decode("utf-8") for t in terms[at:at + together]], "n_docs": sizes[at:at + together],
+                "blocks": [heads[a:b].tobytes() for a, b in zip(ends, ends[1:])],
+                "postings": [raw[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], "ids": None, "m": None})
 
 
 @dataclass
@@ -151,8 +153,12 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark = docs.sparkSession
     ship_package(spark)
-    length = F.regexp_count(docs[text_col], F.lit(TERM))
-    n_docs, n_terms = docs.select(length.alias("n")).where("n > 0").agg(F.count("*"), F.sum("n")).first()
+
+    @F.pandas_udf("long")
+    def length(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(terms_of(text)) for text in texts], dtype="int64")
+
+    n_docs, n_terms = docs.select(length(docs[text_col]).alias("n")).where("n > 0").agg(F.count("*"), F.sum("n")).first()
     columns = ["segment", "term", "n_docs", "blocks", "postings", "ids", "m"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,15 +166,10 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         for batch in bounded_batches(batches, "text", 2_000_000):
             segment.add(batch)
             if segment.postings >= SEGMENT_POSTINGS:
-                yield from parts(segment, name)
+                yield from (rows.assign(segment=name)[columns] for rows in segment.rows())
                 name, segment = name + 1, Segment(n_docs, n_terms)
         if segment.postings:
-            yield from parts(segment, name)
-
-    def parts(segment: Segment, name: int) -> Iterator[pd.DataFrame]:
-        rows = segment.rows().assign(segment=name)[columns]
-        for at in range(0, len(rows), 50_000):
-            yield rows.iloc[at:at + 50_000]
+            yield from (rows.assign(segment=name)[columns] for rows in segment.rows())
 
     kind = docs.schema[id_col].dataType.simpleString()
     path = run_folder(spark, "search_index")
