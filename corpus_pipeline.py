@@ -29,14 +29,16 @@ def _text_key(docs: DataFrame) -> Column:
 
 
 def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
-    """The columns that a stage uses, and all others in one struct, so that their names clash with nothing."""
-    return docs.select(*used, F.struct(F.lit(0).alias(""), *[docs[f"`{c}`"] for c in docs.columns if c not in used]).alias("others"))
+    """The columns that a stage uses, and all others under numbered names, which clash with nothing."""
+    others = [c for c in docs.columns if c not in used]
+    return docs.select(*used, *[docs[f"`{c}`"].alias(f"other_{i}") for i, c in enumerate(others)])
 
 
 def _put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The columns of a table before ``_set_aside``."""
-    names = set(docs.columns) - {"others"}
-    return docs.select([F.col(c) if c in names else F.col("others").getField(c).alias(c) for c in columns])
+    others = iter(c for c in docs.columns if c.startswith("other_"))
+    own = set(docs.columns)
+    return docs.select([F.col(c) if c in own and not c.startswith("other_") else F.col(next(others)).alias(c) for c in columns])
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one has too."""
     cut = repeated_text.remove_repeats(_set_aside(docs.drop("n_chars"), "doc_id", "text"))
-    changed = cut.select("doc_id", F.col("repeats.text").alias("text"), F.length("repeats.text").cast("long").alias("n_chars"), "others")
+    changed = cut.withColumns({"text": F.col("repeats.text"), "n_chars": F.length("repeats.text").cast("long")}).drop("repeats")
     return _put_back(changed, docs.columns)
 
 
