@@ -43,13 +43,41 @@ def test_word_event_lines(spark):
 def bodies(spark):
     """Made-up documents with values that JSON readers treat differently."""
     rows = [(1, '{"a":NaN}'), (2, '{"a":"\\ud83d"}'), (3, '{"scores":{"x":1' + "0" * 400 + ',"y":2}}'), (4, '{"a":1,"a":2}'),
-            (5, '{"a":1} x'), (6, None)]
+            (5, '{"a":1} x'), (6, None), (7, '{"a":1}] x'), (8, '{"a":1},{"b":2}'), (9, '{"a":{"b":1,"b":[1,null]}}'),
+            (10, '{"a":-' + "7" * 1500 + ',"b":"1e999 \\" 5","c":[1e999,0.10]}'), (11, '{1' + "0" * 40 + ":2}"),
+            (12, '{"a":01,"b":1e999}'), (13, '{"scores":{"a":true,"b":"9","c":null,"d":-1.5,"e":1e2}}'), (14, '"{}"'),
+            (15, "{}"), (16, '{"scores":"{}"}')]
     return spark.createDataFrame(rows, "doc_id long, body string")
 
 
 def test_documents(bodies):
     found = {r[0]: r[1:] for r in bodies.select("doc_id", documents.is_json_object("body"), documents.json_fields("body"),
                                                 documents.sorted_scores("body")).collect()}
-    assert [found[i][0] for i in range(1, 7)] == [False, True, True, True, False, False]
-    assert found[2][1][0].value_json == '"?"' and found[4][1] == [("a", "2")]
+    assert sorted(i for i in found if found[i][0]) == [2, 3, 4, 9, 10, 13, 15, 16]
+    assert all(found[i][1] is None for i in found if not found[i][0])
+    assert found[2][1][0].value_json == '"?"' and found[4][1] == [("a", "2")] and found[15][1] == []
+    assert found[9][1] == [("a", '{"b":[1,null]}')]
+    assert dict(found[10][1]) == {"a": "-" + "7" * 1500, "b": '"1e999 \\" 5"', "c": "[1e999,0.10]"}
     assert found[3][2] == [("x", float("inf")), ("y", 2.0)]
+    assert found[13][2] == [("e", 100.0), ("d", -1.5), ("a", None), ("b", None), ("c", None)]
+    assert found[16][2] is None
+
+
+def test_upsert_keeps_large_numbers(bodies):
+    one = bodies.filter("doc_id = 10").select(documents.json_upsert_fields("body", a=[1], d=None)).first()[0]
+    assert '"c":[1e999,0.10]' in one and '"a":[1]' in one and '"d":null' in one
+
+
+def test_many_large_numbers_in_one_document(spark):
+    body = '{"a":[' + ",".join(["1" * 40] * 50_000) + "]}"
+    row = spark.createDataFrame([(body,)], "body string").select(documents.json_to_map("body")).first()[0]
+    assert '{"a":' + row["a"] + "}" == body
+
+
+def test_fields_in_use(spark):
+    # Made-up documents.
+    rows = [('{"a":1,"a":"x","b":{"c":[1,2.0,[null]],"d.e":{}}}',), ('{"a":"y","b":{"c":[3]},"":true}',), ("[1]",), ("{}",)]
+    got = documents.fields_in_use(spark.createDataFrame(rows, "body string")).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("", "boolean", 1, 1), ("a", "string", 2, 2), ("b", "object", 2, 2), ("b.c", "array", 2, 2), ("b.c[]", "array", 1, 1),
+        ("b.c[]", "decimal", 1, 1), ("b.c[]", "integer", 2, 2), ("b.c[][]", "null", 1, 1), ("b.d.e", "object", 1, 1)]

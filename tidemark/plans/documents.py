@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import documents
-from tidemark.session import ship_package
 from tidemark.sources.tables import read_table
 
 
 def _docs(spark: SparkSession, base: str) -> DataFrame:
-    ship_package(spark)
     return read_table(spark, base, "profile_docs")
 
 
@@ -44,6 +42,11 @@ def profile_score_ranking(spark: SparkSession, base: str) -> DataFrame:
             .select("doc_id", documents.sorted_scores("body").alias("entries")))
 
 
+def profile_docs_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Every field of the collection at any depth, with its types and how often each occurs."""
+    return documents.fields_in_use(_docs(spark, base))
+
+
 # DuckDB statements of the same results (repeated keys aside).
 PROFILE_DOCS_SCAN_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS documents,
