@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import data_dir, duck_views, sorted_rows
 
-PLAN_MODULES = ["baskets", "feeds", "sales", "dimensions", "keyed_times", "words", "text", "orders", "documents"]
+PLAN_MODULES = ["baskets", "buyers", "feeds", "sales", "dimensions", "keyed_times", "words", "text", "orders", "documents"]
 
 
 def _pairs():

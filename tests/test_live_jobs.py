@@ -8,13 +8,14 @@ import pytest
 
 from tests.conftest import data_dir, duck_views, sorted_rows
 from tests.test_streaming import chunk_stream, sample, stage, stage_out_of_order
-from tidemark.streaming import jobs, live_sql, monitor_reports, products, runner, unpaid
+from tidemark.streaming import jobs, live_sql, monitor_reports, products, runner, silence, unpaid
 
 JOBS = {
     "products": (products.suborders_with_last_known_product_stream, products.SUBORDERS_WITH_LAST_KNOWN_PRODUCT_STREAM_SQL),
     "monitor": (jobs.late_data_monitor_reports, monitor_reports.LATE_DATA_MONITOR_REPORTS_SQL),
     "words": (jobs.word_count_alerts_stream, jobs.WORD_COUNT_ALERTS_STREAM_SQL),
     "unpaid": (unpaid.unpaid_order_alerts, unpaid.UNPAID_ORDER_ALERTS_SQL),
+    "silence": (silence.silent_site_alerts, silence.SILENT_SITE_ALERTS_SQL),
     "sql": (live_sql.live_feed_sql, live_sql.LIVE_FEED_SQL_SQL),
 }
 
@@ -72,3 +73,17 @@ def test_product_values_when_polls_and_lines_are_cut_up(spark, tmp_path):
         f"{tmp_path}/out", f"{tmp_path}/cp_s"))
     got = spark.read.parquet(f"{tmp_path}/out").drop("day", runner.BATCH)
     assert sorted_rows(got.collect()) == expected(products.SUBORDERS_WITH_LAST_KNOWN_PRODUCT_STREAM_SQL)
+
+
+def test_silent_sites_are_reported_while_silent(spark, tmp_path):
+    feed = sample(spark, "suborder_feed")
+    out, source = f"{tmp_path}/out", f"{tmp_path}/src"
+    stage(feed, source, 6, 0, 4)
+    stream = chunk_stream(spark, feed, source)
+    runner.run_available(silence.start_silent_site_alerts(stream, out, f"{tmp_path}/cp"))
+    early = silence.read_silent_sites(spark, out).filter("resumed_at IS NULL").select("site_id", "silent_since").collect()
+    stage(feed, source, 6, 4, 6)
+    runner.run_available(silence.start_silent_site_alerts(stream, out, f"{tmp_path}/cp"))
+    final = silence.read_silent_sites(spark, out).collect()
+    assert early and {tuple(r) for r in early} <= {(r.site_id, r.silent_since) for r in final}
+    assert sorted_rows(final) == expected(silence.SILENT_SITE_ALERTS_SQL)

@@ -16,11 +16,11 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from tidemark.plans import baskets, dimensions, documents, feeds, keyed_times, orders, sales, text, words
-from tidemark.streaming import dashboard, ingest, jobs, live_sql, products, unpaid
+from tidemark.plans import baskets, buyers, dimensions, documents, feeds, keyed_times, orders, sales, text, words
+from tidemark.streaming import dashboard, ingest, jobs, live_sql, products, silence, unpaid
 
-BATCH_MODULES = [feeds, sales, dimensions, keyed_times, words, text, orders, documents, baskets]
-STREAMING_MODULES = [dashboard, ingest, jobs, live_sql, products, unpaid]
+BATCH_MODULES = [feeds, sales, dimensions, keyed_times, words, text, orders, documents, baskets, buyers]
+STREAMING_MODULES = [dashboard, ingest, jobs, live_sql, products, silence, unpaid]
 
 
 def _is_job(fn) -> bool:
