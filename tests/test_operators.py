@@ -187,7 +187,7 @@ def test_next_greater_matches_brute_force(spark, seed):
         seen[k] += 1
         line += 1
     df = spark.createDataFrame(rows, "line_id bigint, word string, frequency int")
-    got = next_greater.next_greater_distance(df, "word", "frequency", "line_id", block_rows=7, rows_per_block=13)
+    got = next_greater.next_greater_distance(df, "word", "frequency", "line_id", block_rows=7, rows_per_block=13, span=3)
     got = {r.line_id: r.distance for r in got.collect()}
     by_key = {}
     for line_id, k, v in rows:
@@ -226,6 +226,17 @@ def test_position_by_is_a_total_order(spark, rows_per_block):
     assert sorted((r.pos, r.line_id) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
 
 
+def test_next_greater_in_a_falling_series(spark):
+    values = [*range(300, 0, -1), 150, 400]
+    df = spark.createDataFrame([("a", v, i) for i, v in enumerate(values)], "word string, frequency int, line_id long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = next_greater.next_greater_distance(df, "word", "frequency", "line_id", block_rows=10, span=4).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [r.distance for r in sorted(got, key=lambda r: r.line_id)] == brute_next_greater(values)
+
+
 def test_enrich_left_keeps_matched_nulls(spark):
     facts = spark.createDataFrame([(1, 187699), (2, 187690), (3, 5)], "line_id int, merchandise_id bigint")
     dim = spark.createDataFrame([(187699, "iphone", "x"), (5, None, "t")], "merchandise_id bigint, merchandise_name string, merchandise_type string")
