@@ -15,7 +15,9 @@ def _accepted(spark, values, classify):
 GOOD_SUB_ORDERS = ['{"orderId":1}', ' {"orderId":"6"} ', '{"orderId":-5,"other":{"a":[1]}}', "{}",
                    '{"timestamp":-9223372036854775808}', '{"orderId":1,"_end":"1"}']
 BAD_SUB_ORDERS = ['{"orderId":2} {"x":1}', '{"orderId":3}}', "{'orderId':4}", '{"orderId":5,"other":NaN}', '{"orderId":"6\\n"}',
-                  '{"orderId":7},{"_end":"1"}', '{"orderId":8}]', "[]", "null", "", None, '{"orderId":1.5}', '{"orderId"', "{}{}"]
+                  '{"orderId":7},{"_end":"1"}', '{"orderId":8}]', "[]", "null", "", None, '{"orderId":1.5}', '{"orderId":""}',
+                  '{"orderId":"1,2"}', '{"orderId":" 9"}', '{"orderStatus":2147483648}', '{"price":9223372036854775808}', '{"price":"-"}',
+                  '{"price":true}', '{"price":1e2}', '{"orderId"', "{}{}"]
 
 
 def test_sub_order_lines(spark):

@@ -13,7 +13,7 @@ def looks_like_object(text) -> Column:
     string a row of nulls, so the shape is checked here as well.
     """
     c = F.col(text) if isinstance(text, str) else text
-    t = F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    t = F.btrim(c, F.lit(" \t\r\n"))
     return c.isNotNull() & t.startswith("{") & t.endswith("}")
 
 

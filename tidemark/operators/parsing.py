@@ -52,8 +52,16 @@ def _json_object(value: str, keys: list[str]) -> tuple[Column, Column]:
     return F.get(pair, 0), F.coalesce(ok, F.lit(False))
 
 
-def _numeric_ok(text, bits: int):
-    return text.isNull() | strict_int(text, bits).isNotNull()
+def _all_integers(numbers: list[tuple[Column, Column]]) -> Column:
+    """Whether each (text, cast value) is null or exact integer text in range.
+
+    A cast accepts a little more than integer text, but none of it is written in these
+    characters alone, so one look at all the texts together is enough.
+    """
+    ok = F.concat_ws(",", *[text for text, _ in numbers]).rlike(r"\A[0-9,+-]*+\z")
+    for text, value in numbers:
+        ok = ok & (value.isNotNull() | text.isNull())
+    return ok
 
 
 def classify_sub_orders(feed: DataFrame, value: str = "value") -> DataFrame:
@@ -67,17 +75,13 @@ def classify_sub_orders(feed: DataFrame, value: str = "value") -> DataFrame:
     keys = [k for k, _ in SUB_ORDER_LONG_KEYS + SUB_ORDER_INT_KEYS + SUB_ORDER_TEXT_KEYS] + [SUB_ORDER_TIME_KEY]
     j, whole = _json_object(value, keys)
     df = feed.withColumn("_j", j).withColumn("_whole", whole)
-    ok = F.col("_whole")
-    for k, _ in SUB_ORDER_LONG_KEYS:
-        ok = ok & _numeric_ok(F.col(f"_j.{k}"), 64)
-    for k, _ in SUB_ORDER_INT_KEYS:
-        ok = ok & _numeric_ok(F.col(f"_j.{k}"), 32)
-    ok = ok & _numeric_ok(F.col(f"_j.{SUB_ORDER_TIME_KEY}"), 64)
-    cols = [F.coalesce(strict_int(F.col(f"_j.{k}"), 64), F.lit(0).cast("bigint")).alias(c) for k, c in SUB_ORDER_LONG_KEYS]
-    cols += [F.coalesce(strict_int(F.col(f"_j.{k}"), 32), F.lit(0)).alias(c) for k, c in SUB_ORDER_INT_KEYS]
+    types = ([(k, c, "bigint") for k, c in SUB_ORDER_LONG_KEYS] + [(k, c, "int") for k, c in SUB_ORDER_INT_KEYS]
+             + [(SUB_ORDER_TIME_KEY, "order_ms", "bigint")])
+    numbers = {c: (F.col(f"_j.{k}"), F.col(f"_j.{k}").try_cast(t)) for k, c, t in types}
+    ok = F.col("_whole") & _all_integers(list(numbers.values()))
+    cols = [F.coalesce(value, F.lit(0)).alias(c) for c, (_, value) in numbers.items()]
     cols += [F.col(f"_j.{k}").alias(c) for k, c in SUB_ORDER_TEXT_KEYS]
-    order_ms = F.coalesce(strict_int(F.col(f"_j.{SUB_ORDER_TIME_KEY}"), 64), F.lit(0).cast("bigint"))
-    cols += [order_ms.alias("order_ms"), millis_to_ts(order_ms).alias("order_ts")]
+    cols += [millis_to_ts(F.coalesce(numbers["order_ms"][1], F.lit(0))).alias("order_ts")]
     return df.select("*", *cols, F.coalesce(ok, F.lit(False)).alias("_ok")).drop("_j", "_whole")
 
 
