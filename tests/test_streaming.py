@@ -66,6 +66,30 @@ def test_dashboard_streams_match_batch_over_many_batches(spark, scratch):
     assert sorted_rows(quarantined.collect()) == sorted_rows(parsing.sub_order_rejects(feed).collect())
 
 
+@pytest.fixture
+def parsed_lines(spark, monkeypatch):
+    """Counts how many sub-order lines are parsed, repeats included."""
+    count = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        count.add(1)
+        return value
+
+    def classify(feed, first=parsing.classify_sub_orders):
+        return first(feed.withColumn("value", F.udf(seen, "string", useArrow=False)("value")))
+
+    monkeypatch.setattr(parsing, "classify_sub_orders", classify)
+    return count
+
+
+def test_site_kpis_parse_each_line_once(spark, scratch, parsed_lines):
+    feed = sample(spark, "suborder_feed")
+    stage(feed, f"{scratch}/src", 1)
+    for q in dashboard.start_site_kpis(chunk_stream(spark, feed, f"{scratch}/src"), f"{scratch}/out", f"{scratch}/cp"):
+        runner.run_available(q)
+    assert parsed_lines.value == feed.count()
+
+
 def test_site_kpis_resume_after_stop(spark, scratch):
     feed = sample(spark, "suborder_feed")
     stage(feed, f"{scratch}/src", 4, 0, 2)

@@ -46,7 +46,8 @@ def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, trigger: dict |
     spark = feed.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        good, rejected = _typed(batch, ts)
+        good = batch.filter("_ok").drop("_ok", "value")
+        rejected = batch.filter(~F.col("_ok")).select("line_id", "arrival_ts", "value", "arrival_day")
         fresh = landing.land_once(good, f"{out}/lines", batch_id, ["arrival_day", "day"])
         landing.land_once(rejected, f"{out}/quarantine", batch_id, ["arrival_day"])
         orders = landing.land_once(fresh.select(*_ORDER_KEY), f"{out}/orders", batch_id, ["day"], _ORDER_KEY)
@@ -64,7 +65,8 @@ def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, trigger: dict |
             utc8_date_start("day").alias("day_start"), *aggregates.KPI_COLUMNS[1:])
         runner.write_batch(kpis.withColumn("json", site_kpis_json()), f"{out}/updates", batch_id)
 
-    return (runner.start_batches(feed, publish, f"{checkpoint}/kpis", trigger),)
+    lines = landing.with_days(parsing.sorted_out_sub_orders(feed, ts), ts)
+    return (runner.start_batches(lines, publish, f"{checkpoint}/kpis", trigger),)
 
 
 _ORDER_KEY = ("day", "site_id", "order_id")
