@@ -90,6 +90,13 @@ def test_site_kpis_parse_each_line_once(spark, scratch, parsed_lines):
     assert parsed_lines.value == feed.count()
 
 
+def test_ingest_parses_each_line_once(spark, scratch, parsed_lines):
+    feed = sample(spark, "suborder_feed")
+    stage(feed, f"{scratch}/src", 1)
+    runner.run_available(ingest.start_suborder_ingest(chunk_stream(spark, feed, f"{scratch}/src"), f"{scratch}/t", f"{scratch}/q", f"{scratch}/cp"))
+    assert parsed_lines.value == feed.count()
+
+
 def test_site_kpis_resume_after_stop(spark, scratch):
     feed = sample(spark, "suborder_feed")
     stage(feed, f"{scratch}/src", 4, 0, 2)

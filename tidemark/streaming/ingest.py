@@ -26,13 +26,12 @@ def start_suborder_ingest(feed: DataFrame, table: str, quarantine: str, checkpoi
                           trigger: dict | None = None):
     """Starts the ingest query: typed rows to ``table`` by order day, rejects to ``quarantine``."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        classified = parsing.classify_sub_orders(batch)
-        good = classified.filter("_ok").select(*parsing.SUB_ORDER_COLUMNS).withColumn("order_day", utc8_date("order_ts"))
+        good = batch.filter("_ok").select(*parsing.SUB_ORDER_COLUMNS).withColumn("order_day", utc8_date("order_ts"))
         landing.land_once(good, table, batch_id, ["order_day"])
-        rejected = classified.filter(~F.col("_ok")).select("line_id", "arrival_ts", "value")
+        rejected = batch.filter(~F.col("_ok")).select("line_id", "arrival_ts", "value")
         landing.land_once(rejected.withColumn("arrival_day", utc8_date("arrival_ts")), quarantine, batch_id, ["arrival_day"])
 
-    return runner.start_batches(feed, land, checkpoint, trigger)
+    return runner.start_batches(parsing.sorted_out_sub_orders(feed), land, checkpoint, trigger)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
