@@ -90,6 +90,13 @@ def test_site_kpis_parse_each_line_once(spark, scratch, parsed_lines):
     assert parsed_lines.value == feed.count()
 
 
+def test_leaderboard_parses_each_line_once(spark, scratch, parsed_lines):
+    feed = sample(spark, "suborder_feed")
+    stage(feed, f"{scratch}/src", 1)
+    runner.run_available(dashboard.start_leaderboard(chunk_stream(spark, feed, f"{scratch}/src"), f"{scratch}/out", f"{scratch}/cp"))
+    assert parsed_lines.value == feed.count()
+
+
 def test_ingest_parses_each_line_once(spark, scratch, parsed_lines):
     feed = sample(spark, "suborder_feed")
     stage(feed, f"{scratch}/src", 1)

@@ -19,22 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import site_kpis_json
-from tidemark.functions.time import utc8_date, utc8_date_start
+from tidemark.functions.time import utc8_date_start
 from tidemark.operators import aggregates, parsing, ranking
 from tidemark.session import run_folder
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import day_totals, landing, runner
 
 
-def _typed(batch: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
-    """Accepted lines with their days, and rejected ones."""
-    classified = parsing.classify_sub_orders(batch)
-    columns = list(dict.fromkeys([*parsing.SUB_ORDER_COLUMNS, ts]))
-    good = landing.with_days(classified.filter("_ok").select(*columns), ts)
-    return good, classified.filter(~F.col("_ok")).select("line_id", "arrival_ts", "value").withColumn(
-        "arrival_day", utc8_date("arrival_ts"))
-
-
 def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, ts: str = "arrival_ts"):
     """Starts the site-KPI query over a sub-order feed stream; ``ts`` decides a line's day.
 
@@ -103,7 +94,7 @@ def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, tr
     spark = feed.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        good = _typed(batch, ts)[0].select(*_TOTALS_OF, ts, "arrival_day", "day")
+        good = batch.filter("_ok").drop("_ok")
         fresh = landing.land_once(good, f"{out}/lines", batch_id, ["arrival_day", "day"])
 
         def recount(days: Column) -> DataFrame:
@@ -118,7 +109,8 @@ def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, tr
         sold = totals.join(changed, "day", "left_semi").withColumn("day_start", utc8_date_start("day"))
         runner.write_batch(ranking.top_n_items(sold, n), f"{out}/reports", batch_id)
 
-    return runner.start_batches(feed, publish, f"{checkpoint}/leaderboard", trigger)
+    lines = landing.with_days(parsing.classify_sub_orders(feed), ts).select(*_TOTALS_OF, ts, "arrival_day", "day", "_ok")
+    return runner.start_batches(lines, publish, f"{checkpoint}/leaderboard", trigger)
 
 
 def final_leaderboard(spark: SparkSession, out: str, n: int = 2, ts: str = "arrival_ts") -> DataFrame:
