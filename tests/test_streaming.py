@@ -104,6 +104,16 @@ def test_ingest_parses_each_line_once(spark, scratch, parsed_lines):
     assert parsed_lines.value == feed.count()
 
 
+def test_wall_clock_dashboard_parses_each_line_once_per_query(spark, scratch, parsed_lines):
+    feed = sample(spark, "suborder_feed")
+    stage(feed, f"{scratch}/src", 1)
+    queries = dashboard.start_wall_clock_dashboard(chunk_stream(spark, feed, f"{scratch}/src"), f"{scratch}/out", f"{scratch}/cp")
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+    assert parsed_lines.value == len(queries) * feed.count()
+
+
 def test_site_kpis_resume_after_stop(spark, scratch):
     feed = sample(spark, "suborder_feed")
     stage(feed, f"{scratch}/src", 4, 0, 2)
