@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.json import site_kpis_json
 from tidemark.functions.time import utc8_date_start
-from tidemark.operators import aggregates, parsing, ranking
+from tidemark.operators import aggregates, leaderboard, parsing, ranking
 from tidemark.session import run_folder
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import day_totals, landing, runner
@@ -82,14 +82,28 @@ _TOTALS_OF = ["line_id", "merchandise_id", "quantity"]
 
 
 def _item_changes(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("day", "merchandise_id").agg(F.sum("quantity").alias("quantity"))
+    return lines.groupBy("day", "merchandise_id").agg(F.sum("quantity").alias("quantity"), F.count("*").alias("lines"))
+
+
+def _reports_by_cut(lines: DataFrame, cut: Column, totals: DataFrame, changes: DataFrame, n: int) -> DataFrame:
+    """The top N after each cut of a batch's lines, from the totals after the batch and what it added to them."""
+    added = changes.select("day", "merchandise_id", F.col("quantity").alias("_added"), F.col("lines").alias("_new"))
+    before = totals.join(added, ["day", "merchandise_id"], "left").fillna(0, ["_added", "_new"]).filter(
+        F.col("lines") > F.col("_new")).select(utc8_date_start("day").alias("day_start"), "merchandise_id",
+                                               (F.col("quantity") - F.col("_added")).alias("q"))
+    sales = lines.filter("day IS NOT NULL").groupBy(
+        utc8_date_start("day").alias("day_start"), cut.alias("tick_end"), "merchandise_id").agg(F.sum("quantity").alias("q"))
+    return leaderboard.reports_by_tick(sales, n, before=before).withColumnRenamed("tick_end", "cut")
 
 
 def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, trigger: dict | None = None,
-                      ts: str = "arrival_ts"):
+                      ts: str = "arrival_ts", cut: Column | None = None):
     """Starts the top-N products query; writes ``<out>/reports``, ``<out>/lines`` and ``<out>/totals``.
 
-    The running totals of recent days have a row for each product sold.
+    The running totals of recent days have a row for each product sold. ``cut`` numbers the parts of the feed
+    after which days report, from ``line_id``. A micro-batch can hold many of them, each whole and none
+    before those of earlier micro-batches; its reports have the number as ``cut``. Without it, each
+    micro-batch is one part.
     """
     spark = feed.sparkSession
 
@@ -102,7 +116,9 @@ def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, tr
 
         changes = _item_changes(fresh)
         totals = day_totals.add_changes(changes, day_totals.newest_day(fresh), f"{out}/totals", batch_id, ["day", "merchandise_id"],
-                                        [F.sum("quantity").alias("quantity")], recount)
+                                        [F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines")], recount)
+        if cut is not None:
+            return runner.write_batch(_reports_by_cut(fresh, cut, totals, changes, n), f"{out}/reports", batch_id)
         added = changes.groupBy("day").agg(F.sum("quantity").alias("_added"))
         changed = totals.groupBy("day").agg(F.sum("quantity").alias("_total")).join(added, "day").filter(
             (F.col("_added") != 0) | (F.col("_total") == F.col("_added"))).select("day")
