@@ -90,6 +90,20 @@ def test_site_kpis_parse_each_line_once(spark, scratch, parsed_lines):
     assert parsed_lines.value == feed.count()
 
 
+def test_site_kpis_add_up_each_line_once(spark, scratch, monkeypatch):
+    feed, count, gmv = sample(spark, "suborder_feed"), spark.sparkContext.accumulator(0), aggregates.gmv()
+
+    def seen(value):
+        count.add(1)
+        return value
+
+    monkeypatch.setattr(aggregates, "gmv", lambda: F.udf(seen, "long", useArrow=False)(gmv))
+    stage(feed, f"{scratch}/src", 1)
+    for q in dashboard.start_site_kpis(chunk_stream(spark, feed, f"{scratch}/src"), f"{scratch}/out", f"{scratch}/cp"):
+        runner.run_available(q)
+    assert count.value == parsing.parse_sub_orders(feed).count()
+
+
 def test_leaderboard_parses_each_line_once(spark, scratch, parsed_lines):
     feed = sample(spark, "suborder_feed")
     stage(feed, f"{scratch}/src", 1)

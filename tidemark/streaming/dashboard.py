@@ -30,8 +30,8 @@ def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, trigger: dict |
     """Starts the site-KPI query over a sub-order feed stream; ``ts`` decides a line's day.
 
     Writes ``<out>/updates`` (one row per touched site-day and batch), ``<out>/lines``
-    (typed lines, each once), ``<out>/orders`` (each order of a site-day once),
-    ``<out>/totals`` (running totals of recent days) and ``<out>/quarantine`` (rejected lines with
+    (typed lines, each once), ``<out>/orders`` (each order of a site-day once), ``<out>/changes``
+    (what each batch adds), ``<out>/totals`` (running totals of recent days) and ``<out>/quarantine`` (rejected lines with
     their raw text).
     """
     spark = feed.sparkSession
@@ -48,7 +48,7 @@ def start_site_kpis(feed: DataFrame, out: str, checkpoint: str, trigger: dict |
                             for table, df in (("lines", good), ("orders", orders)))
             return _site_changes(lines, known)
 
-        changes = _site_changes(fresh, orders)
+        changes = runner.stored_batch(_site_changes(fresh, orders), f"{out}/changes", batch_id)
         totals = day_totals.add_changes(changes, day_totals.newest_day(fresh), f"{out}/totals", batch_id, ["day", "site_id"], [
             F.min_by("site_name", "first_line_id").alias("site_name"), F.min("first_line_id").alias("first_line_id"),
             *[F.sum(c).alias(c) for c in _SITE_SUMS]], recount)
@@ -98,7 +98,8 @@ def _reports_by_cut(lines: DataFrame, cut: Column, totals: DataFrame, changes: D
 
 def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, trigger: dict | None = None,
                       ts: str = "arrival_ts", cut: Column | None = None):
-    """Starts the top-N products query; writes ``<out>/reports``, ``<out>/lines`` and ``<out>/totals``.
+    """Starts the top-N products query; writes ``<out>/reports``, ``<out>/lines``,
+    ``<out>/changes`` (what each batch adds) and ``<out>/totals``.
 
     The running totals of recent days have a row for each product sold. ``cut`` numbers the parts of the feed
     after which days report, from ``line_id``. A micro-batch can hold many of them, each whole and none
@@ -114,7 +115,7 @@ def start_leaderboard(feed: DataFrame, out: str, checkpoint: str, n: int = 2, tr
         def recount(days: Column) -> DataFrame:
             return _item_changes(landing.landed(spark, f"{out}/lines", good.schema, F.col(runner.BATCH) <= batch_id).filter(days))
 
-        changes = _item_changes(fresh)
+        changes = runner.stored_batch(_item_changes(fresh), f"{out}/changes", batch_id)
         totals = day_totals.add_changes(changes, day_totals.newest_day(fresh), f"{out}/totals", batch_id, ["day", "merchandise_id"],
                                         [F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines")], recount)
         if cut is not None:

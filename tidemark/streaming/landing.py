@@ -41,7 +41,7 @@ def landed(spark: SparkSession, table: str, schema: T.StructType, batches: Colum
 
 def landed_before(spark: SparkSession, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
     if batch_id == 0:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)  # known to be empty before any task starts
     return landed(spark, table, schema, F.col(BATCH) < batch_id)
 
 
@@ -50,14 +50,18 @@ def land_once(df: DataFrame, table: str, batch_id: int, by: list[str], key: tupl
 
     Copies of a row fall in the same partition (``by[0]``), so only the partitions that
     the batch touches are searched, and of these only the keys. Parquet skips what lies outside the
-    batch's range of the last key, which for a sequence like ``line_id`` is nearly all.
+    batch's range of the last key, which for a sequence like ``line_id`` is nearly all. One look at the
+    batch finds both, and the first batch needs none.
     """
-    spark, unique = df.sparkSession, df.dropDuplicates([*key])
-    low, high = unique.agg(F.min(key[-1]), F.max(key[-1])).first()
-    earlier = landed_before(spark, table, unique.schema, batch_id).filter(
-        days_of(unique, by[0]) & F.col(key[-1]).between(low, high)).select(*key)
-    land(unique.join(earlier, [*key], "left_anti").select(unique.columns), table, batch_id, by)
-    return landed(spark, table, unique.schema, F.col(BATCH) == batch_id)
+    spark, fresh = df.sparkSession, df.dropDuplicates([*key])
+    if batch_id > 0:
+        day, last = F.unix_date(by[0]), F.col(key[-1])
+        low, high, days, undated = df.agg(F.min(last), F.max(last), F.collect_set(day), F.count_if(day.isNull())).first()
+        touched = F.coalesce(day.isin(sorted(days)), F.lit(undated > 0))
+        earlier = landed_before(spark, table, df.schema, batch_id).filter(touched & last.between(low, high))
+        fresh = fresh.join(earlier.select(*key), [*key], "left_anti")
+    land(fresh.select(df.columns), table, batch_id, by)
+    return landed(spark, table, df.schema, F.col(BATCH) == batch_id)
 
 
 def with_days(df: DataFrame, ts: str) -> DataFrame:

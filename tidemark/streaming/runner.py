@@ -31,6 +31,12 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str
     writer.save(batch_path(table, batch_id))
 
 
+def stored_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Publishes one micro-batch's rows and reads them back, so that no later step computes them again."""
+    write_batch(df, table, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(batch_path(table, batch_id))
+
+
 def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
     """All published batches of a table, with their ``batch`` id column."""
     reader = spark.read
@@ -48,7 +54,7 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 def previous_state(spark: SparkSession, table: str, batch_id: int, schema) -> DataFrame:
     """The state a job stored after the batch before ``batch_id`` (empty before the first)."""
     if batch_id == 0:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)  # known to be empty before any task starts
     return spark.read.schema(schema).parquet(batch_path(table, batch_id - 1))
 
 
