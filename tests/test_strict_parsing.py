@@ -83,3 +83,16 @@ def test_fields_in_use(spark):
     assert sorted(tuple(r) for r in got) == [
         ("", "boolean", 1, 1), ("a", "string", 2, 2), ("b", "object", 2, 2), ("b.c", "array", 2, 2), ("b.c[]", "array", 1, 1),
         ("b.c[]", "decimal", 1, 1), ("b.c[]", "integer", 2, 2), ("b.c[][]", "null", 1, 1), ("b.d.e", "object", 1, 1)]
+
+
+def test_only_lines_that_are_surely_plain_objects_are_read_by_type(spark):
+    lines = {  # made-up lines: is the line plain, and the price it gives (None: rejected)
+        '{"price":5}': (True, 5), ' {"price":null} ': (True, 0), '{"price":"5"}': (False, 5), '{"price":5.0}': (False, None),
+        '{"price":5,"price":"x"}': (False, None), '{"price":5},{"price":6}': (False, None), '{"price":5} x': (False, None),
+        '{"siteName":"}","price":5}': (False, 5), '{"orderStatus":3000000000}': (False, None), '{"price":5]}': (False, None),
+    }
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
+    typed, plain = parsing._plain_object("value", [("price", "bigint"), ("orderStatus", "int")])
+    assert {r.value: r.p for r in df.withColumn("_t", typed).select("value", plain.alias("p")).collect()} == {v: p for v, (p, _) in lines.items()}
+    got = parsing.classify_sub_orders(df).selectExpr("value", "IF(_ok, price, NULL) AS price").collect()
+    assert {r.value: r.price for r in got} == {v: price for v, (_, price) in lines.items()}
